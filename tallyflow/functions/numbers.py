@@ -68,10 +68,25 @@ def format_money(total: Column) -> Column:
 
 def format_double(value: Column) -> Column:
     """The fewest digits that identify a finite double: `4.0`, `-0.0`, `1.25E7`."""
-    # From 2^53 on, a cast on Java 17 can print more digits than are needed.
-    layouts = F.split(F.lit(" ".join(f"%.{places}E" for places in range(1, 17))), " ")
-    spellings = F.transform(layouts, lambda layout: F.printf(layout, value))
-    shortest = F.get(F.filter(spellings, lambda text: text.try_cast("double") == value), 0)
-    return F.when(F.abs(value) < 2.0**53, value.cast("string")).otherwise(
-        F.replace(shortest, F.lit("E+"), F.lit("E"))
-    )
+    # From 2^53 on, a cast can print more digits than are needed on Java 17.
+    large = F.concat(F.when(value < 0, "-").otherwise(""), _format_whole(F.abs(value)))
+    return F.when(F.abs(value) >= 2.0**53, large).otherwise(value.cast("string"))
+
+
+def _format_whole(size: Column) -> Column:
+    """Try ever more leading digits, rounded to the nearer side first, until they read back."""
+    high, low = (part.try_cast("long").cast("DECIMAL(19)") for part in (size / 2**62, size % 2**62))
+    digits = F.coalesce((high * 2**62 + low).cast("string"), F.format_string("%.0f", size))
+
+    def spellings(kept: Column) -> Column:
+        def spell(head: Column) -> Column:
+            mantissa = F.regexp_replace((head * 10).cast("string"), r"^(.)(.+?)0*$", "$1.$2")
+            exponent = F.length(digits) - kept + F.length(head.cast("string")) - 1
+            return F.concat(mantissa, F.lit("E"), exponent.cast("string"))
+
+        below = F.left(digits, kept).cast("long")
+        up = (F.substr(digits, kept + 1) >= "5").cast("long")
+        return F.transform(F.array(below + up, below + 1 - up), spell)
+
+    candidates = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(17)), spellings))
+    return F.get(F.filter(candidates, lambda text: text.try_cast("double") == size), 0)

@@ -31,6 +31,8 @@ def fit_segments(features: DataFrame, segments: int = 5, seed: int = 0) -> Pipel
             seed=seed,
             maxIter=100,
             tol=0.005,
+            # The default solver fails when there are fewer distinct accounts than segments.
+            solver="row",
         ),
     ]
     return Pipeline(stages=stages).fit(features)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyflow.domain import counts, words
 from tallyflow.functions.wire import encode_long, encode_text
 from tallyflow.jobs import backfills, merges
+from tallyflow.models import subjects
 from tallyflow.operators.dedupe import drop_copies
 from tallyflow.operators.screening import upsert_outcome
 from tallyflow.plans.common import (
@@ -17,8 +18,9 @@ from tallyflow.plans.common import (
     run_through,
 )
 from tallyflow.sources.outputs import VERSION, write_table
+from tallyflow.sources.records import no_rows
 from tallyflow.sources.replay import Replay
-from tallyflow.sources.scratch import scratch_folder
+from tallyflow.sources.scratch import materialize, scratch_folder
 from tallyflow.streaming import words as live
 
 
@@ -55,6 +57,18 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.vocabulary_by_span(write_table(daily, scratch_folder(spark, "vocabularies")))
 
 
+def line_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save the log's subjects; give each feed's share of each, with its leading words."""
+    terms = materialize(subjects.line_terms(load_to_parse(spark, data_dir, "text_lines")))
+    passages = materialize(subjects.pool_passages(terms))
+    model = subjects.fit_subjects(terms, passages)
+    if model is None:
+        return no_rows(spark, "feed STRING, subject INT, share DOUBLE, leading_words STRING")
+    model.save(scratch_folder(spark, "subject-model"))
+    described = model.feed_mixes(passages).join(model.leading_words(), "subject")
+    return described.select("feed", "subject", "share", "leading_words")
+
+
 def wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary count records decoded, judged, and encoded again."""
     records = counts.screen_counts(drop_copies(load(spark, data_dir, "prior_counts")))

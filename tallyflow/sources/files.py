@@ -1,5 +1,7 @@
 """The few folder operations that Spark has no call for, on any file system that it can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -33,9 +35,11 @@ class Folder:
         """The numbers of the subfolders named `label=number`, in rising order."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        prefix = f"{label}="
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        # Fetched as one text, since asking for each name is a call of its own into the JVM.
+        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/{label}=(-?\d+)[,}}]", listing)))
 
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that is not taken yet."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.sources.files import Folder
-from tallyflow.sources.records import stream_log
+from tallyflow.sources.records import no_rows, stream_log
 
 VERSION = "version"
 DELETED = "is_deleted"
@@ -58,13 +58,14 @@ class _Versions:
         pending.rename_to(target)
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
+        return self._scan_paths([self.version_path(version) for version in versions])
+
+    def _scan_paths(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(VERSION, "long")
-        reader = self.folder.spark.read.schema(schema)
-        if not versions:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.folder.spark.range(0).select(*nulls).where(F.lit(False))
-        paths = [self.version_path(version) for version in versions]
-        return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
+        if not paths:
+            return no_rows(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*schema.names)
 
 
 class Log(_Versions):
@@ -80,7 +81,7 @@ class Log(_Versions):
 
     def read(self) -> DataFrame:
         """All records, each with the `version` that brought it."""
-        return self._scan(self.folder.numbered(VERSION))
+        return self._scan_paths([self.folder.path] if self.folder.exists() else [])
 
     def read_version(self, version: int) -> DataFrame:
         """The records of one version."""
@@ -170,7 +171,7 @@ class KeyedTable(_Versions):
         versions = filter(self.has_receipt, self.folder.numbered(VERSION))
         if paths := [f"{self.version_path(version)}/{_RECEIPT}" for version in versions]:
             return spark.read.schema("seq BIGINT").parquet(*paths)
-        return spark.range(0).toDF("seq").where(F.lit(False))
+        return no_rows(spark, "seq BIGINT")
 
     def _current(self, rows: DataFrame, versions: Sequence[int]) -> DataFrame:
         newest = self._newest(rows) if len(versions) > 1 else rows

@@ -5,6 +5,8 @@ A record that is delivered again is a copy: equal to the first delivery in every
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow.sources.files import Folder
 
@@ -38,6 +40,12 @@ def stream_log(spark: SparkSession, path: str, schema: str = RECORD) -> DataFram
     return reader.parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so drops from joins and unions."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).where(F.lit(False)).drop("id").to(fields.toNullable())
+
+
 def use_all_cores(records: DataFrame) -> DataFrame:
     """Spread a log with too few splits ahead of heavy parsing. A large log is left as it is.
 

@@ -41,10 +41,11 @@ class Locations:
     """Where an application reads, writes and saves its progress.
 
     `output` and `checkpoint` belong together and to one application. With `publish_to`, whatever
-    is appended to `<output>/log` is also sent to that topic.
+    keyed records are appended to `<output>/log` are also sent to that topic. `input` is None for
+    an application that has no single input.
     """
 
-    input: str | Topic
+    input: str | Topic | None
     output: str
     checkpoint: str
     publish_to: Topic | None = None
@@ -159,6 +160,11 @@ def together(spark: SparkSession, *actions: Callable[[], None]) -> None:
         run.result()
 
 
+def catch_up(applications: Sequence[Application]) -> None:
+    """Let applications process their new input side by side, then stop."""
+    together(applications[0].spark, *(application.catch_up for application in applications))
+
+
 def run_until(stop: threading.Event, applications: Sequence[Application], interval: str) -> None:
     """Run applications side by side until `stop` is set or one fails, then shut all down."""
     with ExitStack() as stack:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyflow.functions.instants import utc_date
 from tallyflow.operators.dedupe import drop_copies
 from tallyflow.sources.broker import Topic
+from tallyflow.sources.files import Folder
 from tallyflow.sources.outputs import Log
-from tallyflow.sources.records import RECORD
+from tallyflow.sources.records import RECORD, no_rows
 from tallyflow.streaming.application import Application, Locations, each_batch, open_stream
 
 
@@ -25,13 +26,16 @@ def archiver(
     records = reduce(DataFrame.unionByName, streams)
     dated = records.withColumn("log_day", utc_date(F.unix_millis("record_ts")))
     writer = dated.writeStream.format("parquet").partitionBy("log_name", "log_day")
-    at = Locations(", ".join(inputs), output, checkpoint)
+    at = Locations(None, output, checkpoint)
     return Application(spark, "archive", at, {"records": writer.option("path", output)})
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
     """The committed records of an `archiver`. Filters on log and day skip whole folders."""
-    return spark.read.schema(f"{RECORD}, log_name STRING, log_day DATE").parquet(output)
+    schema = f"{RECORD}, log_name STRING, log_day DATE"
+    if not Folder(spark, output).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(output)
 
 
 def first_delivery_log(spark: SparkSession, at: Locations) -> Log:

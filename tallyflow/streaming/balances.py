@@ -109,6 +109,17 @@ def payment_publisher(spark: SparkSession, at: Locations) -> Application:
     return Application(spark, "payments", at, {"transactions": each_batch(screened, handle)})
 
 
+def demo_publisher(spark: SparkSession, at: Locations, per_second: int = 100) -> Application:
+    """Publish synthetic transactions at a steady rate, to try out or load-test consumers."""
+    log = transaction_log(spark, at.output)
+    log.folder.create()
+    clock = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
+    ticks = clock.select(F.col("value").alias("seq"), F.col("timestamp").alias("record_ts"))
+    records = payments.encode_payments(payments.synthetic_payments(ticks))
+    stage = each_batch(records, lambda batch: at.publish(log, batch.rows, batch.number))
+    return Application(spark, "demo", at, {"transactions": stage})
+
+
 def _restore_point(spark: SparkSession, at: Locations) -> Folder:
     """Names the output version at which a restored application's own batches begin."""
     return Folder(spark, f"{at.checkpoint}/restored")

@@ -2,39 +2,46 @@
 
 import threading
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.streaming.application import Locations, run_until, together
+from tallyflow.domain.preferences import DEFAULT_FORMAT, LineFormat
+from tallyflow.streaming.application import Locations, catch_up, run_until
 from tallyflow.streaming.balances import balance_keeper, published_balances
 from tallyflow.streaming.intake import Intake
 from tallyflow.streaming.preferences import preference_counter, published_preference_counts
 from tallyflow.streaming.words import published_word_counts, word_counter
 
-APPLICATIONS = {
-    "words": word_counter,
-    "preferences": preference_counter,
-    "balances": balance_keeper,
-}
-RESULTS = {
+_RESULTS = {
     "words": published_word_counts,
     "preferences": published_preference_counts,
     "balances": published_balances,
 }
+NAMES = tuple(_RESULTS)
 
 
 class Suite:
     """Any or all of the applications, each with its own locations and so its own progress."""
 
-    def __init__(self, spark: SparkSession, places: Mapping[str, Locations], strict: bool = False):
-        self._spark = spark
-        self.applications = [APPLICATIONS[name](spark, at, strict) for name, at in places.items()]
+    def __init__(
+        self,
+        spark: SparkSession,
+        places: Mapping[str, Locations],
+        strict: bool = False,
+        line_format: LineFormat = DEFAULT_FORMAT,
+    ):
+        builders = {
+            "words": word_counter,
+            "preferences": partial(preference_counter, line_format=line_format),
+            "balances": balance_keeper,
+        }
+        self.applications = [builders[name](spark, at, strict) for name, at in places.items()]
 
     def catch_up(self) -> None:
         """Let all process their new input at the same time, then stop."""
-        together(self._spark, *(application.catch_up for application in self.applications))
+        catch_up(self.applications)
 
     def run_until(self, stop: threading.Event, interval: str = "10 seconds") -> None:
         """Keep all running until `stop` is set or one of them fails."""
@@ -43,9 +50,9 @@ class Suite:
     def statement(self) -> DataFrame:
         """Per `application`: the records read, accepted and rejected, and its result's size."""
         rows = (
-            Intake(self._spark, application.at)
-            .statement(RESULTS[application.name](self._spark, application.at))
-            .select(F.lit(application.name).alias("application"), "*")
-            for application in self.applications
+            Intake(app.spark, app.at)
+            .statement(_RESULTS[app.name](app.spark, app.at))
+            .select(F.lit(app.name).alias("application"), "*")
+            for app in self.applications
         )
         return reduce(DataFrame.unionByName, rows)

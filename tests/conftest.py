@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyflow.operators.ordered import HOT_KEY_SETTING
+from tests.support import with_settings
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +30,15 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture
+def sliced_keys(spark):
+    """Treat any key of more than five rows as hot."""
+    with with_settings(spark, {HOT_KEY_SETTING: 5}):
+        yield
+
+
 @pytest.fixture(params=["whole keys", "sliced keys"])
-def either_slicing(request, spark):
-    """Run a test twice, the second time treating any key of more than five rows as hot."""
+def either_slicing(request):
+    """Run a test both ways."""
     if request.param == "sliced keys":
-        spark.conf.set(HOT_KEY_SETTING, "5")
-    yield
-    spark.conf.unset(HOT_KEY_SETTING)
+        request.getfixturevalue("sliced_keys")

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyflow.plans.common import LOG_SCHEMAS, log_path
 from tallyflow.sources.records import RECORD
-from tallyflow.streaming.application import Locations
+from tallyflow.streaming.application import Application, Locations
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SENT_MS = 1_741_000_000_000
@@ -62,6 +63,24 @@ def locations(root: Path) -> Locations:
     return Locations(*(str(root / name) for name in ("input", "output", "checkpoint")))
 
 
+def feed(application: Application, *batches, schema: str = RECORD) -> None:
+    """Deliver each batch, start the application on it and let it stop again."""
+    for rows in batches:
+        deliver(application.at.input, rows, schema)
+        application.catch_up()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: dict):
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = _tuples((result.select(*columns) if columns else result).toArrow())
