@@ -16,7 +16,7 @@ from tallyflow.session import open_session
 from tallyflow.sources.broker import Topic
 from tallyflow.sources.outputs import write_table
 from tallyflow.sources.records import read_log
-from tallyflow.sources.scratch import release_scratch
+from tallyflow.sources.scratch import scratch_scope
 from tallyflow.streaming import accounts, archive, balances, preferences, upserts, words
 from tallyflow.streaming.application import Application, Locations, catch_up, run_until
 from tallyflow.streaming.suite import NAMES, Suite
@@ -56,7 +56,12 @@ Arguments = argparse.Namespace
 
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run or resume any of the word, preference and balance applications side by side."""
-    places = {name: _place(args, name) for name in NAMES if getattr(args, name)}
+    given = vars(args)
+    places = {
+        name: Locations(given[name], *_folders(args, name), given[f"{name}_to"], args.batch_bytes)
+        for name in NAMES
+        if given[name]
+    }
     suite = Suite(spark, places, args.strict, _line_format(args))
     _run(suite.applications, args.every)
     return suite.statement()
@@ -64,17 +69,17 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the accounts in the balance application's store."""
-    return balances.account_store(spark, _place(args, "balances")).read()
+    return balances.account_store(spark, Locations(None, *_folders(args, "balances"))).read()
 
 
 def restore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Prepare a new checkpoint for the balance application from its published changelog."""
-    return balances.restore_accounts(spark, _place(args, "balances"))
+    return balances.restore_accounts(spark, Locations(None, *_folders(args, "balances")))
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Run or resume one of the further streaming applications."""
-    at = Locations(args.input, args.output, args.checkpoint)
+    at = Locations(args.input, args.output, args.checkpoint, batch_bytes=args.batch_bytes)
     _run([WATCHERS[args.name](spark, at)], args.every)
 
 
@@ -149,6 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for sub in (streaming, watching):
         sub.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "10 seconds"')
+        sub.add_argument("--batch-bytes", type=int, metavar="N", help="input files per batch")
     for sub in (streaming, backfilling):
         sub.add_argument("--strict", action="store_true", help="stop at a fatal record")
         sub.add_argument("--delimiter", default=",", help="of preference lines")
@@ -162,12 +168,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.run is stream and not any(getattr(args, name) for name in NAMES):
         parser.error("name the input of at least one application")
     spark = open_session()
-    try:
+    with scratch_scope(spark):
         result = args.run(spark, args)
         if result is not None:
             result.show(truncate=60)
-    finally:
-        release_scratch(spark)
 
 
 def _source(text: str) -> str | Topic:
@@ -178,10 +182,9 @@ def _line_format(args: Arguments) -> LineFormat:
     return LineFormat(args.delimiter, args.colors)
 
 
-def _place(args: Arguments, name: str) -> Locations:
+def _folders(args: Arguments, name: str) -> tuple[str, str]:
     """Each main application has a folder of its own under the output and the checkpoint."""
-    source, topic = getattr(args, name, None), getattr(args, f"{name}_to", None)
-    return Locations(source, f"{args.output}/{name}", f"{args.checkpoint}/{name}", topic)
+    return f"{args.output}/{name}", f"{args.checkpoint}/{name}"
 
 
 def _run(applications: Sequence[Application], interval: str | None) -> None:

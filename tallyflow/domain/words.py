@@ -88,14 +88,13 @@ def vocabulary_between(daily: DataFrame, first: date, last: date) -> DataFrame:
 
 def vocabulary_by_span(daily: DataFrame) -> DataFrame:
     """The same for each single day, and for the `span` named 'all'."""
-    span = F.coalesce(F.col("log_day").cast("string"), F.lit("all")).alias("span")
-    sizes = daily.rollup("log_day").agg(*_vocabulary_size())
-    return sizes.select(span, "occurrences", "distinct_words")
+    days = daily.groupBy(F.col("log_day").cast("string").alias("span")).agg(*_vocabulary_size())
+    return days.union(daily.agg(F.lit("all"), *_vocabulary_size()))
 
 
 def _vocabulary_size() -> list[Column]:
     return [
-        F.sum("occurrences").alias("occurrences"),
+        F.zeroifnull(F.sum("occurrences")).alias("occurrences"),
         distinct_estimate("sketch").alias("distinct_words"),
     ]
 

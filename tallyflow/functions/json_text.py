@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyflow.functions.binding import let
 from tallyflow.functions.numbers import JSON_NUMBER
 
 _SPACE = r"[ \t\n\r]*+"
@@ -110,5 +111,4 @@ def _parse_members(text: Column, names: Sequence[str]) -> Column:
         is_whole = (parsed[_END] == _END) & parsed[_CORRUPT].isNull()
         return F.when(is_whole, F.struct(*(untag(parsed[name]).alias(name) for name in names)))
 
-    # Going through a one-element array parses once, however many fields are read.
-    return F.get(F.transform(F.array(F.from_json(sealed, schema, _STRICT)), members), 0)
+    return let(F.from_json(sealed, schema, _STRICT), members)

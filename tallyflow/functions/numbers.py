@@ -5,6 +5,8 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyflow.functions.binding import let
+
 JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 # Amounts are summed as decimals, so that totals do not depend on order or partitioning.
@@ -68,15 +70,21 @@ def format_money(total: Column) -> Column:
 
 def format_double(value: Column) -> Column:
     """The fewest digits that identify a finite double: `4.0`, `-0.0`, `1.25E7`."""
+    size = F.abs(value)
+    shortest = let(_whole_digits(size), lambda digits: _shortest_spelling(size, digits))
+    large = F.concat(F.when(value < 0, "-").otherwise(""), shortest)
     # From 2^53 on, a cast can print more digits than are needed on Java 17.
-    large = F.concat(F.when(value < 0, "-").otherwise(""), _format_whole(F.abs(value)))
-    return F.when(F.abs(value) >= 2.0**53, large).otherwise(value.cast("string"))
+    return F.when(size >= 2.0**53, large).otherwise(value.cast("string"))
 
 
-def _format_whole(size: Column) -> Column:
-    """Try ever more leading digits, rounded to the nearer side first, until they read back."""
+def _whole_digits(size: Column) -> Column:
+    """A large double written out: exactly as far as a decimal reaches, then padded with zeros."""
     high, low = (part.try_cast("long").cast("DECIMAL(19)") for part in (size / 2**62, size % 2**62))
-    digits = F.coalesce((high * 2**62 + low).cast("string"), F.format_string("%.0f", size))
+    return F.coalesce((high * 2**62 + low).cast("string"), F.format_string("%.0f", size))
+
+
+def _shortest_spelling(size: Column, digits: Column) -> Column:
+    """Try ever more leading digits, rounded to the nearer side first, until they read back."""
 
     def spellings(kept: Column) -> Column:
         def spell(head: Column) -> Column:

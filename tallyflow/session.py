@@ -1,14 +1,47 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Session settings. The library works with any session and never overrides what a user has set."""
+
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+_changing_settings = threading.RLock()
+
 
 def open_session(name: str = "tallyflow") -> SparkSession:
-    """The session that `spark-submit` describes, or else a local one without a web page."""
+    """The session that `spark-submit` describes, or else a local one, without a web page."""
     spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
-    context = spark.sparkContext
-    partitions = "spark.sql.shuffle.partitions"
-    if context.master.startswith("local") and not SparkConf().contains(partitions):
-        spark.conf.set(partitions, context.defaultParallelism)
+    for key, value in _unset(spark, local_defaults(spark)).items():
+        spark.conf.set(key, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, one shuffle partition per core in place of Spark's 200."""
+    if not is_local(spark):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one block, those of the settings that the user has not chosen."""
+    with _changing_settings:
+        missing = _unset(spark, defaults)
+        for key, value in missing.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

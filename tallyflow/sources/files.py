@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -35,10 +35,10 @@ class Folder:
         """The numbers of the subfolders named `label=number`, in rising order."""
         if not self.exists():
             return []
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # Fetched as one text, since asking for each name is a call of its own into the JVM.
-        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(map(int, re.findall(rf"/{label}=(-?\d+)[,}}]", listing)))
 
     def rename_to(self, target: "Folder") -> None:
@@ -48,3 +48,6 @@ class Folder:
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

@@ -46,16 +46,17 @@ class _Versions:
         version: int | None,
         partition_by: Sequence[str] = (),
         receipt: DataFrame | None = None,
-    ) -> None:
+    ) -> bool:
         version = self.next_version() if version is None else version
         target = Folder(self.folder.spark, self.version_path(version))
         if target.exists():
-            return
+            return False
         pending = self.folder / f"_pending-{uuid.uuid4().hex}"
         rows.to(self.schema).write.partitionBy(*partition_by).parquet(pending.path)
         if receipt is not None:
             receipt.write.parquet(f"{pending.path}/{_RECEIPT}")
         pending.rename_to(target)
+        return True
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         return self._scan_paths([self.version_path(version) for version in versions])
@@ -71,9 +72,9 @@ class _Versions:
 class Log(_Versions):
     """An append-only log. Any Parquet reader can open its folder."""
 
-    def append(self, records: DataFrame, version: int | None = None) -> None:
-        """Add records as one unit, unless that version is there already."""
-        self._commit(records, version)
+    def append(self, records: DataFrame, version: int | None = None) -> bool:
+        """Add records as one unit; false if that version is there already."""
+        return self._commit(records, version)
 
     def append_missing(self, records: DataFrame, id_column: str) -> None:
         """Add the records whose id the log does not hold yet."""
@@ -98,9 +99,9 @@ class Table(_Versions):
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Make `rows` the table, unless that version is there already."""
-        self._commit(rows, version, partition_by)
+    ) -> bool:
+        """Make `rows` the table; false if that version is there already."""
+        return self._commit(rows, version, partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was `before` a version."""
@@ -124,8 +125,8 @@ class KeyedTable(_Versions):
         self.columns = list(self.schema.names)
         self.schema = StructType(list(self.schema.toNullable())).add(DELETED, "boolean")
 
-    def upsert(self, changes: DataFrame, version: int, receipt: DataFrame | None = None) -> None:
-        """Apply one row per changed key, unless that version is there already.
+    def upsert(self, changes: DataFrame, version: int, receipt: DataFrame | None = None) -> bool:
+        """Apply one row per changed key; false if that version is there already.
 
         Rows with a true `is_deleted` column remove their key. A `receipt`, the `seq` of the
         records behind the changes, becomes visible in the same instant as they do.
@@ -138,7 +139,7 @@ class KeyedTable(_Versions):
             changes = self._newest(self._scan(absorbed).unionByName(newest))
         if oldest == 0:
             changes = changes.where(~F.col(DELETED))
-        self._commit(changes, version, receipt=receipt)
+        return self._commit(changes, version, receipt=receipt)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was `before` a version."""

@@ -16,18 +16,18 @@ WIRE_RECORD = (
 )
 PAYMENT = "seq BIGINT, payment_id BIGINT, customer_name STRING, amount DOUBLE, paid_at TIMESTAMP"
 
-BATCH_BYTES_SETTING = "spark.tallyflow.maxBytesPerBatch"
-
 
 def read_log(spark: SparkSession, path: str, schema: str = RECORD) -> DataFrame:
     """All records in a Parquet file or below a folder."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def stream_log(spark: SparkSession, path: str, schema: str = RECORD) -> DataFrame:
+def stream_log(
+    spark: SparkSession, path: str, schema: str = RECORD, batch_bytes: int | None = None
+) -> DataFrame:
     """The same as a stream: from the earliest file unless the query has saved progress.
 
-    A batch takes all new files, or the oldest up to `spark.tallyflow.maxBytesPerBatch`.
+    A batch takes all new files, or the oldest up to `batch_bytes`.
     """
     source = Folder(spark, path)
     if source.is_file():
@@ -35,7 +35,7 @@ def stream_log(spark: SparkSession, path: str, schema: str = RECORD) -> DataFram
         path = f"{source.path[:-1]}[{source.path[-1]}]"
     # By default Spark would skip a file that is a week older than the newest one.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if batch_bytes := spark.conf.get(BATCH_BYTES_SETTING, None):
+    if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
 
@@ -47,11 +47,8 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def use_all_cores(records: DataFrame) -> DataFrame:
-    """Spread a log with too few splits ahead of heavy parsing. A large log is left as it is.
-
-    Spreading by `seq` also brings copies together, so removing them needs no second shuffle.
-    """
+    """Spread a log with too few splits ahead of heavy parsing. A large log is left as it is."""
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.isStreaming or 2 * records.rdd.getNumPartitions() > cores:
         return records
-    return records.repartition(cores, "seq")
+    return records.repartition(cores)

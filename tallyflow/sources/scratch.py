@@ -4,25 +4,35 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow.session import is_local
 from tallyflow.sources.files import Folder
 
-_made_by_this_process: list[str] = []
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder under the shared folder named in `spark.checkpoint.dir`."""
     path = f"{_shared_root(spark).rstrip('/')}/tallyflow/{label}-{uuid.uuid4().hex}"
-    _made_by_this_process.append(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     return path
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Results read from them are then gone."""
-    while _made_by_this_process:
-        Folder(spark, _made_by_this_process.pop()).remove()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends. Outside a scope they stay."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            Folder(spark, path).remove()
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -48,10 +58,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyflow-"))
     return context.getCheckpointDir()

@@ -3,6 +3,8 @@
 They use what the balance application accepts and leave quarantining the rest to it.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,8 +25,8 @@ from tallyflow.streaming.application import (
     Batch,
     Locations,
     each_batch,
-    open_stream,
     together,
+    write_batches,
 )
 from tallyflow.streaming.balances import account_store
 from tallyflow.streaming.upserts import changed_totals
@@ -48,8 +50,7 @@ def hourly_totals(spark: SparkSession, at: Locations) -> Application:
         .groupBy("name", floor_to(F.col("time_ms"), HOUR_MS).alias("hour_ms"))
         .agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
     )
-    stage = each_batch(totals, lambda batch: table.upsert(batch.rows, batch.number))
-    return Application(spark, "hourly-totals", at, {"totals": stage})
+    return Application(spark, "hourly-totals", at, {"totals": write_batches(totals, table.upsert)})
 
 
 def session_table(spark: SparkSession, at: Locations) -> KeyedTable:
@@ -134,8 +135,7 @@ def activity_tracker(spark: SparkSession, at: Locations) -> Application:
     """Keep one fixed-size sketch of the active accounts per day, and neither names nor ids."""
     table = activity_sketches(spark, at)
     sketches = accounts.daily_account_sketches(accepted(screen_transactions(at.stream(spark))))
-    stage = each_batch(sketches, lambda batch: table.upsert(batch.rows, batch.number))
-    return Application(spark, "activity", at, {"sketches": stage})
+    return Application(spark, "activity", at, {"sketches": write_batches(sketches, table.upsert)})
 
 
 def color_total_log(spark: SparkSession, at: Locations) -> Log:
@@ -180,8 +180,8 @@ def color_totals(
     payments = accepted_transactions(at.stream(spark), "name", "amount").select(
         "name", _user(), F.lit(1).alias("n"), F.col("amount").alias("balance")
     )
-    lines = preferences.screen_lines(open_stream(spark, preference_lines), line_format)
-    choices = accepted(lines).select(
+    lines = replace(at, input=preference_lines).stream(spark)
+    choices = accepted(preferences.screen_lines(lines, line_format)).select(
         F.col("user_name").alias("user"), F.struct("seq", "color").alias("choice")
     )
     both = payments.unionByName(choices, allowMissingColumns=True)

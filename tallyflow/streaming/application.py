@@ -6,18 +6,19 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyflow.session import local_defaults, with_defaults
 from tallyflow.sources.broker import Topic
 from tallyflow.sources.files import Folder
 from tallyflow.sources.outputs import VERSION, KeyedTable, Log
 from tallyflow.sources.records import RECORD, stream_log
-from tallyflow.sources.scratch import cached
+from tallyflow.sources.scratch import materialize, scratch_scope
 
 _STATE = "spark.sql.streaming.stateStore"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
@@ -33,26 +34,31 @@ _MOUNTED_DEFAULTS = {
         f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Locations:
     """Where an application reads, writes and saves its progress.
 
-    `output` and `checkpoint` belong together and to one application. With `publish_to`, whatever
-    keyed records are appended to `<output>/log` are also sent to that topic. `input` is None for
-    an application that has no single input.
+    `output` and `checkpoint` belong together and to one application. `input` is None for an
+    application that has no single one. With `publish_to`, keyed records that are appended to
+    `<output>/log` are also sent to that topic. With `batch_bytes`, a batch takes only the oldest
+    input files up to that size.
     """
 
     input: str | Topic | None
     output: str
     checkpoint: str
     publish_to: Topic | None = None
+    batch_bytes: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The input's text records."""
-        return open_stream(spark, self.input)
+    def stream(self, spark: SparkSession, schema: str = RECORD) -> DataFrame:
+        """The input's records."""
+        if not isinstance(self.input, Topic):
+            return stream_log(spark, self.input, schema, self.batch_bytes)
+        if schema != RECORD:
+            raise ValueError("a topic holds text records; typed rows must come from a folder")
+        return self.input.stream(spark)
 
     def log(self, spark: SparkSession, schema: StructType | str, name: str = "log") -> Log:
         """One of the application's output logs."""
@@ -64,20 +70,24 @@ class Locations:
         """One of the application's named state tables."""
         return KeyedTable(spark, f"{self.checkpoint}/stores/{name}", schema, keys)
 
-    def publish(self, log: Log, records: DataFrame, version: int) -> None:
-        """Append keyed records to `log` exactly once, and to the topic at least once."""
-        log.append(records, version)
+    def publish(self, log: Log, records: DataFrame, version: int) -> bool:
+        """`Log.append` for keyed records, which also sends them to the topic, at least once."""
+        is_new = log.append(records, version)
         if self.publish_to is not None:
             self.publish_to.send(log.read_version(version))
+        return is_new
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A cached micro-batch. After a crash it comes again with the same number and rows."""
+    """A stored micro-batch. After a crash it comes again with the same number and rows."""
 
     rows: DataFrame
     number: int
-    size: int
+
+    @cached_property
+    def size(self) -> int:
+        return self.rows.count()
 
     def lookup(self, store: KeyedTable, keys: DataFrame) -> DataFrame:
         """What `store` held before this batch for `keys`, which are drawn from the batch."""
@@ -118,8 +128,11 @@ class Application:
             .option("checkpointLocation", f"{checkpoint.path}/{stage}")
             .trigger(**trigger)
         )
-        defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoint.is_mounted else {})
-        with _starting, _unless_set(self.spark, defaults):
+        defaults = _STATE_DEFAULTS | local_defaults(self.spark)
+        if checkpoint.is_mounted:
+            defaults |= _MOUNTED_DEFAULTS
+        # A query takes its own copy of the settings when it starts.
+        with with_defaults(self.spark, defaults):
             query = writer.start()
         try:
             yield query
@@ -135,19 +148,28 @@ class Application:
             raise ValueError(f"{output.path} holds results, but {checkpoint.path} does not exist")
 
 
-def open_stream(spark: SparkSession, source: str | Topic) -> DataFrame:
-    """The text records of a folder or a topic."""
-    return source.stream(spark) if isinstance(source, Topic) else stream_log(spark, source, RECORD)
+def each_batch(rows: DataFrame, handle: Callable[[Batch], None]) -> DataStreamWriter:
+    """A stage that hands each batch's new or changed rows to `handle`, to read as often as needed.
 
+    The rows are stored first. Caching them is not enough: in a self-join, Spark overlooks the
+    cache of a stateful operator's output and would run the operator again.
+    """
 
-def each_batch(rows: DataFrame, handle: Callable[[Batch], None]) -> DataStreamWriter:
-    """A stage that hands each batch's new or changed rows to `handle`."""
+    def run(frame: DataFrame, number: int) -> None:
+        with scratch_scope(frame.sparkSession):
+            handle(Batch(materialize(frame), number))
+
+    return rows.writeStream.outputMode("update").foreachBatch(run)
+
+
+def write_batches(rows: DataFrame, write: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
+    """A stage that writes each batch's rows as they are, under the batch's number as version."""
 
     def run(frame: DataFrame, number: int) -> None:
-        # Without a projection on top, Spark 4.1 cannot cache the output of a sorted aggregate.
-        with cached(frame.withColumn("_number", F.lit(number))) as held:
-            # Counting also makes Spark commit its state when a replay has nothing left to write.
-            handle(Batch(held.drop("_number"), number, held.count()))
+        with scratch_scope(frame.sparkSession):
+            if not write(frame, number):
+                # A replayed batch must still be computed, or Spark does not commit its state.
+                frame.count()
 
     return rows.writeStream.outputMode("update").foreachBatch(run)
 
@@ -177,16 +199,3 @@ def run_until(stop: threading.Event, applications: Sequence[Application], interv
             for query in queries:
                 if failure := query.exception():
                     raise failure
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen. A query copies them when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

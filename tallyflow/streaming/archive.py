@@ -1,7 +1,8 @@
 """Applications that pass raw records on without looking inside them."""
 
 from collections.abc import Mapping
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +13,21 @@ from tallyflow.sources.broker import Topic
 from tallyflow.sources.files import Folder
 from tallyflow.sources.outputs import Log
 from tallyflow.sources.records import RECORD, no_rows
-from tallyflow.streaming.application import Application, Locations, each_batch, open_stream
+from tallyflow.streaming.application import Application, Locations, write_batches
 
 
 def archiver(
     spark: SparkSession, inputs: Mapping[str, str | Topic], output: str, checkpoint: str
 ) -> Application:
     """Append every record of the named `inputs`, copies too, to folders by log and UTC day."""
+    at = Locations(None, output, checkpoint)
     streams = (
-        open_stream(spark, source).withColumn("log_name", F.lit(name))
+        replace(at, input=source).stream(spark).withColumn("log_name", F.lit(name))
         for name, source in sorted(inputs.items())
     )
     records = reduce(DataFrame.unionByName, streams)
     dated = records.withColumn("log_day", utc_date(F.unix_millis("record_ts")))
     writer = dated.writeStream.format("parquet").partitionBy("log_name", "log_day")
-    at = Locations(None, output, checkpoint)
     return Application(spark, "archive", at, {"records": writer.option("path", output)})
 
 
@@ -47,5 +48,5 @@ def deduplicator(spark: SparkSession, at: Locations) -> Application:
     """Append each record's first delivery, however late it or its copies come."""
     log = first_delivery_log(spark, at)
     firsts = drop_copies(at.stream(spark))
-    stage = each_batch(firsts, lambda batch: at.publish(log, batch.rows, batch.number))
+    stage = write_batches(firsts, partial(at.publish, log))
     return Application(spark, "dedupe", at, {"records": stage})

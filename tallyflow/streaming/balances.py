@@ -1,6 +1,7 @@
 """The balance application, and the producer that feeds it."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,16 @@ from tallyflow.jobs.publishing import held_back_log, transaction_log
 from tallyflow.operators.screening import accepted, fail_on
 from tallyflow.sources.files import Folder
 from tallyflow.sources.outputs import VERSION, KeyedTable, Log
-from tallyflow.sources.records import PAYMENT, stream_log
-from tallyflow.sources.scratch import cached
-from tallyflow.streaming.application import Application, Batch, Locations, each_batch, together
+from tallyflow.sources.records import PAYMENT
+from tallyflow.sources.scratch import cached, materialize
+from tallyflow.streaming.application import (
+    Application,
+    Batch,
+    Locations,
+    each_batch,
+    together,
+    write_batches,
+)
 from tallyflow.streaming.intake import Intake
 
 
@@ -47,7 +55,10 @@ def balance_keeper(
     # Restored accounts take up the store's first version.
     store_offset = 1 if inherited else 0
 
-    def apply(screened: DataFrame, batch: Batch) -> None:
+    def handle(batch: Batch) -> None:
+        screened = batch.rows
+        if inherited:
+            screened = materialize(_unsettled(screened, [log, intake.quarantine], inherited))
         fail_on(screened, transactions.FATAL if strict else ())
         version, store_version = inherited + batch.number, store_offset + batch.number
         usable = accepted(screened)
@@ -59,18 +70,11 @@ def balance_keeper(
                 lambda: store.upsert(balances.account_balances(usable, opening), store_version),
                 lambda: at.publish(log, records, version),
             )
-
-    def handle(batch: Batch) -> None:
-        if inherited:
-            with cached(_unsettled(batch.rows, [log, intake.quarantine], inherited)) as screened:
-                apply(screened, batch)
-        else:
-            apply(batch.rows, batch)
         if on_published is not None:
             on_published(batch.number)
 
-    screened = transactions.screen_once(at.stream(spark), *balances.INPUTS)
-    return Application(spark, "balances", at, {"changelog": each_batch(screened, handle)})
+    firsts = transactions.screen_once(at.stream(spark), *balances.INPUTS)
+    return Application(spark, "balances", at, {"changelog": each_batch(firsts, handle)})
 
 
 def restore_accounts(spark: SparkSession, at: Locations) -> DataFrame:
@@ -105,7 +109,7 @@ def payment_publisher(spark: SparkSession, at: Locations) -> Application:
             lambda: at.publish(log, payments.encode_payments(accepted(batch.rows)), batch.number),
         )
 
-    screened = payments.screen_payments(stream_log(spark, at.input, PAYMENT))
+    screened = payments.screen_payments(at.stream(spark, PAYMENT))
     return Application(spark, "payments", at, {"transactions": each_batch(screened, handle)})
 
 
@@ -116,7 +120,7 @@ def demo_publisher(spark: SparkSession, at: Locations, per_second: int = 100) ->
     clock = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
     ticks = clock.select(F.col("value").alias("seq"), F.col("timestamp").alias("record_ts"))
     records = payments.encode_payments(payments.synthetic_payments(ticks))
-    stage = each_batch(records, lambda batch: at.publish(log, batch.rows, batch.number))
+    stage = write_batches(records, partial(at.publish, log))
     return Application(spark, "demo", at, {"transactions": stage})
 
 

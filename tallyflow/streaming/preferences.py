@@ -4,6 +4,8 @@ Each has two stages with their own progress. The first screens lines and appends
 keyed by user, to `<output>/choices`. The second reads only that log.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,14 @@ from tallyflow.operators.screening import fail_on, slim
 from tallyflow.operators.upserts import last_records, retractions, running_group_sizes
 from tallyflow.sources.outputs import Log
 from tallyflow.sources.scratch import cached
-from tallyflow.streaming.application import Application, Batch, Locations, each_batch, together
+from tallyflow.streaming.application import (
+    Application,
+    Batch,
+    Locations,
+    each_batch,
+    together,
+    write_batches,
+)
 from tallyflow.streaming.intake import Intake
 from tallyflow.streaming.upserts import (
     UPSERT,
@@ -64,7 +73,7 @@ def choice_feed(
     choices = choice_log(spark, at).stream()
     stages = {
         "choices": _stage_choices(spark, at, strict, line_format),
-        "feed": each_batch(choices, lambda batch: at.publish(log, batch.rows, batch.number)),
+        "feed": write_batches(choices, partial(at.publish, log)),
     }
     return Application(spark, "choices", at, stages)
 

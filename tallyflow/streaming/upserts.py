@@ -10,7 +10,14 @@ from tallyflow.domain import counts
 from tallyflow.operators.upserts import last_records
 from tallyflow.sources.outputs import DELETED, VERSION, KeyedTable
 from tallyflow.sources.scratch import cached
-from tallyflow.streaming.application import Application, Batch, Locations, each_batch, together
+from tallyflow.streaming.application import (
+    Application,
+    Batch,
+    Locations,
+    each_batch,
+    together,
+    write_batches,
+)
 
 UPSERT = "record_key STRING, record_value STRING, seq BIGINT"
 
@@ -28,8 +35,7 @@ def table_mirror(spark: SparkSession, at: Locations) -> Application:
     """
     table = mirrored_table(spark, at)
     changes = last_records(at.stream(spark)).withColumn(DELETED, F.col("record_value").isNull())
-    stage = each_batch(changes, lambda batch: table.upsert(batch.rows, batch.number))
-    return Application(spark, "mirror", at, {"table": stage})
+    return Application(spark, "mirror", at, {"table": write_batches(changes, table.upsert)})
 
 
 def group_counter(spark: SparkSession, at: Locations) -> Application:

@@ -9,7 +9,15 @@ from tallyflow.operators.ranking import top_rows
 from tallyflow.operators.screening import fail_on, slim
 from tallyflow.operators.sketches import FREQUENT_ITEMS, merge_frequent_items
 from tallyflow.sources.outputs import VERSION, Log, Table
-from tallyflow.streaming.application import Application, Batch, Locations, each_batch, together
+from tallyflow.sources.scratch import materialize
+from tallyflow.streaming.application import (
+    Application,
+    Batch,
+    Locations,
+    each_batch,
+    together,
+    write_batches,
+)
 from tallyflow.streaming.intake import Intake
 
 # Tracked words per word that can be frequent. An estimate is then off by at most a quarter of the
@@ -57,8 +65,7 @@ def weekly_updates(spark: SparkSession, at: Locations) -> Application:
         .groupBy("word")
         .agg(F.max("week_start").alias("week_start"), F.count("*").alias("n"))
     )
-    stage = each_batch(totals, lambda batch: log.append(batch.rows, batch.number))
-    return Application(spark, "weekly-updates", at, {"counts": stage})
+    return Application(spark, "weekly-updates", at, {"counts": write_batches(totals, log.append)})
 
 
 def leaderboard_table(spark: SparkSession, at: Locations) -> Table:
@@ -73,13 +80,15 @@ def leaderboard(spark: SparkSession, at: Locations, k: int = 100) -> Application
     """
     table = leaderboard_table(spark, at)
 
-    def handle(batch: Batch) -> None:
-        contenders = batch.rows.unionByName(table.read(before=batch.number).drop("place"))
+    def write(changed: DataFrame, version: int) -> bool:
+        order = [F.desc("n"), "word"]
+        leaders = table.read(before=version).drop("place")
+        contenders = changed.orderBy(*order).limit(k).unionByName(leaders)
         current = contenders.groupBy("word").agg(F.max("n").alias("n"))
-        table.replace(top_rows(current, [F.desc("n"), "word"], k), batch.number)
+        return table.replace(top_rows(current, order, k), version)
 
     totals = words.count_words(words.proper_words(at.stream(spark)))
-    return Application(spark, "leaderboard", at, {"counts": each_batch(totals, handle)})
+    return Application(spark, "leaderboard", at, {"counts": write_batches(totals, write)})
 
 
 def frequent_word_summary(spark: SparkSession, at: Locations) -> Table:
@@ -91,13 +100,13 @@ def frequent_word_tracker(spark: SparkSession, at: Locations, one_in: int = 1000
     """Track the words that make up one in `one_in`, in a summary of a fixed number of rows."""
     table = frequent_word_summary(spark, at)
 
-    def handle(batch: Batch) -> None:
-        seen = words.count_words(words.proper_words(batch.rows)).toDF("item", "n")
-        summary = table.read(before=batch.number)
-        table.replace(merge_frequent_items(summary, seen, _SUMMARY_HEADROOM * one_in), batch.number)
+    def write(occurrences: DataFrame, version: int) -> bool:
+        before, capacity = table.read(before=version), _SUMMARY_HEADROOM * one_in
+        seen = materialize(words.count_words(occurrences).toDF("item", "n"))
+        return table.replace(merge_frequent_items(before, seen, capacity), version)
 
-    lines = at.stream(spark).select("record_value")
-    return Application(spark, "frequent-words", at, {"summary": each_batch(lines, handle)})
+    stage = write_batches(words.proper_words(at.stream(spark)).select("word"), write)
+    return Application(spark, "frequent-words", at, {"summary": stage})
 
 
 def frequent_words(spark: SparkSession, at: Locations, one_in: int = 1000) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyflow.operators.ordered import HOT_KEY_SETTING
+from tallyflow.sources.scratch import scratch_scope
 from tests.support import with_settings
 
 
@@ -17,6 +18,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with an odd offset and daylight saving, so that relying on it shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -25,6 +27,12 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def tidy_scratch(spark):
+    with scratch_scope(spark):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

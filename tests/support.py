@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyflow.plans.common import LOG_SCHEMAS, log_path
 from tallyflow.sources.records import RECORD
 from tallyflow.streaming.application import Application, Locations
 
@@ -89,9 +88,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in LOG_SCHEMAS:
-            path = Path(log_path(data_dir, name))
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).to_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

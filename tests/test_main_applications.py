@@ -77,6 +77,18 @@ def test_a_hot_account_continues_across_batches(spark, tmp_path, sliced_keys):
     assert changelog(spark, at) == [(n, "hot", line.format(n + 1, min(n, 6))) for n in range(40)]
 
 
+def test_each_batch_passes_through_the_state_store_once(spark, tmp_path, sliced_keys):
+    at = locations(tmp_path)
+    log = numbered(transaction("hot", 1) for _ in range(30))
+    application = balances.balance_keeper(spark, at)
+    feed(application, log[:10])
+    deliver(at.input, log[10:])
+    with application.live("1 second") as (query,):
+        query.processAllAvailable()
+        (progress,) = (progress for progress in query.recentProgress if progress.numInputRows)
+    assert progress.numInputRows == progress.stateOperators[0].numRowsUpdated == 20
+
+
 def test_accounts_are_restored_exactly_from_the_changelog(spark, tmp_path):
     first = locations(tmp_path)
     large = "9" * 22 + ".000001"

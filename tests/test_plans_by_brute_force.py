@@ -17,12 +17,18 @@ from tallyflow.plans import accounts, balances, preferences, transactions, words
 from tallyflow.plans.common import HOLDOUT_START
 from tallyflow.plans.common_sql import CHOICES, LOG_DAY, TOKENS, TRANSACTIONS, millis
 from tests import model
+from tests.made_up_logs import write_logs
 from tests.support import rows_of, sql_rows
 
 HOLDOUT_MS = epoch_ms(HOLDOUT_START)
 RECORD_MS = millis("record_ts")
 
 
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    return write_logs(str(tmp_path_factory.mktemp("logs")))
+
+
 def accepted(data_dir, columns):
     sql = f"WITH {TRANSACTIONS} SELECT {columns} FROM transactions ORDER BY seq"
     return sql_rows(sql, data_dir)
@@ -47,42 +53,42 @@ def roughly(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
-def test_word_rank(spark, sample_dir):
-    edges = [pair for line in lines(sample_dir) for pair in pairwise(model.proper_words(line))]
+def test_word_rank(spark, data_dir):
+    edges = [pair for line in lines(data_dir) for pair in pairwise(model.proper_words(line))]
     strength, scores = model.page_rank(edges, iterations=10)
-    result = rows_of(words.word_rank(spark, sample_dir))
+    result = rows_of(words.word_rank(spark, data_dir))
     assert {word: weight for word, weight, _ in result} == strength
     assert {word: score for word, _, score in result} == pytest.approx(scores, rel=1e-9)
 
 
-def test_distinct_words(spark, sample_dir):
-    tokens = sql_rows(f"WITH {TOKENS} SELECT {LOG_DAY}, word FROM tokens", sample_dir)
+def test_distinct_words(spark, data_dir):
+    tokens = sql_rows(f"WITH {TOKENS} SELECT {LOG_DAY}, word FROM tokens", data_dir)
     spans = grouped((span, word) for day, word in tokens for span in (str(day), "all"))
-    assert rows_of(words.approx_distinct_words(spark, sample_dir)) == [
+    assert rows_of(words.approx_distinct_words(spark, data_dir)) == [
         (span, len(seen), roughly(len(set(seen)))) for span, seen in sorted(spans.items())
     ]
 
 
-def test_frequent_words(spark, sample_dir):
-    truth = Counter(word for line in lines(sample_dir) for word in model.proper_words(line))
+def test_frequent_words(spark, data_dir):
+    truth = Counter(word for line in lines(data_dir) for word in model.proper_words(line))
     total = truth.total()
-    result = rows_of(words.approx_frequent_words_stream(spark, sample_dir))
+    result = rows_of(words.approx_frequent_words_stream(spark, data_dir))
     assert {word for word, *_ in result} >= {w for w, n in truth.items() if n * 1000 >= total}
     for word, estimate, stated_total in result:
         assert stated_total == total
         assert abs(estimate - truth[word]) <= total / 2000 <= truth[word]
 
 
-def test_each_feed_has_a_whole_mix_of_subjects(spark, sample_dir):
-    result = rows_of(words.line_topics(spark, sample_dir))
+def test_each_feed_has_a_whole_mix_of_subjects(spark, data_dir):
+    result = rows_of(words.line_topics(spark, data_dir))
     mixes = grouped((feed, share) for feed, _, share, _ in result)
     assert None in mixes and len(mixes) > 1
     assert all(len(shares) == 12 and sum(shares) == pytest.approx(1) for shares in mixes.values())
     assert len({leading for *_, leading in result}) == 12
 
 
-def test_preference_forecast(spark, sample_dir):
-    made = choices(sample_dir, "user_name, previous_color, color")
+def test_preference_forecast(spark, data_dir):
+    made = choices(data_dir, "user_name, previous_color, color")
     moves = Counter((before, after) for _, before, after in made)
     rates = np.array([[moves[before, after] for after in COLORS] for before in COLORS], float)
     rates /= rates.sum(axis=1, keepdims=True)
@@ -93,15 +99,15 @@ def test_preference_forecast(spark, sample_dir):
         for step in range(21)
         for color, share in zip(COLORS, shares @ np.linalg.matrix_power(rates, step))
     }
-    result = rows_of(preferences.preference_forecast(spark, sample_dir))
+    result = rows_of(preferences.preference_forecast(spark, data_dir))
     assert {(step, color): share for step, color, share in result} == pytest.approx(expected)
 
 
-def test_next_color_model_is_no_worse_than_move_frequencies(spark, sample_dir):
-    made = choices(sample_dir, f"seq, previous_color, color, {RECORD_MS} < {HOLDOUT_MS}")
+def test_next_color_model_is_no_worse_than_move_frequencies(spark, data_dir):
+    made = choices(data_dir, f"seq, previous_color, color, {RECORD_MS} < {HOLDOUT_MS}")
     moves = Counter((before, after) for _, before, after, is_training in made if is_training)
     held_out = [(seq, before, after) for seq, before, after, old in made if before and not old]
-    result = rows_of(preferences.next_color_model(spark, sample_dir))
+    result = rows_of(preferences.next_color_model(spark, data_dir))
     assert [row[:3] for row in result] == held_out
     loss = baseline = 0
     for _, before, after, *chances in result:
@@ -111,9 +117,9 @@ def test_next_color_model_is_no_worse_than_move_frequencies(spark, sample_dir):
     assert loss <= baseline
 
 
-def test_synthetic_transactions(spark, sample_dir):
-    ticks = sql_rows(f"SELECT DISTINCT seq, {RECORD_MS} FROM bank_transactions", sample_dir)
-    result = rows_of(transactions.generate_transactions(spark, sample_dir))
+def test_synthetic_transactions(spark, data_dir):
+    ticks = sql_rows(f"SELECT DISTINCT seq, {RECORD_MS} FROM bank_transactions", data_dir)
+    result = rows_of(transactions.generate_transactions(spark, data_dir))
     assert [(seq, model.instant(time)) for seq, _, _, time, _ in result] == sorted(ticks)
     for _, key, amount, time, value in result:
         assert json.loads(value) == {"name": key, "amount": amount, "time": time}
@@ -123,7 +129,7 @@ def test_synthetic_transactions(spark, sample_dir):
     assert np.mean([row[2] for row in result]) == pytest.approx(5, abs=0.15)
 
 
-def test_balance_records_survive_export(spark, sample_dir):
+def test_balance_records_survive_export(spark, data_dir):
     def imported(value):
         members = model.strict_object(value) or {}
         count, balance, time = (model.scalar(members.get(m)) for m in ("count", "balance", "time"))
@@ -131,8 +137,8 @@ def test_balance_records_survive_export(spark, sample_dir):
             return None
         return int(count), float(balance), model.instant(time)
 
-    raw = sql_rows("SELECT DISTINCT seq, record_key, record_value FROM prior_balances", sample_dir)
-    result = rows_of(balances.balance_records(spark, sample_dir))
+    raw = sql_rows("SELECT DISTINCT seq, record_key, record_value FROM prior_balances", data_dir)
+    result = rows_of(balances.balance_records(spark, data_dir))
     for (seq, key, value), row in zip(sorted(raw), result, strict=True):
         if key is not None and imported(value):
             assert row[:6] == (seq, key, "ok", *imported(value))
@@ -143,20 +149,20 @@ def test_balance_records_survive_export(spark, sample_dir):
             assert row == (seq, key, outcome, None, None, None, None)
 
 
-def test_declining_overdrafts(spark, sample_dir):
+def test_declining_overdrafts(spark, data_dir):
     expected = []
-    for name, amounts in sorted(grouped(accepted(sample_dir, "name, amount")).items()):
+    for name, amounts in sorted(grouped(accepted(data_dir, "name, amount")).items()):
         balance = applied = 0
         for amount in amounts:
             if balance + amount >= 0:
                 balance, applied = balance + amount, applied + 1
         expected.append((name, applied, len(amounts) - applied, float(balance)))
-    assert rows_of(accounts.fold_by_key_stream(spark, sample_dir)) == expected
+    assert rows_of(accounts.fold_by_key_stream(spark, data_dir)) == expected
 
 
-def test_amount_quantiles(spark, sample_dir):
-    amounts = grouped(accepted(sample_dir, "name, amount"))
-    result = rows_of(accounts.approx_amount_quantiles(spark, sample_dir))
+def test_amount_quantiles(spark, data_dir):
+    amounts = grouped(accepted(data_dir, "name, amount"))
+    result = rows_of(accounts.approx_amount_quantiles(spark, data_dir))
     assert [row[:2] for row in result] == sorted((name, len(own)) for name, own in amounts.items())
     for name, n, *estimates in result:
         ordered, slack = sorted(map(float, amounts[name])), 0.01 * n + 1
@@ -165,29 +171,29 @@ def test_amount_quantiles(spark, sample_dir):
             assert first <= last and first - slack <= share * n <= last + slack
 
 
-def test_active_accounts(spark, sample_dir):
-    days = grouped(accepted(sample_dir, f"{LOG_DAY}, name"))
+def test_active_accounts(spark, data_dir):
+    days = grouped(accepted(data_dir, f"{LOG_DAY}, name"))
 
     def active(day, span):
         return len({name for age in range(span) for name in days.get(day - timedelta(age), ())})
 
-    assert rows_of(accounts.approx_active_accounts_stream(spark, sample_dir)) == [
+    assert rows_of(accounts.approx_active_accounts_stream(spark, data_dir)) == [
         (day, roughly(active(day, 1)), roughly(active(day, 7))) for day in sorted(days)
     ]
 
 
-def test_linked_accounts(spark, sample_dir):
-    links = [(name, key or name) for name, key in accepted(sample_dir, "name, record_key")]
+def test_linked_accounts(spark, data_dir):
+    links = [(name, key or name) for name, key in accepted(data_dir, "name, record_key")]
     names, groups = {name for name, _ in links}, model.components(links)
     members = {group: group & names for group in set(groups.values())}
     facts = {group: (min(own), len(own)) for group, own in members.items()}
     expected = [(name, *facts[groups[name]]) for name in sorted(names)]
-    assert rows_of(accounts.linked_accounts(spark, sample_dir)) == expected
+    assert rows_of(accounts.linked_accounts(spark, data_dir)) == expected
 
 
-def test_segments_are_tighter_than_any_cut_along_one_feature(spark, sample_dir):
-    amounts = grouped(accepted(sample_dir, "name, CAST(amount AS DOUBLE)"))
-    result = rows_of(accounts.account_segments(spark, sample_dir))
+def test_segments_are_tighter_than_any_cut_along_one_feature(spark, data_dir):
+    amounts = grouped(accepted(data_dir, "name, CAST(amount AS DOUBLE)"))
+    result = rows_of(accounts.account_segments(spark, data_dir))
     assert [row[0] for row in result] == sorted(amounts)
     for name, *features, _ in result:
         own = np.array(amounts[name])
@@ -210,10 +216,10 @@ def test_segments_are_tighter_than_any_cut_along_one_feature(spark, sample_dir):
         assert scatter(labels) <= scatter(fifths)
 
 
-def test_volume_forecast_beats_the_mean_of_earlier_weeks(spark, sample_dir):
-    volumes = Counter(ms - ms % HOUR_MS for (ms,) in accepted(sample_dir, RECORD_MS))
+def test_volume_forecast_beats_the_mean_of_earlier_weeks(spark, data_dir):
+    volumes = Counter(ms - ms % HOUR_MS for (ms,) in accepted(data_dir, RECORD_MS))
     hours = range(HOLDOUT_MS, HOLDOUT_MS + WEEK_MS, HOUR_MS)
-    result = rows_of(accounts.forecast_hourly_volume(spark, sample_dir))
+    result = rows_of(accounts.forecast_hourly_volume(spark, data_dir))
     assert [row[:2] for row in result] == [(hour, volumes[hour]) for hour in hours]
     assert min(forecast for *_, forecast in result) >= 0
     means = (np.mean([volumes[hour - back * WEEK_MS] for back in (1, 2, 3)]) for hour in hours)

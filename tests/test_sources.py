@@ -1,6 +1,6 @@
 import os
 import random
-from collections import Counter
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
@@ -9,21 +9,12 @@ from pyspark.sql import functions as F
 from tallyflow.sources import outputs
 from tallyflow.sources.broker import Topic, from_messages, to_messages
 from tallyflow.sources.outputs import KeyedTable, Log, read_table, write_table
-from tallyflow.sources.records import BATCH_BYTES_SETTING, read_log
+from tallyflow.sources.records import read_log
 from tallyflow.sources.replay import Replay
-from tallyflow.sources.scratch import materialize, release_scratch, scratch_folder
+from tallyflow.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyflow.streaming.application import Locations
 from tallyflow.streaming.archive import deduplicator, first_delivery_log
-from tests.support import (
-    deliver,
-    frame,
-    locations,
-    moment,
-    numbered,
-    record,
-    rows_of,
-    with_settings,
-)
+from tests.support import deliver, frame, locations, moment, numbered, record, rows_of
 
 
 def test_a_log_takes_each_version_once(spark, tmp_path):
@@ -66,16 +57,18 @@ def test_a_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path, monk
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 3
 
 
-def test_scratch_lies_in_the_shared_folder_and_only_it_is_released(spark, tmp_path):
-    (tmp_path / "foreign").touch()
-    session = Mock(wraps=spark, conf=Mock(get=Mock(return_value=str(tmp_path))))
-    folder = scratch_folder(session, "test")
-    assert folder.startswith(str(tmp_path))
-    os.makedirs(folder)
-    stored = materialize(spark.range(3))
-    assert "Range" not in stored._jdf.queryExecution().toString()
-    release_scratch(spark)
-    assert not os.path.exists(folder) and (tmp_path / "foreign").exists()
+def test_a_scope_removes_only_its_own_scratch_folders(spark, tmp_path):
+    session = Mock(conf=Mock(get={"spark.checkpoint.dir": str(tmp_path)}.get))
+    os.makedirs(scratch_folder(session, "outside"))
+    with scratch_scope(spark):
+        os.makedirs(scratch_folder(session, "inside"))
+    (left,) = (tmp_path / "tallyflow").iterdir()
+    assert left.name.startswith("outside")
+
+
+def test_materialized_rows_are_computed_once(spark):
+    stored = materialize(spark.range(3).select(F.current_timestamp().cast("double").alias("now")))
+    assert rows_of(stored) == rows_of(stored.select("now"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -99,16 +92,13 @@ def test_streams_take_old_files_and_bounded_batches(spark, tmp_path):
     at = locations(tmp_path)
     deliver(at.input, [record(1, "a")])
     deliver(at.input, [record(2, "b")])
-    with with_settings(spark, {BATCH_BYTES_SETTING: 1}):
-        application = deduplicator(spark, at)
+    application = deduplicator(spark, replace(at, batch_bytes=1))
     application.catch_up()
     deliver(at.input, [record(3, "c")])
     for path in (tmp_path / "input").iterdir():
         os.utime(path, (0, 0))
     application.catch_up()
-    assert Counter(rows_of(first_delivery_log(spark, at).read(), "version")) == Counter(
-        [(0,), (1,), (2,)]
-    )
+    assert rows_of(first_delivery_log(spark, at).read(), "version") == [(0,), (1,), (2,)]
 
 
 def test_a_single_file_can_be_streamed(spark, tmp_path):
