@@ -5,15 +5,18 @@ import inspect
 import signal
 import threading
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.domain.preferences import COLORS, LineFormat
-from tallyflow.jobs import backfills, merges, publishing
+from tallyflow.jobs import backfills, merges, publishing, training
+from tallyflow.operators.screening import FatalRecordError
 from tallyflow.operators.upserts import compact_log
 from tallyflow.plans import all_plans
 from tallyflow.session import open_session
 from tallyflow.sources.broker import Topic
+from tallyflow.sources.files import Folder
 from tallyflow.sources.outputs import write_table
 from tallyflow.sources.records import read_log
 from tallyflow.sources.scratch import scratch_scope
@@ -35,6 +38,8 @@ MERGES = {
     "balances": (merges.take_over_balances, merges.merge_transactions, merges.balance_table),
     "words": (merges.take_over_word_counts, merges.merge_lines, merges.word_table),
 }
+MODELS = {"account-segments": training.account_segments, "text-subjects": training.text_subjects}
+PREDICTORS = {"next-colors": training.next_colors, "hourly-load": training.hourly_load}
 WATCHERS = {
     "payments": balances.payment_publisher,
     "dedupe": archive.deduplicator,
@@ -69,12 +74,16 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the accounts in the balance application's store."""
-    return balances.account_store(spark, Locations(None, *_folders(args, "balances"))).read()
+    store = balances.account_store(spark, Locations(None, *_folders(args, "balances")))
+    _require(store.folder)
+    return store.read()
 
 
 def restore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Prepare a new checkpoint for the balance application from its published changelog."""
-    return balances.restore_accounts(spark, Locations(None, *_folders(args, "balances")))
+    at = Locations(None, *_folders(args, "balances"))
+    _require(balances.balance_log(spark, at).folder)
+    return balances.restore_accounts(spark, at)
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
@@ -83,6 +92,12 @@ def watch(spark: SparkSession, args: Arguments) -> None:
     _run([WATCHERS[args.name](spark, at)], args.every)
 
 
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Append raw logs to an archive by log and day."""
+    inputs = {name: _source(source) for name, source in args.log}
+    _run([archive.archiver(spark, inputs, args.output, args.checkpoint)], args.every)
+
+
 def demo(spark: SparkSession, args: Arguments) -> None:
     """Publish synthetic transactions until interrupted."""
     at = Locations(None, args.output, args.checkpoint, args.to)
@@ -116,6 +131,13 @@ def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     return write_table(compact_log(read_log(spark, args.input)), args.output)
 
 
+def train(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Learn a model from a whole stored log, save it, and show it applied."""
+    if args.name in PREDICTORS:
+        return PREDICTORS[args.name](spark, args.input, args.model, args.until)
+    return MODELS[args.name](spark, args.input, args.model)
+
+
 def plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made plan on a folder of logs."""
     result = all_plans()[args.name](spark, args.data)
@@ -143,6 +165,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(restore, "output", "checkpoint")
     watching = command(watch, "output", "checkpoint", names=list(WATCHERS))
     watching.add_argument("--input", required=True, type=_source, help="path or topic")
+    ingesting = command(ingest, "output", "checkpoint")
+    ingesting.add_argument(
+        "--log", required=True, action="append", nargs=2, metavar=("NAME", "INPUT")
+    )
     traffic = command(demo, "output", "checkpoint")
     traffic.add_argument("--rate", type=int, default=100, help="transactions per second")
     traffic.add_argument("--to", type=Topic.parse, metavar="TOPIC")
@@ -150,10 +176,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(publish, "input", "output")
     command(merge, "input", "output", names=list(MERGES)).add_argument("--opening", metavar="PATH")
     command(compact, "input", "output")
+    learning = command(train, "input", "model", names=[*MODELS, *PREDICTORS])
+    learning.add_argument("--until", type=_moment, metavar="UTC_TIME", help="end of training data")
     command(plan, "data", names=list(all_plans())).add_argument("--output", metavar="PATH")
 
-    for sub in (streaming, watching):
+    for sub in (streaming, watching, ingesting):
         sub.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "10 seconds"')
+    for sub in (streaming, watching):
         sub.add_argument("--batch-bytes", type=int, metavar="N", help="input files per batch")
     for sub in (streaming, backfilling):
         sub.add_argument("--strict", action="store_true", help="stop at a fatal record")
@@ -167,9 +196,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.run is stream and not any(getattr(args, name) for name in NAMES):
         parser.error("name the input of at least one application")
+    if args.run is train and args.name in PREDICTORS and args.until is None:
+        parser.error(f"{args.name} needs --until")
     spark = open_session()
     with scratch_scope(spark):
-        result = args.run(spark, args)
+        try:
+            result = args.run(spark, args)
+        except (FatalRecordError, FileNotFoundError) as problem:
+            parser.exit(1, f"{parser.prog}: {problem}\n")
         if result is not None:
             result.show(truncate=60)
 
@@ -178,6 +212,16 @@ def _source(text: str) -> str | Topic:
     return Topic.parse(text) if text.startswith("kafka://") else text
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _require(folder: Folder) -> None:
+    if not folder.exists():
+        raise FileNotFoundError(f"nothing has been written to {folder.path}")
+
+
 def _line_format(args: Arguments) -> LineFormat:
     return LineFormat(args.delimiter, args.colors)
 

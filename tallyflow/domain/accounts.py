@@ -64,19 +64,15 @@ def unusual_amounts(
     flag nothing. Medians are carried doubled, and spreads fourfold, so that no digit is lost.
     """
     amounts = materialize(transactions.select("seq", "name", "amount"))
-    histogram = materialize(amounts.groupBy("name", "amount").agg(F.count("*").alias("n")))
     doubled = F.col("lower") + F.col("upper")
-    medians = middle_values(histogram, "name", "amount").where(F.col("n") >= min_transactions)
-    medians = materialize(medians.select("name", doubled.alias("median_x2")))
-
-    distance_x2 = F.abs(F.col("amount") * 2 - F.col("median_x2"))
-    distances = histogram.join(medians, "name").select("name", distance_x2.alias("x2"), "n")
-    spreads = middle_values(materialize(distances), "name", "x2").where(doubled > 0)
-    usual = materialize(spreads.select("name", doubled.alias("spread_x4")).join(medians, "name"))
-
+    medians = middle_values(amounts, "name", "amount").where(F.col("n") >= min_transactions)
+    centered = amounts.join(materialize(medians.select("name", doubled.alias("median_x2"))), "name")
+    distance_x2 = F.abs(F.col("amount") + F.col("amount") - F.col("median_x2"))
+    centered = materialize(centered.withColumn("distance_x2", distance_x2))
+    spreads = middle_values(centered, "name", "distance_x2").where(doubled > 0)
     return (
-        amounts.join(usual, "name")
-        .where(distance_x2 * 2 > F.col("spread_x4") * factor)
+        centered.join(materialize(spreads.select("name", doubled.alias("spread_x4"))), "name")
+        .where(F.col("distance_x2") * 2 > F.col("spread_x4") * factor)
         .select(
             "seq",
             "name",

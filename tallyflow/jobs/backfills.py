@@ -100,7 +100,11 @@ def daily_statements(
     spark: SparkSession, source: str, output: str, strict: bool = False
 ) -> DataFrame:
     """Each account's deposits, withdrawals and closing balance, in one folder per day."""
-    statements = accounts.daily_statements
+
+    def statements(rows: DataFrame) -> DataFrame:
+        # Few files per day, while Spark still splits a day that is too large for one task.
+        return accounts.daily_statements(rows).hint("rebalance", "event_day")
+
     return _from_transactions(spark, source, output, strict, statements, partition_by=["event_day"])
 
 

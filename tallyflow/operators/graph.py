@@ -1,16 +1,15 @@
-"""Algorithms on undirected graphs given as rows of `source` and `target`.
-
-Each step is a join or an aggregate that is reduced before its shuffle. Both sides of every join
-are stored tables: Spark broadcasts one if its measured size allows, and otherwise can split the
-partition of a hub.
-"""
+"""Algorithms on undirected graphs given as rows of `source` and `target`."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.sources.scratch import materialize
+from tallyflow.session import hot_key_rows
+from tallyflow.sources.scratch import cached, materialize
+
+# The most iterations that the loss of an executor can cost.
+_ITERATIONS_PER_TABLE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,6 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node is contracted into whichever of itself and its neighbors has the least hash, under
     a new hash each time, until no edge is left. The graph shrinks geometrically, so even a long
     chain takes few steps (Bögeholz et al., "In-database connected component analysis", 2020).
+
+    Both sides of every join are stored tables: Spark broadcasts one if its measured size allows,
+    and otherwise can split the partition of a hub.
     """
     edges = materialize(_without_repeats(edges))
     levels = []
@@ -42,24 +44,33 @@ def weighted_page_rank(edges: DataFrame, iterations: int, damping: float = 0.85)
 
     An edge's weight is how often it is listed, either way round, and a node's strength is the sum
     of its weights. Scores start out equal and always sum to 1.
+
+    The edges are partitioned once, a hub's in several shards, and only scores move after that.
     """
+    shards = F.ceil(F.count("*") / hot_key_rows(edges.sparkSession)).alias("shards")
+    facts = [F.sum("weight").alias("strength"), shards]
     weights = _unordered(edges).groupBy("source", "target").agg(F.count("*").alias("weight"))
     arcs = materialize(_both_ways(weights, "weight"))
-    nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
+    nodes = materialize(arcs.groupBy("node").agg(*facts))
     even_share = 1 / max(nodes.count(), 1)
 
+    shard = F.pmod(F.xxhash64("neighbor"), "shards").alias("shard")
+    sharded = arcs.join(nodes, "node").select("node", shard, "neighbor", "weight")
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    per_weight = (F.col("score") / F.col("strength")).alias("offer")
+    score = (1 - damping) * even_share + damping * F.sum(F.col("offer") * F.col("weight"))
+
     scores = nodes.withColumn("score", F.lit(even_share))
-    for _ in range(iterations):
-        received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-        scores = materialize(
-            arcs.join(scores, "node")
-            .groupBy(F.col("neighbor").alias("node"))
-            .agg(
-                F.sum("weight").alias("strength"),
-                ((1 - damping) * even_share + damping * received).alias("score"),
-            )
-        )
-    return scores
+    with cached(sharded.repartition("node", "shard").sortWithinPartitions("node", "shard")) as held:
+        # The optimizer knows a cache's partitioning only once it is filled.
+        held.count()
+        for done in range(1, iterations + 1):
+            offers = held.join(scores.select("node", every_shard, per_weight), ["node", "shard"])
+            receivers = offers.groupBy(F.col("neighbor").alias("node"))
+            scores = receivers.agg(*facts, score.alias("score"))
+            if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
+                scores = materialize(scores)
+    return scores.drop("shards")
 
 
 def _unordered(edges: DataFrame) -> DataFrame:

@@ -6,21 +6,22 @@ from pyspark.sql import functions as F
 from tallyflow.operators.ordered import KeyOrder
 
 
-def middle_values(histogram: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key, the `lower` and `upper` middle value and the number `n` of values.
+def middle_values(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key, the `lower` and `upper` middle of its non-null values, and their number `n`.
 
-    `histogram` says how many times `n` a key has each value. The median is the mean of the two,
-    which are equal if their number is odd. Unlike Spark's `median`, this keeps decimals exact and
-    gathers no group in one task's memory.
+    The median is the mean of the two, which are equal if the number is odd. Unlike Spark's
+    `median`, this keeps decimals exact and gathers no group in one task. `rows` needs a `seq`
+    and should be stored or cached.
     """
-    totals = histogram.groupBy(key).agg((-F.sum("n")).alias("_lead"))
-    steps = histogram.select(key, value, (2 * F.col("n")).alias("_lead"))
-    # Starting from minus the total, the sum is the values so far less the values still to come.
-    order = KeyOrder(histogram, key, value)
-    leads = order.over(steps.unionByName(totals, allowMissingColumns=True))
+    rows = rows.dropna(subset=value)
+    starts = rows.groupBy(key).agg((-F.count("*")).alias("_lead"))
+    steps = rows.select(key, value, "seq", F.lit(2).alias("_lead"))
+    # Starting from minus their number, the sum is the values so far less those still to come.
+    order = KeyOrder(rows, key, value, "seq")
     lead = F.col("_lead")
     return (
-        leads.running(sums={"_lead": lead})
+        order.over(steps.unionByName(starts, allowMissingColumns=True))
+        .running(sums={"_lead": lead})
         .groupBy(key)
         .agg(
             F.min(F.when(lead >= 0, F.col(value))).alias("lower"),

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType
 
-HOT_KEY_SETTING = "spark.tallyflow.hotKeyRows"
-HOT_KEY_ROWS = 100_000
+from tallyflow.session import hot_key_rows
+
 # Bounds the number of sliced keys and of cuts. A key that is not among this many largest ones
 # holds under 0.01% of the rows, and so does a slice.
 MAX_SLICES = 10_000
@@ -47,7 +47,7 @@ class KeyOrder:
     def __init__(self, rows: DataFrame, key: str, *order: str):
         self._rows, self._key, self._order = rows, key, order
         self._is_hot = self._slice = None
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+        threshold = hot_key_rows(rows.sparkSession)
         sizes = rows.groupBy(F.xxhash64(key).alias("key_hash")).agg(F.count("*").alias("n"))
         hot = sizes.where(F.col("n") > threshold).orderBy(F.desc("n")).take(MAX_SLICES)
         if hot:

@@ -1,31 +1,31 @@
 """Reports, live tables and models on the accounts of `bank_transactions`."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.domain import accounts, balances
 from tallyflow.domain.transactions import screen_transactions
-from tallyflow.jobs import backfills
-from tallyflow.models import segments, volume
+from tallyflow.jobs import backfills, training
 from tallyflow.operators.screening import accepted
 from tallyflow.plans.common import (
-    DELIVERIES,
     HOLDOUT_START,
     as_doubles,
+    in_any_order,
+    in_log_order,
     last_versions,
-    load,
     load_choices,
     load_to_parse,
     load_transactions,
     log_path,
     new_locations,
+    run_on,
     run_through,
 )
-from tallyflow.sources.outputs import VERSION, write_table
-from tallyflow.sources.replay import Replay
-from tallyflow.sources.scratch import materialize, scratch_folder
+from tallyflow.sources.outputs import VERSION
+from tallyflow.sources.scratch import scratch_folder
 from tallyflow.streaming import accounts as live
 
 
@@ -77,68 +77,53 @@ def transactions_with_preference(spark: SparkSession, data_dir: str) -> DataFram
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save five segments of accounts, and assign each account to one."""
-    rows = load_transactions(spark, data_dir, "name", "amount")
-    features = materialize(segments.account_features(rows))
-    if features.isEmpty():
-        return features.withColumn("segment", F.lit(0))
-    model = segments.fit_segments(features)
-    model.save(scratch_folder(spark, "segment-model"))
-    return segments.assign_segments(model, features)
+    model_dir = scratch_folder(spark, "segment-model")
+    return training.account_segments(spark, log_path(data_dir, "bank_transactions"), model_dir)
 
 
 def forecast_hourly_volume(
     spark: SparkSession, data_dir: str, start: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Learn and save the rhythm of transactions before `start`, and forecast the week from then."""
-    volumes = materialize(volume.hourly_volumes(load_transactions(spark, data_dir, "record_ts")))
-    rhythm = write_table(volume.fit_rhythm(volumes, start), scratch_folder(spark, "volume-model"))
-    return volume.forecast_week(rhythm, volumes, start)
+    model_dir = scratch_folder(spark, "volume-model")
+    return training.hourly_load(spark, log_path(data_dir, "bank_transactions"), model_dir, start)
 
 
 def hourly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of transaction counts and sums per account and hour."""
-    replay = Replay.in_any_order(load(spark, data_dir, "bank_transactions"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.hourly_totals(spark, at), replay)
+    at = run_on(spark, live.hourly_totals, in_any_order(spark, data_dir, "bank_transactions"))
     return as_doubles(live.hourly_table(spark, at).read())
 
 
 def account_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each account's bursts of activity."""
-    replay = Replay.in_any_order(load(spark, data_dir, "bank_transactions"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.session_keeper(spark, at), replay)
+    at = run_on(spark, live.session_keeper, in_any_order(spark, data_dir, "bank_transactions"))
     return as_doubles(live.session_table(spark, at).read())
 
 
 def overdraft_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of alerts for balances that fall below zero or recover."""
-    replay = Replay.in_log_order(load(spark, data_dir, "bank_transactions"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.overdraft_watch(spark, at), replay)
+    at = run_on(spark, live.overdraft_watch, in_log_order(spark, data_dir, "bank_transactions"))
     return as_doubles(live.alert_log(spark, at).read().drop(VERSION))
 
 
 def fold_by_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live balances that decline every transaction that would overdraw them."""
-    replay = Replay.in_log_order(load(spark, data_dir, "bank_transactions"), DELIVERIES)
-    at, fold = new_locations(spark, replay.inbox), balances.no_overdraft_fold()
-    run_through(live.account_folder(spark, at, fold), replay)
+    fold, replay = balances.no_overdraft_fold(), in_log_order(spark, data_dir, "bank_transactions")
+    at = run_on(spark, partial(live.account_folder, fold=fold), replay)
     return as_doubles(last_versions(live.fold_log(spark, at, fold).read(), "name"))
 
 
 def approx_active_accounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live estimates of the active accounts per day and trailing week."""
-    replay = Replay.in_any_order(load(spark, data_dir, "bank_transactions"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.activity_tracker(spark, at), replay)
+    at = run_on(spark, live.activity_tracker, in_any_order(spark, data_dir, "bank_transactions"))
     return accounts.active_accounts(live.activity_sketches(spark, at).read())
 
 
 def balances_by_color_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals of the accounts by each customer's current color."""
-    payments = Replay.in_any_order(load(spark, data_dir, "bank_transactions"), DELIVERIES)
-    lines = Replay.in_any_order(load(spark, data_dir, "color_lines"), DELIVERIES)
+    payments = in_any_order(spark, data_dir, "bank_transactions")
+    lines = in_any_order(spark, data_dir, "color_lines")
     at = new_locations(spark, payments.inbox)
     run_through(live.color_totals(spark, at, lines.inbox), payments, lines)
     totals = last_versions(live.color_total_log(spark, at).read(), "color")

@@ -43,12 +43,15 @@ SELECT name, count(*) AS n,
 FROM transactions GROUP BY name HAVING unkeyed + miskeyed > 0"""
 
 TRANSACTIONS_WITH_PREFERENCE = f"""
-WITH {TRANSACTIONS}, {CHOICES}
-SELECT t.seq, name, {as_double("t.amount")} AS amount, arg_max(color, c.seq) AS color,
-       max(c.seq) AS choice_seq
+WITH {TRANSACTIONS}, {CHOICES},
+held AS (
+    SELECT DISTINCT user_name, record_ts,
+           max(seq) OVER (PARTITION BY user_name ORDER BY record_ts) AS choice_seq
+    FROM choices)
+SELECT t.seq, name, {as_double("t.amount")} AS amount, color, choice_seq
 FROM transactions AS t
-LEFT JOIN choices AS c ON user_name = lower(name) AND c.record_ts <= t.record_ts
-GROUP BY t.seq, name, t.amount"""
+ASOF LEFT JOIN held ON held.user_name = lower(name) AND held.record_ts <= t.record_ts
+LEFT JOIN choices ON choices.seq = choice_seq"""
 
 HOURLY_TOTALS = f"""
 WITH {TRANSACTIONS}

@@ -11,14 +11,15 @@ from tallyflow.jobs import backfills, merges
 from tallyflow.jobs.publishing import transaction_log
 from tallyflow.operators import fold
 from tallyflow.plans.common import (
-    DELIVERIES,
     EARLIER_STATE,
     as_doubles,
-    load,
+    in_any_order,
+    in_log_order,
     load_to_parse,
     load_transactions,
     log_path,
     new_locations,
+    run_on,
     run_through,
 )
 from tallyflow.sources.replay import Replay
@@ -68,24 +69,20 @@ def merge_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_balances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account as the balance application publishes it last, and how often it was published."""
-    replay = Replay.in_any_order(load(spark, data_dir, "bank_transactions"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.balance_keeper(spark, at), replay)
+    at = run_on(spark, live.balance_keeper, in_any_order(spark, data_dir, "bank_transactions"))
     published = live.published_balances(spark, at)
     return as_doubles(published.select("name", "n", "balance", "time_text", "published"))
 
 
 def state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the balance application has in its store once it has stopped."""
-    replay = Replay.in_any_order(load(spark, data_dir, "bank_transactions"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.balance_keeper(spark, at), replay)
+    at = run_on(spark, live.balance_keeper, in_any_order(spark, data_dir, "bank_transactions"))
     return as_doubles(live.account_store(spark, at).read())
 
 
 def exactly_once_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """A failure drill: the changelog after a crash between writing a batch and saving progress."""
-    replay = Replay.in_log_order(load(spark, data_dir, "bank_transactions"), DELIVERIES)
+    replay = in_log_order(spark, data_dir, "bank_transactions")
     at = new_locations(spark, replay.inbox)
     crashed_batches = []
 
@@ -109,11 +106,10 @@ def restore_balances_stream(
     spark: SparkSession, data_dir: str, cut: datetime = EARLIER_STATE
 ) -> DataFrame:
     """A recovery drill: run up to `cut`, then go on from the changelog with a new checkpoint."""
-    records = load(spark, data_dir, "bank_transactions")
+    records = load_to_parse(spark, data_dir, "bank_transactions")
     is_earlier = F.col("record_ts") < cut
     earlier = Replay.at_once(records.where(is_earlier))
-    first = new_locations(spark, earlier.inbox)
-    run_through(live.balance_keeper(spark, first), earlier)
+    first = run_on(spark, live.balance_keeper, earlier)
 
     later = Replay.at_once(records.where(~is_earlier))
     second = Locations(later.inbox, first.output, scratch_folder(spark, "checkpoint"))
@@ -126,7 +122,7 @@ def restore_balances_stream(
 
 def payments_to_balances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producer and the balance application end to end, joined only by the log between them."""
-    replay = Replay.in_log_order(load(spark, data_dir, "payment_sends"), DELIVERIES)
+    replay = in_log_order(spark, data_dir, "payment_sends")
     producer = new_locations(spark, replay.inbox)
     consumer = new_locations(spark, transaction_log(spark, producer.output).folder.path)
     sides = live.payment_publisher(spark, producer), live.balance_keeper(spark, consumer)

@@ -1,5 +1,6 @@
 """What the plans share: finding the logs, places for outputs, and replaying logs as streams."""
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,16 @@ def load_choices(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return preferences.choices_in(lines, *extra)
 
 
+def in_any_order(spark: SparkSession, data_dir: str, name: str) -> Replay:
+    """One of the logs, about to arrive shuffled."""
+    return Replay.in_any_order(load_to_parse(spark, data_dir, name), DELIVERIES)
+
+
+def in_log_order(spark: SparkSession, data_dir: str, name: str) -> Replay:
+    """One of the logs, about to arrive in rising `seq`."""
+    return Replay.in_log_order(load_to_parse(spark, data_dir, name), DELIVERIES)
+
+
 def new_locations(spark: SparkSession, source: str) -> Locations:
     """A fresh output and checkpoint for an application that reads `source`."""
     root = scratch_folder(spark, "application")
@@ -69,6 +80,15 @@ def run_through(application: Application | Suite, *replays: Replay) -> None:
         application.catch_up()
 
 
+def run_on(
+    spark: SparkSession, build: Callable[[SparkSession, Locations], Application], replay: Replay
+) -> Locations:
+    """Run a new application through a whole replay; return where it left its results."""
+    at = new_locations(spark, replay.inbox)
+    run_through(build(spark, at), replay)
+    return at
+
+
 def last_versions(log: DataFrame, key: str) -> DataFrame:
     """Per key, the row that an output log received last."""
     values = F.struct(*(name for name in log.columns if name not in (key, VERSION)))

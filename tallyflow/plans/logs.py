@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyflow.domain import quality
 from tallyflow.domain.quality import INPUT_LOGS, InputLog
-from tallyflow.plans.common import DELIVERIES, load, load_to_parse, new_locations, run_through
+from tallyflow.plans.common import (
+    DELIVERIES,
+    in_any_order,
+    load,
+    load_to_parse,
+    new_locations,
+    run_on,
+    run_through,
+)
 from tallyflow.sources.outputs import write_table
 from tallyflow.sources.replay import Replay
 from tallyflow.sources.scratch import scratch_folder
@@ -40,7 +48,8 @@ def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three logs into an archive by log and day, and read it back."""
-    replays = {log.name: _replay(spark, data_dir, log.name) for log in INPUT_LOGS}
+    stored = {log.name: load(spark, data_dir, log.name) for log in INPUT_LOGS}
+    replays = {name: Replay.in_log_order(records, DELIVERIES) for name, records in stored.items()}
     inputs = {name: replay.inbox for name, replay in replays.items()}
     output, checkpoint = scratch_folder(spark, "archive"), scratch_folder(spark, "checkpoint")
     run_through(archive.archiver(spark, inputs, output, checkpoint), *replays.values())
@@ -51,16 +60,14 @@ def record_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_retries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction stream as a log that holds each record once."""
-    replay = _replay(spark, data_dir, "bank_transactions")
-    at = new_locations(spark, replay.inbox)
-    run_through(archive.deduplicator(spark, at), replay)
+    at = run_on(spark, archive.deduplicator, in_any_order(spark, data_dir, "bank_transactions"))
     firsts = _with_record_ms(archive.first_delivery_log(spark, at).read())
     return firsts.select("seq", "record_key", "record_value", "record_ms")
 
 
 def all_applications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run, stop and resume the three applications side by side, and account for every record."""
-    replays = {log.application: _replay(spark, data_dir, log.name) for log in INPUT_LOGS}
+    replays = {log.application: in_any_order(spark, data_dir, log.name) for log in INPUT_LOGS}
     places = {name: new_locations(spark, replay.inbox) for name, replay in replays.items()}
     suite = Suite(spark, places)
     run_through(suite, *replays.values())
@@ -77,9 +84,5 @@ def _for_each_log(
     return reduce(DataFrame.unionByName, parts)
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
-    return Replay.in_any_order(load(spark, data_dir, name), DELIVERIES)
-
-
 def _with_record_ms(records: DataFrame) -> DataFrame:
     return records.withColumn("record_ms", F.unix_millis("record_ts"))

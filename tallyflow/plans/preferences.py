@@ -2,24 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyflow.domain import preferences
-from tallyflow.jobs import backfills
-from tallyflow.models import next_color
+from tallyflow.jobs import backfills, training
 from tallyflow.plans.common import (
-    DELIVERIES,
     HOLDOUT_START,
+    in_any_order,
+    in_log_order,
     load,
     load_choices,
     log_path,
-    new_locations,
-    run_through,
+    run_on,
 )
 from tallyflow.sources.outputs import VERSION
-from tallyflow.sources.replay import Replay
 from tallyflow.sources.scratch import materialize, scratch_folder
 from tallyflow.streaming import preferences as live
 
@@ -66,34 +62,24 @@ def next_color_model(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Train and save a model of users' next colors, and score the choices held out from it."""
-    cases = materialize(next_color.examples(load_choices(spark, data_dir, "record_ts")))
-    is_training = F.col("record_ts") < holdout_start
-    saved = scratch_folder(spark, "next-color-model")
-    next_color.fit_next_color(cases.where(is_training)).save(saved)
-    model = LogisticRegressionModel.load(saved)
-    return next_color.predict_next_color(model, cases.where(~is_training))
+    model_dir = scratch_folder(spark, "next-color-model")
+    return training.next_colors(spark, log_path(data_dir, "color_lines"), model_dir, holdout_start)
 
 
 def preference_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that the preference application publishes last."""
-    replay = Replay.in_any_order(load(spark, data_dir, "color_lines"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.preference_counter(spark, at), replay)
+    at = run_on(spark, live.preference_counter, in_any_order(spark, data_dir, "color_lines"))
     return live.published_preference_counts(spark, at)
 
 
 def staged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All choices, as a second stream reads them back from the intermediate log."""
-    replay = Replay.in_any_order(load(spark, data_dir, "color_lines"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.choice_feed(spark, at), replay)
+    at = run_on(spark, live.choice_feed, in_any_order(spark, data_dir, "color_lines"))
     choices = live.choice_feed_log(spark, at).read()
     return choices.select("seq", "record_key", "record_value").toDF("seq", "user_name", "color")
 
 
 def retraction_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single change of the color counts, published live."""
-    replay = Replay.in_log_order(load(spark, data_dir, "color_lines"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.retraction_publisher(spark, at), replay)
+    at = run_on(spark, live.retraction_publisher, in_log_order(spark, data_dir, "color_lines"))
     return live.retraction_log(spark, at).read().drop(VERSION)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators import upserts
-from tallyflow.plans.common import DELIVERIES, EARLIER_STATE, load, new_locations, run_through
+from tallyflow.plans.common import EARLIER_STATE, in_any_order, load, run_on
 from tallyflow.sources.outputs import write_table
-from tallyflow.sources.replay import Replay
 from tallyflow.sources.scratch import scratch_folder
 from tallyflow.streaming import upserts as live
 
@@ -44,15 +43,11 @@ def table_diff(spark: SparkSession, data_dir: str, since: datetime = EARLIER_STA
 
 def latest_by_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table that a stream of the log keeps current."""
-    replay = Replay.in_any_order(load(spark, data_dir, "color_updates"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.table_mirror(spark, at), replay)
+    at = run_on(spark, live.table_mirror, in_any_order(spark, data_dir, "color_updates"))
     return live.mirrored_table(spark, at).read()
 
 
 def regroup_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group sizes that a stream of the log publishes last."""
-    replay = Replay.in_any_order(load(spark, data_dir, "color_updates"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.group_counter(spark, at), replay)
+    at = run_on(spark, live.group_counter, in_any_order(spark, data_dir, "color_updates"))
     return live.published_group_counts(spark, at, "color").select("color", "n")

@@ -5,22 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyflow.domain import counts, words
 from tallyflow.functions.wire import encode_long, encode_text
-from tallyflow.jobs import backfills, merges
-from tallyflow.models import subjects
+from tallyflow.jobs import backfills, merges, training
 from tallyflow.operators.dedupe import drop_copies
 from tallyflow.operators.screening import upsert_outcome
-from tallyflow.plans.common import (
-    DELIVERIES,
-    load,
-    load_to_parse,
-    log_path,
-    new_locations,
-    run_through,
-)
+from tallyflow.plans.common import in_any_order, load, load_to_parse, log_path, run_on
 from tallyflow.sources.outputs import VERSION, write_table
-from tallyflow.sources.records import no_rows
 from tallyflow.sources.replay import Replay
-from tallyflow.sources.scratch import materialize, scratch_folder
+from tallyflow.sources.scratch import scratch_folder
 from tallyflow.streaming import words as live
 
 
@@ -59,14 +50,8 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the log's subjects; give each feed's share of each, with its leading words."""
-    terms = materialize(subjects.line_terms(load_to_parse(spark, data_dir, "text_lines")))
-    passages = materialize(subjects.pool_passages(terms))
-    model = subjects.fit_subjects(terms, passages)
-    if model is None:
-        return no_rows(spark, "feed STRING, subject INT, share DOUBLE, leading_words STRING")
-    model.save(scratch_folder(spark, "subject-model"))
-    described = model.feed_mixes(passages).join(model.leading_words(), "subject")
-    return described.select("feed", "subject", "share", "leading_words")
+    model_dir = scratch_folder(spark, "subject-model")
+    return training.text_subjects(spark, log_path(data_dir, "text_lines"), model_dir)
 
 
 def wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,31 +79,23 @@ def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that the word counting application publishes last."""
-    replay = Replay.in_any_order(load(spark, data_dir, "text_lines"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.word_counter(spark, at), replay)
+    at = run_on(spark, live.word_counter, in_any_order(spark, data_dir, "text_lines"))
     return live.published_word_counts(spark, at)
 
 
 def update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of changed word counts when each week of text is one batch."""
-    replay = Replay.by_week(load(spark, data_dir, "text_lines"))
-    at = new_locations(spark, replay.inbox)
-    run_through(live.weekly_updates(spark, at), replay)
+    at = run_on(spark, live.weekly_updates, Replay.by_week(load(spark, data_dir, "text_lines")))
     return live.weekly_update_log(spark, at).read().drop(VERSION)
 
 
 def top_words_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last live leaderboard of the hundred most frequent words."""
-    replay = Replay.in_any_order(load(spark, data_dir, "text_lines"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.leaderboard(spark, at), replay)
+    at = run_on(spark, live.leaderboard, in_any_order(spark, data_dir, "text_lines"))
     return live.leaderboard_table(spark, at).read()
 
 
 def approx_frequent_words_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of the stream, found with bounded state."""
-    replay = Replay.in_any_order(load(spark, data_dir, "text_lines"), DELIVERIES)
-    at = new_locations(spark, replay.inbox)
-    run_through(live.frequent_word_tracker(spark, at), replay)
+    at = run_on(spark, live.frequent_word_tracker, in_any_order(spark, data_dir, "text_lines"))
     return live.frequent_words(spark, at)

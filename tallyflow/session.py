@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+HOT_KEY_SETTING = "spark.tallyflow.hotKeyRows"
+
 _changing_settings = threading.RLock()
 
 
@@ -17,6 +19,11 @@ def open_session(name: str = "tallyflow") -> SparkSession:
     return spark
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a key is split over several tasks."""
+    return int(spark.conf.get(HOT_KEY_SETTING, "100000"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

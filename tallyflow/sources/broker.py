@@ -40,6 +40,7 @@ class Topic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            "kafka.isolation.level": "read_committed",
             **self.options,
         }
 
@@ -63,7 +64,8 @@ class Topic:
         through one task.
         """
         if "seq" in records.columns:
-            records = records.repartition("record_key").sortWithinPartitions("seq")
+            unkeyed = F.when(F.col("record_key").isNull(), F.col("seq"))
+            records = records.repartition("record_key", unkeyed).sortWithinPartitions("seq")
         self.produce(to_messages(records))
 
     def consume(self, spark: SparkSession) -> DataFrame:

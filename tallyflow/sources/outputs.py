@@ -4,6 +4,8 @@ Each write goes to a hidden folder, which is then renamed to its number. A numbe
 never written again, so a stream that numbers its writes by batch is exactly-once. The file system
 must rename folders atomically, as HDFS and stores with a hierarchical namespace do, and an output
 must have one writer at a time. Nothing is ever overwritten or removed.
+
+These three classes are all that the jobs need of a table format, which Spark does not ship with.
 """
 
 import uuid
@@ -186,9 +188,6 @@ class KeyedTable(_Versions):
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` by `rows` and return it as stored."""
-    if partition_by:
-        # Few files per folder, while Spark still splits a folder that is too large for one task.
-        rows = rows.hint("rebalance", *partition_by)
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows, partition_by=partition_by)
     return table.read()

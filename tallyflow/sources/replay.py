@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.instants import utc_monday
 from tallyflow.sources.files import Folder
-from tallyflow.sources.records import use_all_cores
 from tallyflow.sources.scratch import scratch_folder
 
 _DELIVERY = "delivery"
@@ -22,7 +21,7 @@ class Replay:
         self._waiting = root / "waiting"
         self._inbox = root / "inbox"
         self._inbox.create()
-        numbered = use_all_cores(records).withColumn(_DELIVERY, delivery.cast("long"))
+        numbered = records.withColumn(_DELIVERY, delivery.cast("long"))
         numbered.write.partitionBy(_DELIVERY).parquet(self._waiting.path)
 
     @property

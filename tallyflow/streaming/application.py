@@ -1,6 +1,7 @@
 """What all applications share: their locations, their batches, and how they are run."""
 
 import threading
+import time
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -111,12 +112,15 @@ class Application:
 
     @contextmanager
     def live(self, interval: str = "10 seconds") -> Iterator[list[StreamingQuery]]:
-        """Keep processing input until the block is left."""
+        """Keep processing input until the block is left, then finish the batches under way."""
         with ExitStack() as stack:
-            yield [
+            queries = [
                 stack.enter_context(self._running(stage, processingTime=interval))
                 for stage in self.stages
             ]
+            yield queries
+            for query in queries:
+                _stop_between_batches(query)
 
     @contextmanager
     def _running(self, stage: str, **trigger) -> Iterator[StreamingQuery]:
@@ -199,3 +203,16 @@ def run_until(stop: threading.Event, applications: Sequence[Application], interv
             for query in queries:
                 if failure := query.exception():
                     raise failure
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """`stop` alone would interrupt a batch, which is safe but throws its work away."""
+
+    def last_finished() -> str | None:
+        progress = query.lastProgress
+        return progress and progress["timestamp"]
+
+    before = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
+        time.sleep(0.02)
+    query.stop()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.screening import QUARANTINED, rejected
-from tallyflow.streaming.application import Locations
+from tallyflow.streaming.application import Locations, together
 
 
 class Intake:
@@ -16,10 +16,13 @@ class Intake:
 
     def record(self, screened: DataFrame, version: int) -> None:
         """Enter one batch of screened records."""
-        self.quarantine.append(rejected(screened), version)
         usable = F.count_if(F.col("reason").isNull())
         tally = screened.agg(F.count("*").alias("records"), usable.alias("accepted"))
-        self.ledger.append(tally, version)
+        together(
+            screened.sparkSession,
+            lambda: self.quarantine.append(rejected(screened), version),
+            lambda: self.ledger.append(tally, version),
+        )
 
     def statement(self, result: DataFrame) -> DataFrame:
         """One row: what was read, accepted and quarantined, and the keys and `n` of `result`."""

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyflow.operators.ordered import HOT_KEY_SETTING
+from tallyflow.session import HOT_KEY_SETTING
 from tallyflow.sources.scratch import scratch_scope
 from tests.support import with_settings
 

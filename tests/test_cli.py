@@ -7,7 +7,7 @@ from tallyflow.domain.payments import DEMO_CUSTOMERS
 from tallyflow.sources.outputs import read_table
 from tallyflow.sources.records import PAYMENT
 from tallyflow.streaming.balances import demo_publisher
-from tests.samples import TEXT_LINES, WORD_COUNTS
+from tests.samples import TEXT_LINES, TRANSACTIONS, WORD_COUNTS
 from tests.support import deliver, locations, moment, numbered, rows_of
 
 
@@ -45,9 +45,28 @@ def test_a_plan_result_outlives_the_scratch_folders(spark, run, tmp_path):
     assert dict(rows_of(read_table(spark, str(tmp_path / "out")))) == WORD_COUNTS
 
 
-def test_streaming_needs_an_input(run):
-    with pytest.raises(SystemExit):
-        run("stream --output @out --checkpoint @saved")
+def test_an_archive_can_be_learned_from(spark, run, tmp_path):
+    deliver(tmp_path / "bank", TRANSACTIONS)
+    run("ingest --log bank @bank --output @archive --checkpoint @saved")
+    run("train hourly-load --input @archive/log_name=bank --model @model --until 2025-03-10")
+    assert read_table(spark, str(tmp_path / "model")).count() == 168
+
+
+@pytest.mark.parametrize(
+    "line, complaint",
+    [
+        ("stream --output @out --checkpoint @saved", "at least one application"),
+        ("snapshot --output @out --checkpoint @mistyped", "nothing has been written"),
+        ("restore --output @mistyped --checkpoint @new", "nothing has been written"),
+        ("train next-colors --input @lines --model @model", "needs --until"),
+        ("backfill word-counts --input @lines --output @out --strict", "seq 6: null_value"),
+    ],
+)
+def test_mistakes_end_with_a_plain_message(run, tmp_path, capsys, line, complaint):
+    deliver(tmp_path / "lines", TEXT_LINES)
+    with pytest.raises(SystemExit) as ending:
+        run(line)
+    assert ending.value.code != 0 and complaint in capsys.readouterr().err
 
 
 def test_demo_traffic_passes_a_strict_backfill(spark, run, tmp_path):

@@ -1,7 +1,6 @@
 import json
+import random
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyflow.functions.json_text import is_string, json_members, json_string, scalar_text
@@ -81,17 +80,16 @@ def test_corners_of_the_grammar(spark):
     assert_reads_like_python(spark, CORNERS)
 
 
-@settings(max_examples=3, deadline=None, database=None, derandomize=True)
-@given(random=st.randoms(use_true_random=True))
-def test_randomly_damaged_objects(spark, random):
+def test_randomly_damaged_objects(spark):
+    draw = random.Random(0)
     originals = [text for text in CORNERS if text and len(text) < 200 and r"\ud" not in text]
     texts = []
-    for _ in range(5000):
-        text = random.choice(originals)
-        for _ in range(random.randint(1, 2)):
-            at = random.randrange(len(text) + 1)
-            patch = random.choice(["", *'{}[]:,"\\ 0.e-'])
-            text = text[:at] + patch + text[at + random.randint(0, 1) :]
+    for _ in range(20_000):
+        text = draw.choice(originals)
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randrange(len(text) + 1)
+            patch = draw.choice(["", *'{}[]:,"\\ 0.e-'])
+            text = text[:at] + patch + text[at + draw.randint(0, 1) :]
         texts.append(text)
     assert_reads_like_python(spark, texts)
 

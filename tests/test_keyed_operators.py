@@ -115,11 +115,12 @@ def test_components_of_a_chain_a_hub_and_loose_ends(spark):
     assert len(set(labels.values())) == 4
 
 
-def test_page_rank_weighs_repeated_edges(spark):
+def test_page_rank_weighs_repeated_edges(spark, either_slicing):
     edges = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "c"), ("d", "e"), ("f", "f")]
+    edges += [("a", f"spoke{index}") for index in range(20)]
     ranked = rows_of(graph.weighted_page_rank(frame(spark, edges, EDGES), iterations=3))
     strength, scores = model.page_rank(edges, iterations=3)
-    assert ranked == [(node, strength[node], pytest.approx(scores[node])) for node in "abcde"]
+    assert ranked == [(n, strength[n], pytest.approx(scores[n])) for n in sorted(scores)]
 
 
 def test_graphs_may_be_empty(spark):

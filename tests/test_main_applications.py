@@ -72,7 +72,9 @@ def test_a_crash_between_two_writes_loses_and_repeats_nothing(
 def test_a_hot_account_continues_across_batches(spark, tmp_path, sliced_keys):
     at = locations(tmp_path)
     log = numbered(transaction("hot", 1, 1000 * (seq % 7)) for seq in range(40))
-    feed(balances.balance_keeper(spark, at), log[:15], log[15:])
+    feed(balances.balance_keeper(spark, at), log[:15])
+    assert rows_of(balances.account_store(spark, at).read()) == [("hot", 15, 15, 6000)]
+    feed(balances.balance_keeper(spark, at), log[15:])
     line = '{{"count":{0},"balance":{0}.0,"time":"1970-01-01T00:00:0{1}Z"}}'
     assert changelog(spark, at) == [(n, "hot", line.format(n + 1, min(n, 6))) for n in range(40)]
 
@@ -151,7 +153,7 @@ def test_strict_mode_stops_before_publishing(spark, tmp_path, name, values, reas
     assert not spark.streams.active
 
 
-def test_the_suite_stops_in_mid_flight_and_resumes(spark, tmp_path):
+def test_the_suite_finishes_its_batches_on_a_stop_and_resumes(spark, tmp_path):
     places = {name: locations(tmp_path / name) for name in NAMES}
     logs = (samples.TEXT_LINES, samples.PREFERENCE_LINES, samples.TRANSACTIONS)
     for at, log in zip(places.values(), logs):
@@ -159,12 +161,14 @@ def test_the_suite_stops_in_mid_flight_and_resumes(spark, tmp_path):
     suite, stop = Suite(spark, places), threading.Event()
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(suite.run_until, stop, "1 second")
+        begun = tmp_path / "balances/checkpoint/changelog/offsets/0"
         deadline = time.monotonic() + 120
-        while not any(tmp_path.glob("*/output/*/version=0")) and time.monotonic() < deadline:
+        while not begun.exists() and time.monotonic() < deadline:
             time.sleep(0.05)
         stop.set()
         running.result()
     assert not spark.streams.active
+    assert changelog(spark, places["balances"]) == samples.BALANCE_RECORDS
     suite.catch_up()
     assert rows_of(suite.statement()) == [
         ("balances", 8, 5, 3, 4, 5),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyflow.operators.asof import as_of_join
 from tallyflow.operators.fold import Fold, fold_by_key
 from tallyflow.operators.medians import middle_values
-from tallyflow.operators.ordered import HOT_KEY_SETTING, KeyOrder
+from tallyflow.operators.ordered import KeyOrder
+from tallyflow.session import HOT_KEY_SETTING
 from tests.support import frame, moment, record, rows_of, with_settings
 
 VALUES = "seq BIGINT, key STRING, value BIGINT"
@@ -89,13 +90,12 @@ def test_folds_follow_seq_from_their_opening_state(spark, leg_rows):
 
 
 def test_middle_values(spark, either_slicing):
-    pairs = [(key, value) for _, key, value in skewed_rows() if None not in (key, value)]
-    histogram = [(*pair, n) for pair, n in Counter(pairs).items()]
-    stored = frame(spark, histogram, "key STRING, value BIGINT, n BIGINT")
+    rows = [row for row in skewed_rows() if row[1] is not None]
     groups = defaultdict(list)
-    for key, value in pairs:
-        groups[key].append(value)
-    assert rows_of(middle_values(stored, "key", "value")) == sorted(
+    for _, key, value in rows:
+        if value is not None:
+            groups[key].append(value)
+    assert rows_of(middle_values(frame(spark, rows, VALUES), "key", "value")) == sorted(
         (key, statistics.median_low(values), statistics.median_high(values), len(values))
         for key, values in groups.items()
     )

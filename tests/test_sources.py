@@ -117,6 +117,7 @@ def test_topics_are_named_by_url():
         "subscribe": "lines",
         "startingOffsets": "earliest",
         "includeHeaders": "true",
+        "kafka.isolation.level": "read_committed",
         "maxOffsetsPerTrigger": "500",
     }
     assert topic.producer_options["kafka.enable.idempotence"] == "true"
