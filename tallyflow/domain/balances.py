@@ -19,7 +19,7 @@ from tallyflow.functions.numbers import (
 )
 from tallyflow.operators.aggregates import latest_time
 from tallyflow.operators.dedupe import drop_copies
-from tallyflow.operators.fold import Fold
+from tallyflow.operators.fold import Fold, fold_by_key
 from tallyflow.operators.ordered import KeyOrder
 from tallyflow.operators.records import with_column_once
 from tallyflow.operators.screening import accepted, first_true, screen, upsert_outcome
@@ -83,6 +83,21 @@ def floating_point_fold() -> Fold:
     return Fold(("amount_text", "time_ms", "time_valid"), start, step)
 
 
+def floating_point_drift(transactions: DataFrame) -> DataFrame:
+    """The accounts whose balance or time under `floating_point_fold` differs from the exact one.
+
+    These are the changes that consumers see when such a system is replaced by this one.
+    `transactions` needs the inputs of both and should be stored or cached.
+    """
+    exact = account_balances(transactions).withColumn("balance", F.col("balance").cast("double"))
+    folded = fold_by_key(transactions, "name", floating_point_fold()).selectExpr(
+        "name", "balance AS folded_balance", "time_ms AS folded_time_ms"
+    )
+    drift = F.col("folded_balance") - F.col("balance")
+    differs = (drift != 0) | (F.col("folded_time_ms") != F.col("time_ms"))
+    return exact.join(folded, "name").where(differs).withColumn("drift", drift)
+
+
 def no_overdraft_fold() -> Fold:
     """Exact balances that decline any transaction that would take them below zero."""
     # One digit short of the widest decimal, so that an addition keeps all six decimals.

@@ -15,7 +15,7 @@ from tallyflow.operators.screening import accepted, rejected
 
 @dataclass(frozen=True)
 class InputLog:
-    """How one application judges its input and what it keys usable records by."""
+    """How one application screens its input and what it keys usable records by."""
 
     name: str
     application: str

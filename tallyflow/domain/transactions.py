@@ -4,11 +4,17 @@ This module decides what every balance job accepts. The name in the payload is t
 exactly as written, whatever the record's key. Each `seq` counts once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.instants import format_instant, parse_instant
-from tallyflow.functions.json_text import is_string, json_members, scalar_text
+from tallyflow.functions.json_text import (
+    is_string,
+    json_members,
+    json_object,
+    json_string,
+    scalar_text,
+)
 from tallyflow.functions.numbers import parse_double, parse_money, round_to_cents
 from tallyflow.operators.dedupe import drop_copies
 from tallyflow.operators.records import with_column_once
@@ -64,6 +70,36 @@ def accepted_transactions(records: DataFrame, *columns: str) -> DataFrame:
     return drop_copies(accepted(screen_transactions(records)).select("seq", *columns))
 
 
+def repair_transactions(quarantined: DataFrame) -> DataFrame:
+    """The quarantined records that a lenient reader would take, with a strict `repaired` value.
+
+    Some senders use single quotes, leave member names bare, or wrap a value in an array of one.
+    A repaired value must be published under a new `seq`, as the old one counts as seen.
+    """
+    lenient = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
+    schema = ", ".join(f"{member} STRING" for member in PAYLOAD)
+
+    def unwrapped(member: str) -> Column:
+        text = F.col("loose")[member]
+        items = F.from_json(text, "ARRAY<STRING>")
+        return F.when(F.array_size(items) == 1, F.get(items, 0)).otherwise(text)
+
+    def as_string(member: str) -> Column:
+        return F.when(~F.col(member).rlike(r"\A[\[{]"), json_string(F.col(member)))
+
+    value = json_object(name=as_string("name"), amount=F.col("amount"), time=as_string("time"))
+    # `from_json` would pass over a second object, so the only closing brace must end the text.
+    rewritten = (
+        quarantined.where(F.col("record_value").rlike(r"\A[^}]*\}\s*\z"))
+        .transform(with_column_once, "loose", F.from_json("record_value", schema, lenient))
+        .withColumns({member: unwrapped(member) for member in PAYLOAD})
+        .where(parse_money(F.col("amount")).isNotNull())
+        .select("seq", "record_ts", F.col("reason").alias("fault"), value.alias("record_value"))
+    )
+    usable = accepted(screen_transactions(rewritten))
+    return usable.selectExpr("seq", "fault AS reason", "name", "record_value AS repaired")
+
+
 def extract_texts(records: DataFrame) -> DataFrame:
     """Each record's `name` and `time_text`, unchecked, with empty text for what is missing."""
     name, time = (scalar_text(F.col("payload")[member]) for member in ("name", "time"))

@@ -23,7 +23,7 @@ def balance_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def take_over_balances(spark: SparkSession, source: str, output: str) -> None:
     """Open the account table with the last usable balance record of each open account."""
-    records = balances.screen_balances(read_log(spark, source))
+    records = balances.screen_balances(use_all_cores(read_log(spark, source)))
     with cached(slim(records, "name", "n", "balance", "time_ms")) as screened:
         opening = balances.closing_balances(screened)
         _take_over(balance_table(spark, output), opening, screened, output)

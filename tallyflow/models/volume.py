@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.instants import HOUR_MS, WEEK_MS, epoch_ms, floor_to
 
-# A past hour counts with at most this many standard deviations from its peers' median.
-_OUTLIER_LIMIT = 4.0
-# The shared rhythm may move an hour by at most this many standard errors from its own mean.
-_SMOOTHING_LIMIT = 1.5
+# A spike or an outage counts only this far from the median of the same hour in all weeks: so many
+# standard deviations of counting noise, plus this share of that median.
+_OUTLIER_DEVIATIONS = 4.0
+_OUTLIER_SHARE = 0.5
 
 
 def hourly_volumes(records: DataFrame) -> DataFrame:
@@ -26,27 +26,32 @@ def fit_rhythm(volumes: DataFrame, until: datetime, weeks: int = 3) -> DataFrame
     """Learn each `hour_of_week`'s `forecast` from the `weeks` before `until`, a full hour.
 
     A few weeks give a noisy mean per hour. Pooling them into a weekday level times an hour-of-day
-    shape is far steadier, so the mean is drawn toward that as far as counting noise allows.
+    shape is far steadier. The means are drawn toward that by the share of their distance from it
+    that the differences between weeks explain as noise.
     """
     end = epoch_ms(until)
-    history = _every_hour(volumes, end - weeks * WEEK_MS, end)
-    peers = Window.partitionBy("hour_of_week")
-    typical = F.col("typical")
-    tamed = _within(F.col("volume"), typical, _OUTLIER_LIMIT * F.sqrt(typical + 1))
-    means = (
-        history.withColumn("typical", F.percentile("volume", 0.5).over(peers))
-        .groupBy("hour_of_week")
-        .agg(F.avg(tamed).alias("mean"))
+    hour, typical, mean, pooled = map(F.col, ("hour_of_week", "typical", "mean", "pooled"))
+    reach = _OUTLIER_DEVIATIONS * F.sqrt(typical + 1) + _OUTLIER_SHARE * typical
+    tamed = F.greatest(typical - reach, F.least("volume", typical + reach))
+
+    def total(value: Column, *per: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy(*per))
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.zeroifnull(F.try_divide(part, whole))
+
+    by_day, by_clock = total(mean, F.floor(hour / 24)), total(mean, hour % 24)
+    noise, distance = F.col("variance") / weeks, (mean - pooled) ** 2
+    pull = F.least(ratio(total(noise / (pooled + 1)), total(distance / (pooled + 1))), F.lit(1.0))
+    return (
+        _every_hour(volumes, end - weeks * WEEK_MS, end)
+        .withColumn("typical", F.percentile("volume", 0.5).over(Window.partitionBy(hour)))
+        .groupBy(hour)
+        .agg(F.avg(tamed).alias("mean"), F.variance(tamed).alias("variance"))
+        .withColumn("pooled", ratio(by_day * by_clock, total(mean)))
+        .select(hour, ((1 - pull) * mean + pull * pooled).alias("forecast"))
     )
 
-    def total(*per: Column) -> Column:
-        return F.sum("mean").over(Window.partitionBy(*per))
-
-    hour, mean = F.col("hour_of_week"), F.col("mean")
-    rhythm = F.zeroifnull(F.try_divide(total(F.floor(hour / 24)) * total(hour % 24), total()))
-    forecast = _within(rhythm, mean, _SMOOTHING_LIMIT * F.sqrt((mean + 1) / weeks))
-    return means.select(hour, forecast.alias("forecast"))
-
 
 def forecast_week(rhythm: DataFrame, volumes: DataFrame, start: datetime) -> DataFrame:
     """The `forecast` for each `hour_ms` of the week from `start`, beside its `actual` volume."""
@@ -63,7 +68,3 @@ def _every_hour(volumes: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
         (F.pmod("hour_ms", F.lit(WEEK_MS)) / HOUR_MS).cast("int").alias("hour_of_week"),
         F.zeroifnull("volume").alias("volume"),
     )
-
-
-def _within(value: Column, center: Column, reach: Column) -> Column:
-    return F.greatest(center - reach, F.least(value, center + reach))

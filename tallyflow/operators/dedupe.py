@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.wire import encode_long
+
 
 def drop_copies(records: DataFrame) -> DataFrame:
     """One row per `seq`, given that rows with equal `seq` are equal throughout.
@@ -11,7 +13,9 @@ def drop_copies(records: DataFrame) -> DataFrame:
     `seq` and uses no watermark, because a copy may come any time later.
     """
     if records.isStreaming:
-        return _thin_out_copies(records).dropDuplicates(["seq"])
+        # Big-endian ids reach the state store in about their sort order, which it writes faster.
+        keyed = _thin_out_copies(records).withColumn("_id", encode_long(F.col("seq")))
+        return keyed.dropDuplicates(["_id"]).drop("_id")
     return records.distinct()
 
 

@@ -42,8 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def weighted_page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """For each `node` that has a neighbor, its `strength` and PageRank `score`.
 
-    An edge's weight is how often it is listed, either way round, and a node's strength is the sum
-    of its weights. Scores start out equal and always sum to 1.
+    An edge's weight is how often it is listed, in either direction, and a node's strength is the
+    sum of its weights. Scores start out equal and always sum to 1.
 
     The edges are partitioned once, a hub's in several shards, and only scores move after that.
     """

@@ -26,10 +26,10 @@ def map_values(records: DataFrame, value: Column) -> DataFrame:
     return records.withColumn("record_value", value)
 
 
-def flat_map_values(records: DataFrame, values: Column) -> DataFrame:
-    """One record per element of the array `values`, with the same key, ordered by `seq, pos`."""
+def flat_map_values(records: DataFrame, values: Column, position: str = "pos") -> DataFrame:
+    """One record per element of the array `values`, with the same key and its `position`."""
     others = [name for name in records.columns if name != "record_value"]
-    return records.select(*others, F.posexplode(values).alias("pos", "record_value"))
+    return records.select(*others, F.posexplode(values).alias(position, "record_value"))
 
 
 def select_key(records: DataFrame, key: Column) -> DataFrame:

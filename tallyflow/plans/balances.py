@@ -47,6 +47,12 @@ def fold_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold.fold_by_key(rows, "name", steps)
 
 
+def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts for which `fold_by_key` and the exact balances disagree, and by how much."""
+    rows = load_transactions(spark, data_dir, *balances.INPUTS, "amount_text", "time_valid")
+    return balances.floating_point_drift(materialize(rows))
+
+
 def balance_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predecessor's balance records as typed columns, and exported again without loss."""
     screened = balances.screen_balances(load_to_parse(spark, data_dir, "prior_balances"))

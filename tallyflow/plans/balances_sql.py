@@ -54,6 +54,11 @@ FROM (SELECT *, max(seq) FILTER (WHERE NOT time_valid) OVER (PARTITION BY name)
       FROM transactions)
 GROUP BY name, reset_seq"""
 
+FLOATING_POINT_DRIFT = f"""
+SELECT e.*, f.balance AS folded_balance, f.time_ms AS folded_time_ms, f.balance - e.balance AS drift
+FROM ({ACCOUNT_BALANCES}) AS e JOIN ({FLOATING_POINT_BALANCES}) AS f USING (name)
+WHERE f.balance <> e.balance OR f.time_ms <> e.time_ms"""
+
 BALANCES_FROM_PAYMENTS = f"""
 WITH {PAYMENTS}
 SELECT customer_name AS name, count(*) AS n,

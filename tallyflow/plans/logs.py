@@ -1,4 +1,4 @@
-"""Plans across the three input logs: archiving them, judging them, and running all on them."""
+"""Plans across the three input logs: archiving them, checking them, and running all on them."""
 
 from collections.abc import Callable
 from functools import reduce

@@ -8,6 +8,7 @@ from tallyflow.functions.json_text import scalar_text
 from tallyflow.functions.numbers import parse_double, round_to_cents
 from tallyflow.jobs import backfills, publishing
 from tallyflow.operators.dedupe import drop_copies, first_attempts
+from tallyflow.operators.screening import rejected
 from tallyflow.plans.common import as_doubles, load, load_to_parse, log_path
 from tallyflow.sources.scratch import scratch_folder
 
@@ -18,6 +19,12 @@ def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(backfills.typed_transactions(spark, source, output))
 
 
+def repair_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected transactions that are only loosely written, spelled again as strict JSON."""
+    screened = transactions.screen_transactions(load_to_parse(spark, data_dir, "bank_transactions"))
+    return transactions.repair_transactions(drop_copies(rejected(screened)))
+
+
 def extract_json_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's name and time as text, empty where they are missing."""
     return transactions.extract_texts(load_to_parse(spark, data_dir, "bank_transactions"))

@@ -55,7 +55,7 @@ def line_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binary count records decoded, judged, and encoded again."""
+    """Binary count records decoded, checked, and encoded again."""
     records = counts.screen_counts(drop_copies(load(spark, data_dir, "prior_counts")))
     is_ok = F.col("reason").isNull() & F.col("n").isNotNull()
     return records.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.wire import decode_long, encode_long
+from tallyflow.operators.ordered import KeyOrder
 
 SEQ_HEADER = "seq"
 MAX_PARTITIONS = 2**16
@@ -58,15 +59,18 @@ class Topic:
         return from_messages(self.consume(spark))
 
     def send(self, records: DataFrame) -> None:
-        """Publish records at least once. Those with a `seq` keep that order within their key.
+        """Publish stored records at least once. Without a `seq`, each key may have only one.
 
-        A topic orders a key only if one producer sends it, so a key's share of each call goes
-        through one task.
+        A key's records are sent in `seq` order, except that a hot key's slices go out side by
+        side. Each key's newest record is held back until all others are sent, so that it is the
+        one that compaction keeps and that a reader of the topic as a table ends on.
         """
-        if "seq" in records.columns:
-            unkeyed = F.when(F.col("record_key").isNull(), F.col("seq"))
-            records = records.repartition("record_key", unkeyed).sortWithinPartitions("seq")
-        self.produce(to_messages(records))
+        if "seq" not in records.columns:
+            self.produce(to_messages(records))
+            return
+        ordered = KeyOrder(records, "record_key", "seq").following(_next=F.col("seq"))
+        for turn in (F.col("_next").isNotNull(), F.col("_next").isNull()):
+            self.produce(to_messages(ordered.where(turn).sortWithinPartitions("seq")))
 
     def consume(self, spark: SparkSession) -> DataFrame:
         """The connector's stream of raw messages."""

@@ -54,12 +54,16 @@ class _Versions:
         if target.exists():
             return False
         pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-        rows.to(self.schema).write.partitionBy(*partition_by).parquet(pending.path)
+        self._conform(rows).write.partitionBy(*partition_by).parquet(pending.path)
         if receipt is not None:
             receipt.write.parquet(f"{pending.path}/{_RECEIPT}")
         pending.rename_to(target)
         return True
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns in their declared types. `to` alone would make up missing ones."""
+        return rows.select(*self.schema.names).to(self.schema)
+
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         return self._scan_paths([self.version_path(version) for version in versions])
 
@@ -137,7 +141,7 @@ class KeyedTable(_Versions):
             changes = changes.withColumn(DELETED, F.lit(False))
         oldest = version - _span(version) + 1
         if absorbed := [v for v in _live_versions(before=version) if v >= oldest]:
-            newest = changes.to(self.schema).withColumn(VERSION, F.lit(version))
+            newest = self._conform(changes).withColumn(VERSION, F.lit(version))
             changes = self._newest(self._scan(absorbed).unionByName(newest))
         if oldest == 0:
             changes = changes.where(~F.col(DELETED))

@@ -1,5 +1,6 @@
 """The word, preference and balance applications across restarts, crashes and lost state."""
 
+import json
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -123,7 +124,7 @@ def test_a_retry_in_a_later_batch_is_not_published(spark, tmp_path):
     assert rows_of(held_back_log(spark, at.output).read(), "seq", "reason") == [(3, "null_time")]
 
 
-def test_published_balances_reach_the_topic_in_order(spark, tmp_path):
+def test_published_balances_reach_the_topic_in_order(spark, tmp_path, sliced_keys):
     sent = []
 
     class RecordingTopic(Topic):
@@ -131,9 +132,12 @@ def test_published_balances_reach_the_topic_in_order(spark, tmp_path):
             sent.extend((row.key.decode(), row.value.decode()) for row in messages.collect())
 
     at = replace(locations(tmp_path), publish_to=RecordingTopic("nowhere:0", "accounts"))
-    feed(balances.balance_keeper(spark, at), samples.TRANSACTIONS[::-1])
+    busy = [record(100 + step, transaction("hot", 1)) for step in range(30)]
+    feed(balances.balance_keeper(spark, at), (samples.TRANSACTIONS + busy)[::-1])
     by_key = sorted(sent, key=lambda message: message[0])
-    assert by_key == sorted((key, value) for _, key, value in samples.BALANCE_RECORDS)
+    assert by_key[:5] == sorted((key, value) for _, key, value in samples.BALANCE_RECORDS)
+    hot_counts = [json.loads(value)["count"] for _, value in by_key[5:]]
+    assert sorted(hot_counts) == list(range(1, 31)) and hot_counts[-1] == 30
 
 
 @pytest.mark.parametrize(

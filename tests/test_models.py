@@ -85,3 +85,14 @@ def test_the_rhythm_ignores_a_spike_and_the_forecast_week(spark):
     assert steady == pytest.approx([100 * (hour % 24 > 7) for hour in range(168)])
     assert forecasts({3 * WEEK_MS: 10**6}) == steady
     assert forecasts({9 * HOUR_MS: 10**6}) == pytest.approx(steady, abs=10)
+
+
+def test_a_rhythm_that_pooling_cannot_express_is_kept(spark):
+    def usual(hour):
+        is_night_shift = hour % 168 < 48
+        return 5000 if (hour % 24 < 8) == is_night_shift else 100
+
+    history = [(hour * HOUR_MS, usual(hour) + hour // 168 - 1) for hour in range(3 * 168)]
+    volumes = frame(spark, history, "hour_ms BIGINT, volume BIGINT")
+    rhythm = rows_of(volume.fit_rhythm(volumes, moment(3 * WEEK_MS)))
+    assert rhythm == [(hour, pytest.approx(usual(hour), abs=0.1)) for hour in range(168)]

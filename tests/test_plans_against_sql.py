@@ -52,6 +52,7 @@ EXPECTED = {
     balances.account_balances: balances_sql.ACCOUNT_BALANCES,
     balances.running_changelog: balances_sql.BALANCE_CHANGELOG,
     balances.fold_by_key: balances_sql.FLOATING_POINT_BALANCES,
+    balances.reconcile_balances: balances_sql.FLOATING_POINT_DRIFT,
     balances.audit_balance_log: balances_sql.CHANGELOG_FINDINGS,
     balances.merge_balances: balances_sql.MERGED_BALANCES,
     balances.account_balances_stream: balances_sql.PUBLISHED_BALANCES,

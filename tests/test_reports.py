@@ -9,7 +9,9 @@ from tallyflow.domain.transactions import accepted_transactions
 from tallyflow.functions.instants import DAY_MS
 from tallyflow.functions.numbers import MONEY
 from tallyflow.operators.fold import fold_by_key
-from tests.support import frame, numbered, record, rows_of, transaction
+from tallyflow.plans.common import log_path
+from tallyflow.plans.transactions import repair_transactions
+from tests.support import deliver, frame, numbered, record, rows_of, transaction
 
 
 def day(number):
@@ -83,3 +85,27 @@ def test_an_audit_skips_invalid_records_and_restarts_after_a_delete(spark, eithe
         (5, "count_fell", 4),
         (8, "count_repeated", 7),
     ]
+
+
+def test_only_loose_spellings_are_repaired(spark, tmp_path):
+    # Made-up payloads, all broken on purpose but the last.
+    values = [
+        """{'name':'A "B"','amount':1.25,'time':'t'}""",
+        '{name:"Ann", amount:"-3", time:"t"}',
+        '{"name":["Ann"],"amount":[2.5],"time":["t"]}',
+        '{"name":["Ann","Bo"],"amount":1,"time":"t"}',
+        '{"name":{"full":"Ann"},"amount":1,"time":"t"}',
+        """{'name':'Ann','amount':'1,"name":"Bo"','time':'t'}""",
+        "{'name':'Ann','amount':1}",
+        "{'name':'Ann','amount':1,'time':'t'",
+        "{'name':'Ann','amount':1,'time':'t'} {'name':'Bo','amount':2,'time':'t'}",
+        '[{"name":"Ann","amount":1,"time":"t"}]',
+        None,
+        transaction("Ann", 1),
+    ]
+    deliver(log_path(str(tmp_path), "bank_transactions"), numbered(values) * 2)
+    assert rows_of(repair_transactions(spark, str(tmp_path)), "seq", "reason", "repaired") == [
+        (0, "malformed_json", r'{"name":"A \"B\"","amount":1.25,"time":"t"}'),
+        (1, "malformed_json", '{"name":"Ann","amount":-3,"time":"t"}'),
+        (2, "bad_name", '{"name":"Ann","amount":2.5,"time":"t"}'),
+    ]
