@@ -132,10 +132,12 @@ def compact(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Learn a model from a whole stored log, save it, and show it applied."""
+    """Learn a model from a whole stored log, save it, and apply it."""
     if args.name in PREDICTORS:
-        return PREDICTORS[args.name](spark, args.input, args.model, args.until)
-    return MODELS[args.name](spark, args.input, args.model)
+        result = PREDICTORS[args.name](spark, args.input, args.model, args.until)
+    else:
+        result = MODELS[args.name](spark, args.input, args.model)
+    return write_table(result, args.output) if args.output else result
 
 
 def plan(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -178,12 +180,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(compact, "input", "output")
     learning = command(train, "input", "model", names=[*MODELS, *PREDICTORS])
     learning.add_argument("--until", type=_moment, metavar="UTC_TIME", help="end of training data")
-    command(plan, "data", names=list(all_plans())).add_argument("--output", metavar="PATH")
+    planning = command(plan, "data", names=list(all_plans()))
 
+    for sub in (learning, planning):
+        sub.add_argument("--output", metavar="PATH", help="keep the result as a table")
     for sub in (streaming, watching, ingesting):
         sub.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "10 seconds"')
     for sub in (streaming, watching):
-        sub.add_argument("--batch-bytes", type=int, metavar="N", help="input files per batch")
+        sub.add_argument("--batch-bytes", type=int, metavar="N", help="input size per batch")
     for sub in (streaming, backfilling):
         sub.add_argument("--strict", action="store_true", help="stop at a fatal record")
         sub.add_argument("--delimiter", default=",", help="of preference lines")
