@@ -3,6 +3,8 @@
 Each task reduces its own rows before the shuffle, so a hot key costs one row per task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +37,19 @@ def heavy_keys(rows: DataFrame, key: str, one_in: int = 100) -> DataFrame:
     counts = rows.groupBy(key).agg(F.count("*").alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return counts.where(F.col("n") * one_in >= total).withColumn("share", F.col("n") / total)
+
+
+def changed_totals(
+    deltas: DataFrame, before: DataFrame, key: str, sums: Sequence[str]
+) -> DataFrame:
+    """The totals from `before` plus signed `deltas`, for the keys that are new or have changed."""
+    net = deltas.groupBy(key).agg(*(F.sum(name).alias(name) for name in sums))
+    old = F.col("_old")
+    has_changed = old.isNull()
+    for name in sums:
+        has_changed |= F.col(name) != 0
+    return (
+        net.join(before.select(key, F.struct(*sums).alias("_old")), key, "left")
+        .where(has_changed)
+        .select(key, *((F.col(name) + F.zeroifnull(old[name])).alias(name) for name in sums))
+    )

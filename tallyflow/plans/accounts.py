@@ -15,7 +15,6 @@ from tallyflow.plans.common import (
     as_doubles,
     in_any_order,
     in_log_order,
-    last_versions,
     load_choices,
     load_to_parse,
     load_transactions,
@@ -111,7 +110,7 @@ def fold_by_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live balances that decline every transaction that would overdraw them."""
     fold, replay = balances.no_overdraft_fold(), in_log_order(spark, data_dir, "bank_transactions")
     at = run_on(spark, partial(live.account_folder, fold=fold), replay)
-    return as_doubles(last_versions(live.fold_log(spark, at, fold).read(), "name"))
+    return as_doubles(live.fold_log(spark, at, fold).read_latest("name"))
 
 
 def approx_active_accounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,5 +125,5 @@ def balances_by_color_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = in_any_order(spark, data_dir, "color_lines")
     at = new_locations(spark, payments.inbox)
     run_through(live.color_totals(spark, at, lines.inbox), payments, lines)
-    totals = last_versions(live.color_total_log(spark, at).read(), "color")
+    totals = live.color_total_log(spark, at).read_latest("color")
     return as_doubles(totals.where(F.col("accounts") > 0))

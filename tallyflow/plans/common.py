@@ -9,7 +9,6 @@ from pyspark.sql.types import DecimalType
 
 from tallyflow.domain import preferences
 from tallyflow.domain.transactions import accepted_transactions
-from tallyflow.sources.outputs import VERSION
 from tallyflow.sources.records import PAYMENT, RECORD, WIRE_RECORD, read_log, use_all_cores
 from tallyflow.sources.replay import Replay
 from tallyflow.sources.scratch import scratch_folder
@@ -89,12 +88,6 @@ def run_on(
     return at
 
 
-def last_versions(log: DataFrame, key: str) -> DataFrame:
-    """Per key, the row that an output log received last."""
-    values = F.struct(*(name for name in log.columns if name not in (key, VERSION)))
-    return log.groupBy(key).agg(F.max_by(values, VERSION).alias("last")).select(key, "last.*")
-
-
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Present exact decimal columns as the nearest doubles."""
     exact = (field.name for field in rows.schema if isinstance(field.dataType, DecimalType))

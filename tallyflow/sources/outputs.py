@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyflow.sources.files import Folder
 from tallyflow.sources.records import no_rows, stream_log
+from tallyflow.sources.scratch import materialize
 
 VERSION = "version"
 DELETED = "is_deleted"
@@ -90,6 +91,10 @@ class Log(_Versions):
         """All records, each with the `version` that brought it."""
         return self._scan_paths([self.folder.path] if self.folder.exists() else [])
 
+    def read_latest(self, *keys: str) -> DataFrame:
+        """Per key, the record appended last, given that a version holds each key at most once."""
+        return _newest(self.read(), keys)
+
     def read_version(self, version: int) -> DataFrame:
         """The records of one version."""
         return self._scan([version]).drop(VERSION)
@@ -142,7 +147,7 @@ class KeyedTable(_Versions):
         oldest = version - _span(version) + 1
         if absorbed := [v for v in _live_versions(before=version) if v >= oldest]:
             newest = self._conform(changes).withColumn(VERSION, F.lit(version))
-            changes = self._newest(self._scan(absorbed).unionByName(newest))
+            changes = _newest(self._scan(absorbed).unionByName(newest), self.keys)
         if oldest == 0:
             changes = changes.where(~F.col(DELETED))
         return self._commit(changes, version, receipt=receipt)
@@ -155,18 +160,23 @@ class KeyedTable(_Versions):
     def lookup(self, wanted: DataFrame, before: int, at_most: int | None = None) -> DataFrame:
         """The rows, as they were `before` a version, that match a row of `wanted`.
 
-        `wanted` has some or all of the key columns. If it is known to have `at_most` a modest
-        number of rows, the table is filtered by key hash while it is scanned, and is not shuffled.
-        A hash collision can then let through a row that was not asked for.
+        `wanted` has some or all of the key columns. If its distinct rows are few, the table is
+        filtered by key hash while it is scanned, and is not shuffled. A hash collision can then let
+        through a row that was not asked for. A known bound `at_most` can save counting them.
         """
         versions = list(_live_versions(before))
         rows = self._scan(versions)
-        if at_most is not None and at_most <= BROADCAST_KEYS:
+        if not versions:
+            return self._current(rows, versions)
+        if at_most is None or at_most > BROADCAST_KEYS:
+            wanted = materialize(wanted.distinct())
+            at_most = wanted.count()
+        if at_most <= BROADCAST_KEYS:
             key_hash = F.xxhash64(*wanted.columns)
             hashes = F.broadcast(wanted.select(key_hash.alias("_hash")))
             rows = rows.join(hashes, key_hash == F.col("_hash"), "left_semi")
         else:
-            rows = rows.join(wanted.distinct(), wanted.columns, "left_semi")
+            rows = rows.join(wanted, wanted.columns, "left_semi")
         return self._current(rows, versions)
 
     def has_receipt(self, version: int) -> bool:
@@ -181,14 +191,9 @@ class KeyedTable(_Versions):
         return no_rows(spark, "seq BIGINT")
 
     def _current(self, rows: DataFrame, versions: Sequence[int]) -> DataFrame:
-        newest = self._newest(rows) if len(versions) > 1 else rows
+        newest = _newest(rows, self.keys) if len(versions) > 1 else rows
         return newest.where(~F.col(DELETED)).select(*self.columns)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        newest = rows.groupBy(*self.keys).agg(F.max_by(values, VERSION).alias("_row"))
-        return newest.select(*self.keys, "_row.*")
-
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` by `rows` and return it as stored."""
@@ -205,6 +210,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{VERSION}={versions[-1]}")
 
 
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the highest version."""
+    values = F.struct(*(name for name in rows.columns if name not in (*keys, VERSION)))
+    return rows.groupBy(*keys).agg(F.max_by(values, VERSION).alias("_row")).select(*keys, "_row.*")
+
+
 def _span(version: int) -> int:
     """How many versions of a keyed table, up to this one, its folder covers."""
     span = 1

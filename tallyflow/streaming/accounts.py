@@ -14,6 +14,7 @@ from tallyflow.domain.preferences import DEFAULT_FORMAT, LineFormat
 from tallyflow.domain.transactions import accepted_transactions, screen_transactions
 from tallyflow.functions.instants import HOUR_MS, MINUTE_MS, floor_to
 from tallyflow.functions.numbers import MONEY_TOTAL
+from tallyflow.operators.aggregates import changed_totals
 from tallyflow.operators.fold import Fold, fold_by_key
 from tallyflow.operators.screening import accepted
 from tallyflow.operators.sessions import activity_spans, join_spans
@@ -29,7 +30,6 @@ from tallyflow.streaming.application import (
     write_batches,
 )
 from tallyflow.streaming.balances import account_store
-from tallyflow.streaming.upserts import changed_totals
 
 NO_COLOR = "none"
 _HOLDINGS = ("accounts", "n", "balance")

@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -179,9 +180,13 @@ def write_batches(rows: DataFrame, write: Callable[[DataFrame, int], bool]) -> D
 
 
 def together(spark: SparkSession, *actions: Callable[[], None]) -> None:
-    """Run independent Spark actions at the same time and wait for all of them."""
+    """Run independent Spark actions at the same time and wait for all of them.
+
+    They share the caller's job group, so that stopping a query cancels them, and scratch scope.
+    """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        runs = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     for run in runs:
         run.result()
 

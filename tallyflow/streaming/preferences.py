@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyflow.domain import preferences
 from tallyflow.domain.preferences import DEFAULT_FORMAT, LineFormat
+from tallyflow.operators.aggregates import changed_totals
 from tallyflow.operators.screening import fail_on, slim
 from tallyflow.operators.upserts import last_records, retractions, running_group_sizes
 from tallyflow.sources.outputs import Log
@@ -25,12 +26,7 @@ from tallyflow.streaming.application import (
     write_batches,
 )
 from tallyflow.streaming.intake import Intake
-from tallyflow.streaming.upserts import (
-    UPSERT,
-    changed_totals,
-    count_groups,
-    published_group_counts,
-)
+from tallyflow.streaming.upserts import UPSERT, count_groups, published_group_counts
 
 
 def choice_log(spark: SparkSession, at: Locations) -> Log:

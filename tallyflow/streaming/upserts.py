@@ -1,12 +1,11 @@
 """Applications on a stream of upserts and deletes, which may come in any order and repeatedly."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyflow.domain import counts
+from tallyflow.operators.aggregates import changed_totals
 from tallyflow.operators.upserts import last_records
 from tallyflow.sources.outputs import DELETED, VERSION, KeyedTable
 from tallyflow.sources.scratch import cached
@@ -69,32 +68,21 @@ def count_groups(records: DataFrame, at: Locations) -> DataStreamWriter:
         sides = F.stack(F.lit(2), "old_value", F.lit(-1), "record_value", F.lit(1))
         named = batch.rows.select("record_value", F.lit(0).alias("n"))
         deltas = named.union(moves.select(sides)).dropna()
+        with cached(moves):
+            together(
+                spark, lambda: members.upsert(moves, batch.number), lambda: resize(deltas, batch)
+            )
+
+    def resize(deltas: DataFrame, batch: Batch) -> None:
+        # Each record names one group, and can leave one and join one.
         before = sizes.lookup(deltas.drop("n"), before=batch.number, at_most=3 * batch.size)
-        changed = changed_totals(deltas, before, "record_value", ["n"])
-        published = counts.encode_counts(changed, "record_value")
-        with cached(moves), cached(changed):
+        with cached(changed_totals(deltas, before, "record_value", ["n"])) as changed:
+            published = counts.encode_counts(changed, "record_value")
             together(
                 spark,
-                lambda: members.upsert(moves, batch.number),
                 lambda: sizes.upsert(changed, batch.number),
                 lambda: at.publish(log, published, batch.number),
             )
 
     keyed = records.dropna(subset="record_key").select("record_key", "record_value", "seq")
     return each_batch(keyed, handle)
-
-
-def changed_totals(
-    deltas: DataFrame, before: DataFrame, key: str, sums: Sequence[str]
-) -> DataFrame:
-    """The totals from `before` plus signed `deltas`, for the keys that are new or have changed."""
-    net = deltas.groupBy(key).agg(*(F.sum(name).alias(name) for name in sums))
-    old = F.col("_old")
-    has_changed = old.isNull()
-    for name in sums:
-        has_changed |= F.col(name) != 0
-    return (
-        net.join(before.select(key, F.struct(*sums).alias("_old")), key, "left")
-        .where(has_changed)
-        .select(key, *((F.col(name) + F.zeroifnull(old[name])).alias(name) for name in sums))
-    )

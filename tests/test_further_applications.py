@@ -1,7 +1,11 @@
 """The other streaming applications, fed batch by batch with a restart in between."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tallyflow.domain import balances
 from tallyflow.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS
+from tallyflow.sources.outputs import Log
 from tallyflow.streaming import accounts, archive, upserts, words
 from tests.support import deliver, feed, locations, numbered, record, rows_of, transaction
 
@@ -14,6 +18,25 @@ def test_an_outdated_record_does_not_revive_a_deleted_key(spark, tmp_path):
     assert rows_of(upserts.mirrored_table(spark, at).read()) == [("c", "red", 6)]
 
 
+def test_state_survives_a_replay_that_has_nothing_left_to_write(spark, tmp_path, monkeypatch):
+    at, append = locations(tmp_path), Log.append
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Log, "append", lambda *arguments: append(*arguments) / 0)
+        feed(archive.deduplicator(spark, at), numbered("ab"))
+    feed(archive.deduplicator(spark, at), numbered("abc"))
+    firsts = archive.first_delivery_log(spark, at).read()
+    assert rows_of(firsts, "record_value", "version") == [("a", 0), ("b", 0), ("c", 1)]
+
+
+def test_a_flood_of_copies_does_not_reach_the_state_store(spark, tmp_path):
+    at = locations(tmp_path)
+    deliver(at.input, [record(1, "again")] * 50_000)
+    with archive.deduplicator(spark, at).live("1 second") as (query,):
+        query.processAllAvailable()
+        (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_group_shrinks_in_a_batch_that_does_not_name_it(spark, tmp_path):
     at = locations(tmp_path)
     first = [record(2, "red", "a"), record(3, "red", "b")]

@@ -9,7 +9,7 @@ from tallyflow.domain import balances, preferences, transactions, words
 from tallyflow.operators import upserts
 from tallyflow.operators.screening import rejected
 from tallyflow.plans.common import load
-from tallyflow.sources.outputs import BROADCAST_KEYS, KeyedTable
+from tallyflow.sources import outputs
 from tallyflow.sources.records import use_all_cores
 from tests.support import with_settings
 
@@ -64,13 +64,14 @@ def test_a_log_with_enough_splits_is_not_spread(spark):
     assert use_all_cores(records) is records
 
 
-def test_only_a_bounded_number_of_keys_is_broadcast(spark, tmp_path, explain):
-    table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+def test_only_a_bounded_number_of_keys_is_broadcast(spark, tmp_path, explain, monkeypatch):
+    monkeypatch.setattr(outputs, "BROADCAST_KEYS", 3)
+    table = outputs.KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
     table.upsert(spark.range(5), version=0)
     with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         few, many = (
-            explain(table.lookup(spark.range(3), before=1, at_most=BROADCAST_KEYS + excess))
-            for excess in (0, 1)
+            explain(table.lookup(spark.range(99).selectExpr(f"id % {keys} AS id"), 1, at_most=99))
+            for keys in (3, 4)
         )
     assert "Broadcast" in few and "hashpartitioning" not in few
     assert "Broadcast" not in many

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyflow.domain import balances, preferences, transactions, words
 from tallyflow.domain.preferences import COLORS
 from tallyflow.operators import aggregates, records, upserts
-from tallyflow.plans.common import last_versions
 from tallyflow.streaming.application import Application, write_batches
 from tests.support import feed, frame, locations, numbered, rows_of, transaction
 
@@ -67,4 +66,4 @@ def test_the_same_operators_give_the_same_result_on_a_stream(spark, tmp_path_fac
     updates = at.log(spark, "record_key STRING, n BIGINT")
     stages = {"counts": write_batches(count(at.stream(spark)), updates.append)}
     feed(Application(spark, "composed", at, stages), log[:cut], log[cut:])
-    assert rows_of(last_versions(updates.read(), "record_key")) == rows_of(count(frame(spark, log)))
+    assert rows_of(updates.read_latest("record_key")) == rows_of(count(frame(spark, log)))

@@ -52,8 +52,9 @@ def test_a_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path, monk
 
     wanted = frame(spark, [(key,) for key in "aabcz"], "key STRING")
     expected = sorted(item for item in states[-1].items() if item[0] in "abc")
-    for at_most in (5, None):
-        assert rows_of(table.lookup(wanted, before=13, at_most=at_most)) == expected
+    for broadcast_keys in (5, 0):
+        monkeypatch.setattr(outputs, "BROADCAST_KEYS", broadcast_keys)
+        assert rows_of(table.lookup(wanted, before=13)) == expected
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 3
 
 
