@@ -100,11 +100,9 @@ def floating_point_drift(transactions: DataFrame) -> DataFrame:
 
 def no_overdraft_fold() -> Fold:
     """Exact balances that decline any transaction that would take them below zero."""
-    # One digit short of the widest decimal, so that an addition keeps all six decimals.
-    money = "DECIMAL(37,6)"
 
     def step(account: Column, row: Column) -> Column:
-        after = (account["balance"] + row["amount"]).cast(money)
+        after = account["balance"] + row["amount"]
         covered = after >= 0
         return F.struct(
             (account["applied"] + covered.cast("long")).alias("applied"),
@@ -112,7 +110,8 @@ def no_overdraft_fold() -> Fold:
             F.when(covered, after).otherwise(account["balance"]).alias("balance"),
         )
 
-    return Fold(("amount",), _zeros("applied BIGINT", "declined BIGINT", f"balance {money}"), step)
+    start = _zeros("applied BIGINT", "declined BIGINT", f"balance {MONEY_TOTAL}")
+    return Fold(("amount",), start, step)
 
 
 def encode_balances(changelog: DataFrame) -> DataFrame:

@@ -177,14 +177,14 @@ def color_totals(
                 lambda: totals.upsert(log.read_version(batch.number), batch.number),
             )
 
-    payments = accepted_transactions(at.stream(spark), "name", "amount").select(
+    amounts = accepted_transactions(at.stream(spark), "name", "amount").select(
         "name", _user(), F.lit(1).alias("n"), F.col("amount").alias("balance")
     )
     lines = replace(at, input=preference_lines).stream(spark)
     choices = accepted(preferences.screen_lines(lines, line_format)).select(
         F.col("user_name").alias("user"), F.struct("seq", "color").alias("choice")
     )
-    both = payments.unionByName(choices, allowMissingColumns=True)
+    both = amounts.unionByName(choices, allowMissingColumns=True)
     return Application(spark, "color-totals", at, {"totals": each_batch(both, handle)})
 
 

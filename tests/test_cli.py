@@ -1,3 +1,5 @@
+"""The command line, from arguments to what it shows."""
+
 import time
 
 import pytest

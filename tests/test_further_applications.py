@@ -1,4 +1,4 @@
-"""The other streaming applications, fed batch by batch with a restart in between."""
+"""The other streaming applications, fed made-up records with a restart after each batch."""
 
 import pytest
 from pyspark.errors import StreamingQueryException

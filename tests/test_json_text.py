@@ -1,3 +1,5 @@
+"""Strict JSON reading and writing, compared with Python's own."""
+
 import json
 import random
 

@@ -1,3 +1,5 @@
+"""Record, upsert, graph and sketch operators on small made-up logs."""
+
 import random
 from collections import Counter
 

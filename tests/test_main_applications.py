@@ -1,4 +1,7 @@
-"""The word, preference and balance applications across restarts, crashes and lost state."""
+"""The word, preference and balance applications across restarts, crashes and lost state.
+
+All records and hosts are made up, and some payloads are broken on purpose.
+"""
 
 import json
 import threading

@@ -1,3 +1,5 @@
+"""Column functions on made-up values, including deliberately invalid numbers, times and bytes."""
+
 import math
 import random
 from decimal import Decimal

@@ -1,3 +1,5 @@
+"""Logs, tables, scratch space and topics, on made-up records, one of them corrupt on purpose."""
+
 import os
 import random
 from dataclasses import replace
