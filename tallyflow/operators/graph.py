@@ -1,7 +1,5 @@
 """Algorithms on undirected graphs given as rows of `source` and `target`."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +14,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that has a neighbor, a `component` that is one of its component's nodes.
 
     Every node is contracted into whichever of itself and its neighbors has the least hash, under
-    a new hash each time, until no edge is left. The graph shrinks geometrically, so even a long
+    a new hash each time. The graph shrinks geometrically, so that even a very long
     chain takes few steps (Bögeholz et al., "In-database connected component analysis", 2020).
+    Once no more edges are left than `spark.tallyflow.hotKeyRows`, one task merges the rest.
 
     Both sides of every join are stored tables: Spark broadcasts one if its measured size allows,
     and otherwise can split the partition of a hub.
     """
     edges = materialize(_without_repeats(edges))
     levels = []
-    for seed in count():
-        levels.append(materialize(_contraction(edges, seed)))
+    while edges.count() > hot_key_rows(edges.sparkSession):
+        levels.append(materialize(_contraction(edges, seed=len(levels))))
         edges = materialize(_without_repeats(_relabel(edges, levels[-1])))
-        if edges.isEmpty():
-            break
 
-    components = levels.pop()
+    components = materialize(_merge_few(edges))
     while levels:
         coarser = components.toDF("component", "_root")
         root = F.coalesce("_root", "component").alias("component")
@@ -103,3 +100,28 @@ def _relabel(edges: DataFrame, contraction: DataFrame) -> DataFrame:
         labeled = edges.join(contraction.toDF(end, "_label"), end)
         edges = labeled.drop(end).withColumnRenamed("_label", end)
     return edges
+
+
+def _merge_few(edges: DataFrame) -> DataFrame:
+    """The components of a graph that is known to be small, by union and find."""
+
+    def merge(batches):
+        import pyarrow as pa
+
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = node = parents[parents[node]]
+            return node
+
+        for batch in batches:
+            for source, target in zip(*(column.to_pylist() for column in batch.columns)):
+                parents[root(source)] = root(target)
+        if parents:
+            columns = {"node": list(parents), "component": [root(node) for node in parents]}
+            kind = batch.schema.types[0]
+            yield pa.record_batch({name: pa.array(ids, kind) for name, ids in columns.items()})
+
+    kind = edges.schema["source"].dataType.simpleString()
+    return edges.coalesce(1).mapInArrow(merge, f"node {kind}, component {kind}")
