@@ -39,6 +39,23 @@ class Texts(NamedTuple):
         is_upper = self.data - np.uint8(ord("A")) < 26
         return Texts(self.data + is_upper * np.uint8(32), self.offsets)
 
+    def is_space(self) -> np.ndarray:
+        """Whether each byte is ASCII white space."""
+        return (self.data == ord(" ")) | (self.data - np.uint8(ord("\t")) < 5)
+
+    def stretches(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The offsets, starts and ends of the maximal runs of marked bytes within each text."""
+        joined = np.zeros(len(inside) + 1, bool)
+        joined[1:-1] = inside[:-1] & inside[1:]
+        joined[self.offsets] = False
+        starts = np.flatnonzero(inside & ~joined[:-1])
+        ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        return np.searchsorted(starts, self.offsets), starts, ends
+
+    def slices(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        data = self.data.tobytes()
+        return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
     def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
         """The texts less some sorted, disjoint byte ranges, each of which lies within one text."""
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(self.data)]])
@@ -59,36 +76,34 @@ class Words(NamedTuple):
     @classmethod
     def between_spaces(cls, texts: Texts) -> "Words":
         """Whatever stands between ASCII white space, unchanged."""
-        is_space = (texts.data == ord(" ")) | (texts.data - np.uint8(ord("\t")) < 5)
-        return cls._where(~is_space, texts)
+        return cls._where(~texts.is_space(), texts)
 
     @classmethod
-    def between_punctuation(cls, texts: Texts, letters: str = "") -> "Words":
-        """Lower-cased runs of letters and digits, and of the further ASCII `letters`."""
-        table = [code > 127 or chr(code).isalnum() or chr(code) in letters for code in range(256)]
+    def between_punctuation(cls, texts: Texts, joiners: bytes = b"") -> "Words":
+        """Lower-cased runs of letters and digits in valid UTF-8. A lone joiner does not end one."""
         data = texts.data
-        inside = np.array(table)[data]
+        inside = np.array([code > 127 or chr(code).isalnum() for code in range(256)])[data]
         # The first bytes and the length of Latin-1, general and CJK punctuation in UTF-8.
         for prefix, length in ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3)):
             found = np.flatnonzero(data == prefix[0])
             found = found[data[found + len(prefix) - 1] == prefix[-1]]
             inside[found[:, None] + np.arange(length)] = False
+        for joiner in joiners:
+            inside[1:-1] |= (data[1:-1] == joiner) & inside[:-2] & inside[2:]
         words = cls._where(inside, texts)
-        lower = pc.utf8_lower(words.vocabulary.cast(pa.large_string())).dictionary_encode()
-        codes = lower.indices.to_numpy()[words.codes]
-        return words._replace(vocabulary=lower.dictionary, codes=codes)
+        return words.respelled(pc.utf8_lower(words.vocabulary.cast(pa.large_string())))
 
     @classmethod
     def _where(cls, inside: np.ndarray, texts: Texts) -> "Words":
-        joined = np.zeros(len(inside) + 1, bool)
-        joined[1:-1] = inside[:-1] & inside[1:]
-        joined[texts.offsets] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        offsets, starts, ends = texts.stretches(inside)
         words = Texts(texts.data[inside], offsets_of(ends - starts)).to_arrow().dictionary_encode()
-        offsets = np.searchsorted(starts, texts.offsets)
         return cls(words.dictionary, words.indices.to_numpy(), offsets, starts, ends)
 
+    def respelled(self, spellings: pa.Array) -> "Words":
+        """The same words with a new spelling for each entry of the vocabulary."""
+        merged = spellings.dictionary_encode()
+        return Words(merged.dictionary, merged.indices.to_numpy()[self.codes], *self[2:])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
         distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -13,6 +13,8 @@ KEY = ["id", "variant"]
 KEY_SCHEMA = "id BIGINT, variant INT"
 # The most bytes of data that an operator asks to broadcast.
 BROADCAST_BYTES = 32 << 20
+# Unless an operator says otherwise, a word is whatever stands between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
 _LAST_ID = 2**63 - 1
 # Once a step is stored, nothing reads its shuffle files again.
@@ -30,6 +32,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """The same for operators that read characters: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text(column))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """`KEY` and `text`, without any column that could clash with an operator's own."""
     return docs.select(*key_columns(), whole_text().alias("text"))
@@ -45,10 +52,12 @@ def with_findings(
     docs: DataFrame, findings: DataFrame, describe: Callable[[Column], Column]
 ) -> DataFrame:
     """Add the fields that `describe` makes of each document's row of `findings`, or of null."""
-    name = "_" * max(map(len, docs.columns)) + "found"
-    matches = [own == F.col(name)[part] for own, part in zip(key_columns(), KEY)]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), matches, "left")
-    return with_fields(joined, describe(F.col(name))).drop(name)
+    key, found = ("_" * max(map(len, docs.columns)) + name for name in ("key", "found"))
+    # With the key computed ahead of the join, texts are shuffled only if the caller reads them.
+    keyed = docs.withColumn(key, F.struct(*key_columns()))
+    matches = [F.col(key)[part] == F.col(found)[part] for part in KEY]
+    joined = keyed.join(findings.select(F.struct("*").alias(found)), matches, "left")
+    return with_fields(joined, describe(F.col(found))).drop(key, found)
 
 
 def store(rows: DataFrame, *partition_by: str) -> DataFrame:

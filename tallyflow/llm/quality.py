@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.binding import let
-from tallyflow.llm.frames import whole_text, with_fields
+from tallyflow.llm.frames import WORD, whole_text, with_fields
 
 RULES = ("navigation", "boilerplate", "punctuation")
 
@@ -28,7 +28,6 @@ BOILERPLATE_PHRASES = (
     "use cookies", "uses cookies",
 )
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _NOISE = rf"{_SYMBOL}|[!?](?=[!?])|(?<=[!?])[!?]"
 _SENTENCE_END = r"""[.!?…:]["'”’»)\]]*(?:\s|$)|[。！？।؟]"""
@@ -71,11 +70,11 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     whole, whatever its length or id, and result columns replace those of the same name.
     """
     text = whole_text()
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     judged = F.transform(
         lines, lambda line: F.struct(line.alias("text"), _failed_rule(line, rules).alias("rule"))
     )
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
     parts = F.struct(judged.alias("lines"), words.alias("words"))
     return with_fields(docs, let(parts, lambda p: _verdict(text, p["lines"], p["words"], rules)))
 

@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.decontamination import find_contamination
-from tallyflow.llm.frames import whole_text
+from tallyflow.llm.frames import WORD, whole_text
+from tallyflow.llm.html_extraction import extract_main_text
 from tallyflow.llm.language import identify_language, learn_dictionaries
+from tallyflow.llm.licenses import scan_licenses
+from tallyflow.llm.near_dedup import group_near_duplicates
+from tallyflow.llm.packing import assign_slots, cut_pieces
 from tallyflow.llm.quality import apply_quality_rules
+from tallyflow.llm.substring_dedup import remove_repeated_passages
 from tallyflow.llm.suffix_dedup import remove_earlier_strings
-from tallyflow.llm.tables import read_corpus, read_table
+from tallyflow.llm.tables import read_corpus, read_table, tokenizer_file
+from tallyflow.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +34,55 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model learned from four fifths of the labels."""
+    held_out, docs = _fold(5) == 0, _texts(spark, data_dir)
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "n_terms", "n_mentions"
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies among sequences of 2048 tokens."""
+    pieces = cut_pieces(_texts(spark, data_dir), tokenizer_file())
+    return assign_slots(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the lines that it loses to each rule, and whether it is kept."""
     return apply_quality_rules(_texts(spark, data_dir)).drop("text", "clean_text")
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those whose 3-word shingles are at least 85% alike."""
+    docs = _texts(spark, data_dir)
+    return group_near_duplicates(docs, shingle_words=3, threshold=0.85).drop("text")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of 35 words that also stand elsewhere."""
+    kept = F.array_join(F.regexp_extract_all("kept_text", F.lit(WORD), 0), " ")
+    return remove_repeated_passages(_texts(spark, data_dir), min_words=35).select(
+        "doc_id",
+        "n_words",
+        _covered("removed_spans").alias("n_removed"),
+        F.sha2(kept, 256).alias("kept_sha256"),
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per license text found, and one of nulls for a document that has none."""
+    return scan_licenses(_texts(spark, data_dir)).select("doc_id", F.inline_outer("licenses"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by dictionaries learned from two thirds of the documents."""
     held_out = _fold(3) == 1

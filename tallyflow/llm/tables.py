@@ -1,4 +1,6 @@
-"""Reading the tables of a corpus folder."""
+"""Reading the tables of a corpus folder, and finding the tokenizer."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,3 +19,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     is_small = Folder(spark, f"{data_dir}/{name}.parquet").size() < cores * _SMALLEST_SPLIT_BYTES
     return rows.repartition(cores) if is_small else rows
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """The path of a tokenizer in `folder`, or else in the one that TOKENIZER_DIR names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
