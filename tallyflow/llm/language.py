@@ -1,7 +1,8 @@
 """Language identification by compression.
 
 A language's model is a raw-content zstandard dictionary that lists its most widespread words. A
-text is encoded with every dictionary and belongs to the language whose encoding is smallest.
+text is encoded with every dictionary and belongs to the language whose encoding is smallest. It is
+encoded as its distinct words, since the repeats of a word cost the same in every language.
 """
 
 from collections.abc import Iterator, Mapping
@@ -13,20 +14,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.frames import BROADCAST_BYTES, lot, whole_text, with_fields
+from tallyflow.llm.frames import BROADCAST_BYTES, lot, valid_text, with_fields
 from tallyflow.llm.tasks import Columns, columns_of, per_row
 
 UNDETERMINED = "und"
 
-# Every text is encoded quickly. Unless that gives a clear margin, it is encoded thoroughly.
-_QUICK_LEVEL, _THOROUGH_LEVEL = 4, 16
-_CLEAR_MARGIN = 0.08
+# A text is encoded quickly and then, unless that gave a clear lead, thoroughly. At two bytes a
+# letter, even a short word or a syllable is worth a reference into the dictionary.
+_ENCODINGS = (("utf-8", 4), ("utf-16-le", 16))
+_CLEAR_MARGIN, _CLEAR_BYTES = 0.05, 12
 _FIELDS = "lang_pred STRING, margin DOUBLE, rejected BOOLEAN"
 
 
 def learn_dictionaries(
     labelled: DataFrame, dictionary_bytes: int = 64 << 10, sample_documents: int = 2_000
-) -> dict[str, bytes]:
+) -> dict[str, str]:
     """A dictionary for each `lang` of the labelled documents, the most frequent language first.
 
     Each is learned from about `sample_documents` whole texts of its language, drawn by a hash of
@@ -43,7 +45,7 @@ def learn_dictionaries(
 
     languages = [lang for lang, _ in sizes]
     rates = F.map_from_arrays(F.lit(languages), F.lit([sample_documents / n for _, n in sizes]))
-    word = F.explode(F.array_distinct(F.split(_letters(), " "))).alias("word")
+    word = F.explode(_distinct_words()).alias("word")
     widespread_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.length("word"), "word")
     # The end of a dictionary is the cheapest to refer to.
     rarest_first = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)["word"]
@@ -59,11 +61,11 @@ def learn_dictionaries(
         .agg(F.array_join(rarest_first, " "))
         .take(most)
     )
-    return {lang: f" {contents.get(lang, '')} ".encode() for lang in languages}
+    return {lang: f" {contents.get(lang, '')} " for lang in languages}
 
 
 def identify_language(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01
+    docs: DataFrame, dictionaries: Mapping[str, str], min_margin: float = 0.01
 ) -> DataFrame:
     """Add each whole text's likeliest language `lang_pred`, its `margin`, and `rejected`.
 
@@ -75,43 +77,46 @@ def identify_language(
     with margin 0, and rejected. Each row is judged alone, whatever its length or id, and result
     columns replace those of the same name.
     """
-    if sum(map(len, dictionaries.values())) > BROADCAST_BYTES:
+    if sum(len(content.encode()) for content in dictionaries.values()) > BROADCAST_BYTES:
         raise ValueError("the dictionaries are too large to broadcast")
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
-    return with_fields(docs, per_row(partial(_classify, shared, min_margin), _FIELDS, _letters()))
+    words = F.array_join(_distinct_words(), " ")
+    return with_fields(docs, per_row(partial(_classify, shared, min_margin), _FIELDS, words))
 
 
-def _letters() -> Column:
-    """The text's words of letters, lower-cased, between single spaces."""
-    words = F.regexp_extract_all(whole_text(), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
-    return F.lower(F.array_join(words, " "))
+def _distinct_words() -> Column:
+    """The text's lower-cased runs of letters, in the order in which they first appear."""
+    words = F.regexp_extract_all(F.lower(valid_text()), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
+    return F.array_distinct(words)
 
 
 def _classify(
     shared: Broadcast, min_margin: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     languages, contents = list(shared.value), list(shared.value.values())
-    rivals = contents if len(contents) > 1 else [*contents, b" "]
-    levels = [
-        [_compressor(content, level) for content in rivals]
-        for level in (_QUICK_LEVEL, _THOROUGH_LEVEL)
+    rivals = contents if len(contents) > 1 else [*contents, " "]
+    rounds = [
+        (encoding, [_compressor(content.encode(encoding), level) for content in rivals])
+        for encoding, level in _ENCODINGS
     ]
 
-    def judge(text: bytes) -> tuple[str, float, bool]:
+    def judge(text: str) -> tuple[str, float, bool]:
         if not text or not languages:
             return UNDETERMINED, 0.0, True
-        # The trailing spaces let the encoder search up to the last word, even of a tiny text.
-        text = b" " + text + b" " * 32
-        for compressors in levels:
-            sizes = [len(compressor.compress(text)) for compressor in compressors]
+        for encoding, compressors in rounds:
+            # Trailing spaces let the encoder search up to the last word, even of a tiny text.
+            data = f" {text}{' ' * 32}".encode(encoding)
+            sizes = [len(compressor.compress(data)) for compressor in compressors]
             best = min(range(len(languages)), key=sizes.__getitem__)
-            margin = max(1 - sizes.pop(best) / min(sizes), 0.0)
-            if margin >= max(_CLEAR_MARGIN, min_margin):
+            second = min(sizes[:best] + sizes[best + 1 :])
+            lead = max(second - sizes[best], 0)
+            margin = lead / second
+            if lead >= _CLEAR_BYTES and margin >= max(_CLEAR_MARGIN, min_margin):
                 break
         return languages[best], margin, margin < min_margin
 
     for batch in batches:
-        yield columns_of([judge(text) for text in batch["text"].cast(pa.binary()).to_pylist()], 3)
+        yield columns_of(list(map(judge, batch["text"].to_pylist())), 3)
 
 
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
