@@ -1,4 +1,4 @@
-"""Reading words as abuse would be written, and scoring how abusive a term would be in each place."""
+"""Reading words through their disguises, and scoring how abusive a term would be in each place."""
 
 import re
 
@@ -64,4 +64,5 @@ def _near(words: Words, cues: list[str]) -> np.ndarray:
     at = np.flatnonzero(is_cue[words.codes])
     rows = arrays.owners(words.offsets, at)
     starts = np.maximum(at - WINDOW_WORDS, words.offsets[rows])
-    return arrays.ranges(starts, np.minimum(at + WINDOW_WORDS + 1, words.offsets[rows + 1]) - starts)
+    ends = np.minimum(at + WINDOW_WORDS + 1, words.offsets[rows + 1])
+    return arrays.ranges(starts, ends - starts)

@@ -173,9 +173,8 @@ def _verified(texts: DataFrame, candidates: DataFrame, share: Fraction) -> DataF
     def is_enough(equal: Column) -> Column:
         length = F.size(equal)
         width = _shingle_width(length)
-        broken = F.filter(
-            _starts(length, width), lambda at: F.array_contains(F.slice(equal, at + 1, width), False)
-        )
+        shingles = F.transform(_starts(length, width), lambda at: F.slice(equal, at + 1, width))
+        broken = F.filter(shingles, lambda shingle: F.array_contains(shingle, False))
         return F.size(broken) <= _spare_shingles(length, share)
 
     confirmed = let(_words(), lambda words: F.filter("places", lambda place: holds(place, words)))

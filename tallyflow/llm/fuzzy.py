@@ -68,7 +68,8 @@ class LexiconTrie:
                     walk(child, rows[alive], [state[alive] for state in moved])
 
         rows = np.flatnonzero(lengths <= longest)
-        walk(self._root, rows, [np.full(len(rows), (2 << e) - 1, np.uint64) for e in range(most + 1)])
+        at_root = [np.full(len(rows), (2 << edits) - 1, np.uint64) for edits in range(most + 1)]
+        walk(self._root, rows, at_root)
         edits, terms = np.divmod(best, max(n_terms, 1))
         return np.where(best < nothing, terms, -1), edits
 

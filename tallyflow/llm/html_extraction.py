@@ -129,5 +129,7 @@ def _follow_neighbors(judged: list[tuple[Block, str]], edge: str) -> list[str]:
 
 def _nearest_decided(labels: list[str], edge: str) -> list[str]:
     """For each block, the label of the last decided one before it."""
-    latest = accumulate(labels, lambda last, own: own if own in (_GOOD, _BAD) else last, initial=edge)
-    return list(latest)[:-1]
+    latest = [edge]
+    for label in labels:
+        latest.append(label if label in (_GOOD, _BAD) else latest[-1])
+    return latest[:-1]

@@ -64,6 +64,7 @@ This program is free software: you can redistribute it and/or modify it under th
 {%s} Public License as published by the Free Software Foundation, either version {%s} of the
 License, or (at your option) any later version.
 """
+_GNU_NOTICE = "This work is licensed under the {%s} Public License, version {%s}"
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General", "2"),
     "GPL-3.0": ("GNU General", "3"),
@@ -71,6 +72,8 @@ _GNU_LICENSES = {
     "LGPL-3.0": ("GNU Lesser General", "3"),
     "AGPL-3.0": ("GNU Affero General", "3"),
 }
+_COMMONS_MARK = "Licensed under {CC %s 4.0}"
+_COMMONS_NOTICE = "This work is licensed under a {Creative Commons %s 4.0} International License"
 _COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -93,15 +96,12 @@ TEMPLATES = (
     *(
         Template(name, wording % parts)
         for name, parts in _GNU_LICENSES.items()
-        for wording in (_GNU_HEADER, "This work is licensed under the {%s} Public License, version {%s}")
+        for wording in (_GNU_HEADER, _GNU_NOTICE)
     ),
     *(
         Template(f"CC-{terms}-4.0", wording)
         for terms, spelled in _COMMONS_TERMS.items()
-        for wording in (
-            "Licensed under {CC %s 4.0}" % terms,
-            "This work is licensed under a {Creative Commons %s 4.0} International License" % spelled,
-        )
+        for wording in (_COMMONS_MARK % terms, _COMMONS_NOTICE % spelled)
     ),
     Template("All-Rights-Reserved", "{All rights reserved}"),
 )

@@ -153,10 +153,11 @@ def _candidates(
     """The text, the template and the band of diagonals for each cluster of enough hits."""
     stretches = window_hashes(tokens, _FINGERPRINT_WORDS).view(np.int64)
     at = np.flatnonzero(pc.is_in(stretches, pa.array(index.prints)))
-    firsts, ends = (np.searchsorted(index.prints, stretches[at], side) for side in ("left", "right"))
+    firsts, ends = (index.prints.searchsorted(stretches[at], side) for side in ("left", "right"))
     postings, at = arrays.ranges(firsts, ends - firsts), np.repeat(at, ends - firsts)
     rows = arrays.owners(offsets, at)
-    hits = np.array([rows, index.templates[postings], at - offsets[rows] - index.positions[postings]])
+    diagonals = at - offsets[rows] - index.positions[postings]
+    hits = np.array([rows, index.templates[postings], diagonals])
     rows, templates, diagonals = hits[:, np.lexsort(hits[::-1])]
 
     is_head = arrays.changes(rows, templates) | (np.diff(diagonals, prepend=0) > band)
@@ -170,12 +171,13 @@ def _candidates(
 def _matches(
     index: _Index, template: int, text: np.ndarray, low: int, high: int, min_coverage: float
 ) -> Iterator[_Match]:
-    """The good alignments in a band. Copies in a row widen it, so it is tried in overlapping parts."""
+    """The good alignments in a band. Copies in a row widen it, so it is tried part by part."""
     wanted = index.words[template]
     for begin in range(low, high + 1, max(len(wanted) // 2, 1)):
         score, pairs = align(wanted, text, begin, min(begin + len(wanted) - 1, high))
         coverage = len(pairs) / len(wanted)
-        if score and coverage >= min_coverage and np.isin(index.key_words[template], pairs[:, 0]).all():
+        has_key_words = np.isin(index.key_words[template], pairs[:, 0]).all()
+        if score and has_key_words and coverage >= min_coverage:
             yield _Match(score, coverage, index.licenses[template], pairs[0, 1], pairs[-1, 1])
 
 

@@ -8,7 +8,7 @@ _KEY_BYTES = 8
 def suffix_ranks(
     data: np.ndarray, starts: np.ndarray, depths: np.ndarray | int, groups: np.ndarray
 ) -> np.ndarray:
-    """For each suffix, how many come strictly before it: by group, then by its first `depths` bytes.
+    """For each suffix, how many come strictly before it, by group and its first `depths` bytes.
 
     The suffixes of a group must have the same depth. Each pass splits every open partition three
     ways, by the next eight bytes of a random pivot. Only those equal to the pivot move on to their

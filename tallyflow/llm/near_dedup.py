@@ -103,8 +103,9 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 def _components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The `component` of each `node` that has a link."""
-    central = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "size")).alias("p"))
-    pivots = store(central.select("bucket", "p.node", "p.size").toDF("bucket", "pivot", "pivot_size"))
+    central = F.max(F.struct("centrality", "node", "size"))
+    pivot = central["node"].alias("pivot"), central["size"].alias("pivot_size")
+    pivots = store(members.groupBy("bucket").agg(*pivot))
     others = members.join(broadcast_if_small(pivots), "bucket").where("node != pivot")
     fits = _reaches(F.least("size", "pivot_size"), F.greatest("size", "pivot_size"), threshold)
     links = _confirmed(others.where(fits).select("node", "pivot"), sets, threshold)
@@ -191,9 +192,10 @@ def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("size").alias("size")
     )
     largest = F.max(F.struct("n", "component"))["component"].alias("largest")
-    facts = parts.groupBy("shingle").agg(largest, F.min("size").alias("least"), F.count("*").alias("n"))
-    contested = broadcast_if_small(store(facts.where(F.col("n") > 1)))
-    seekers = store(prefixes.join(contested, "shingle").where("component != largest AND reach >= least"))
+    facts = largest, F.min("size").alias("least"), F.count("*").alias("n")
+    contested = store(parts.groupBy("shingle").agg(*facts).where(F.col("n") > 1))
+    can_seek = "component != largest AND reach >= least"
+    seekers = store(prefixes.join(broadcast_if_small(contested), "shingle").where(can_seek))
     return (
         prefixes.alias("a")
         .join(broadcast_if_small(seekers).alias("b"), "shingle")

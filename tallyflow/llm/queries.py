@@ -87,9 +87,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by dictionaries learned from two thirds of the documents."""
     held_out = _fold(3) == 1
     dictionaries = learn_dictionaries(read_corpus(spark, data_dir).where(~held_out))
-    return identify_language(_texts(spark, data_dir), dictionaries).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("margin").alias("score"), "rejected"
-    )
+    judged = identify_language(_texts(spark, data_dir), dictionaries)
+    score = F.col("margin").alias("score")
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", score, "rejected")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,8 @@ def _route(texts: DataFrame, width: int, anchor_width: int, block: int, crowd: f
         anchors = store(flat_map(texts, each_chunk(_anchors, width, anchor_width), _ANCHOR))
         own_block = F.shiftrightunsigned(F.xxhash64(*PLACE, F.floor(F.col("first") / block)), 1)
         home = F.when(F.col("n") <= crowd, F.col("home")).otherwise(_NO_HOME).alias("home")
-        counts = anchors.groupBy("hash").agg(F.count("*").alias("n"), F.min(own_block).alias("home"))
-        homes = store(counts.where(F.col("n") > 1).select("hash", home))
+        facts = F.count("*").alias("n"), F.min(own_block).alias("home")
+        homes = store(anchors.groupBy("hash").agg(*facts).where("n > 1").select("hash", home))
         runs = F.sort_array(F.collect_set(F.struct("first", "windows", "home"))).alias("runs")
         shared = store(anchors.join(homes, "hash").groupBy(*PLACE).agg(runs))
         return flat_map(texts.join(shared, PLACE), each_chunk(_passages, width, block), _PASSAGE)

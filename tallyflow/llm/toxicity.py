@@ -114,7 +114,8 @@ def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
 
         hits = np.flatnonzero((weights > 0)[words.codes])
         per_text = partial(np.bincount, arrays.owners(words.offsets, hits), minlength=len(batch))
-        abuse, n_words = per_text(weights[words.codes[hits]] * context[hits]), np.diff(words.offsets)
+        abuse = per_text(weights[words.codes[hits]] * context[hits])
+        n_words = np.diff(words.offsets)
         score = _logistic(_features(abuse, n_words) @ model.curve)
         yield score, abuse, n_words, per_text(), per_text(context[hits] < MENTION_BELOW)
 
@@ -198,7 +199,8 @@ def _lexicon(counts: DataFrame, max_terms: int, max_ordinary: int) -> ToxicityMo
     def nearest(batch: pa.RecordBatch) -> Columns:
         return LexiconTrie(terms).nearest(batch["text"].to_pylist())
 
-    matched = with_fields(counts, per_row(each_chunk(nearest), "term INT, edits INT", F.col("word")))
+    match = per_row(each_chunk(nearest), "term INT, edits INT", F.col("word"))
+    matched = with_fields(counts, match)
     neighbors = store(matched.where("term >= 0 AND edits > 0 AND toxic + clean > 0"))
     innocent = neighbors.where(~is_precise).orderBy(F.desc("clean"), "word").take(max_ordinary)
     # A new word near a term is as likely a misspelling as the known words near it were.
