@@ -38,7 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", n_chars)
     left = cut.where(is_whole | F.col("kept_text").rlike(r"\S"))
-    return left.select(F.when(is_whole, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
+    row = F.when(is_whole, F.col("row")).otherwise(shortened)
+    return left.withColumn("row", row).select("row.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,5 +80,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """What operators read, and the whole `row` apart, where no result column can replace its own."""
+    """What operators read, and the whole `row` apart, where no result replaces a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
