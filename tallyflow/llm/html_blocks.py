@@ -51,13 +51,17 @@ class _Element(NamedTuple):
     is_link: bool = False
     is_furniture: bool = False
     in_article: bool = False
+    # The one element that is content although it lies within this furniture.
+    exception: str = ""
 
 
 def split_blocks(html: str) -> list[Block]:
     """The page's non-empty blocks in order, with references decoded and white space collapsed."""
     splitter = _Splitter()
     splitter.feed(html)
-    splitter.close()
+    # What is left over is either plain text, or a tag or comment that was cut off.
+    if not re.match("<[A-Za-z/!?]", splitter.rawdata):
+        splitter.close()
     splitter.end_block()
     return splitter.blocks
 
@@ -119,17 +123,22 @@ def _enter(outer: _Element, tag: str, attributes: dict) -> _Element:
     style = (attributes.get("style") or "").replace(" ", "").lower()
     is_hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
     is_main = "main" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody"
-    is_furniture = outer.is_furniture or tag in _FURNITURE_TAGS
-    if attributes and tag not in ("html", "body"):
-        is_furniture = is_furniture or _is_named_furniture(attributes)
-    is_headline = tag == "h1" and outer.in_article and outer.block_tag == "header"
+    is_named = bool(attributes) and tag not in ("html", "body") and _is_named_furniture(attributes)
+    is_own_furniture = is_named or tag in _FURNITURE_TAGS
+    exception = "" if is_own_furniture else outer.exception
+    # An article's header holds its headline, and some sites wrap the whole page in a form.
+    if tag == "header" and outer.in_article and not outer.is_furniture:
+        exception = "h1"
+    elif tag == "form" and not (outer.is_furniture or outer.in_article or is_named):
+        exception = "article"
     return _Element(
         tag,
         outer.block_tag if tag in _INLINE else tag,
         outer.is_unread or is_hidden or tag in _UNREAD,
         outer.is_link or (tag == "a" and "href" in attributes),
-        is_furniture and not is_main and not is_headline,
+        not is_main and (is_own_furniture or (outer.is_furniture and tag != outer.exception)),
         outer.in_article or is_main or tag == "article",
+        exception,
     )
 
 

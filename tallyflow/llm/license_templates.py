@@ -1,6 +1,6 @@
 """The wording of common public licenses and of the notices that refer to them.
 
-Words in braces tell a template from its look-alikes, and a match must have them all.
+Words in braces tell a template from its look-alikes, and a match must have them unchanged.
 """
 
 from typing import NamedTuple

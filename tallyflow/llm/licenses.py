@@ -176,11 +176,18 @@ def _matches(
     for begin in range(low, high + 1, max(len(wanted) // 2, 1)):
         score, pairs = align(wanted, text, begin, min(begin + len(wanted) - 1, high))
         coverage = len(pairs) / len(wanted)
-        has_key_words = np.isin(index.key_words[template], pairs[:, 0]).all()
-        if score and has_key_words and coverage >= min_coverage:
+        if score and coverage >= min_coverage and _has_unbroken(index.key_words[template], pairs):
             yield _Match(score, coverage, index.licenses[template], pairs[0, 1], pairs[-1, 1])
 
 
+def _has_unbroken(key_words: np.ndarray, pairs: np.ndarray) -> bool:
+    """Whether all key words are aligned, with nothing added between those that are neighbors."""
+    if not np.isin(key_words, pairs[:, 0]).all():
+        return False
+    found_at = pairs[pairs[:, 0].searchsorted(key_words), 1]
+    return (np.diff(found_at)[np.diff(key_words) == 1] == 1).all()
+
+
 def _without_overlaps(matches: Iterator[_Match]) -> list[_Match]:
     chosen, taken = [], set()
     for match in sorted(matches, reverse=True):
