@@ -182,7 +182,9 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield spelled, pa.nulls(len(seen)), seen % 2 == 1, toxic[seen], clean[seen]
 
         chosen = is_toxic[rows]
-        neighborhoods = window_hashes(np.pad(words.hashes(), 1), 3)[at[chosen]].view(np.int64)
+        # A zero stands before and after each text, so that no neighborhood reaches into another.
+        fenced = np.insert(words.hashes(), words.offsets, 0)
+        neighborhoods = window_hashes(fenced, 3)[(at + rows)[chosen]].view(np.int64)
         spelled, none = words.vocabulary.take(codes[chosen]), 0 * neighborhoods
         yield spelled, neighborhoods, is_aside[rows[chosen]], none, none
 
@@ -217,7 +219,7 @@ def _confidence_by_support(counts: DataFrame, is_candidate: Column) -> dict[int,
     """Per level of support, the share of the candidates that chance does not explain.
 
     For every word whose `n` uses all fell into clean documents, `odds ** n` words are expected to
-    have had all theirs fall into toxic ones.
+    have had all theirs fall into toxic ones. Two standard deviations are allowed on top.
     """
     uses = F.when(is_candidate, F.col("support")).otherwise(F.col("clean"))
     levels = (
@@ -230,8 +232,8 @@ def _confidence_by_support(counts: DataFrame, is_candidate: Column) -> dict[int,
         .take(_SURE_SUPPORT + 1)
     )
     odds = sum(level.toxic for level in levels) / max(sum(level.clean for level in levels), 1)
-    return {
-        level.n: 1 - level.all_clean * odds**level.n / level.candidates
-        for level in levels
-        if level.candidates
-    } | {_SURE_SUPPORT: 1.0}
+    confidence = {}
+    for level in (level for level in levels if level.candidates):
+        expected = level.all_clean * odds**level.n
+        confidence[level.n] = 1 - (expected + 2 * expected**0.5) / level.candidates
+    return confidence | {_SURE_SUPPORT: 1.0}
