@@ -6,7 +6,8 @@ stretch of a document must contain `needed` of a window's `n` shingles, it must
 "A primitive operator for similarity joins", 2006). The offset of a joined shingle fixes where the
 window would stand, and the words there are then compared themselves.
 
-Only DataFrame functions are used. The benchmark is broadcast if its measured size allows.
+Only DataFrame functions are used. If the benchmark's measured size allows it to be broadcast, the
+search scans the corpus twice, for the counts and for the join, and shuffles no text.
 """
 
 from fractions import Fraction
@@ -18,6 +19,7 @@ from tallyflow.functions.binding import let
 from tallyflow.llm.frames import (
     KEY,
     broadcast_if_small,
+    fits_broadcast,
     keyed_texts,
     store,
     store_outcome,
@@ -27,7 +29,9 @@ from tallyflow.llm.frames import (
 
 SHINGLE_WORDS = 3
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, the separators become a bit set. Ranges would be tested one after another.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -60,9 +64,8 @@ def find_contamination(
 
     def search() -> DataFrame:
         sources = store(_item_windows(items, window_words))
-        texts = keyed_texts(docs)
-        candidates = _candidates(texts, sources.select("window").distinct(), share)
-        return _per_document(store(_verified(texts, store(candidates), share)), sources)
+        candidates = _candidates(keyed_texts(docs), sources.select("window").distinct(), share)
+        return _per_document(store(candidates).where(_is_contained(share)), sources)
 
     def describe(found: Column) -> Column:
         n_hit = F.coalesce(found["n_hit"], F.lit(0)).cast("long")
@@ -78,7 +81,10 @@ def find_contamination(
 
 
 def _words() -> Column:
-    lower = F.translate(whole_text(), _UPPER_CASE, _UPPER_CASE.lower())
+    text = F.col("text")
+    translated = F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
+    # `lower` is far quicker, but would change the letters of other scripts too.
+    lower = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
     return F.regexp_extract_all(lower, F.lit(_WORD), 0).alias("words")
 
 
@@ -113,7 +119,7 @@ def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, windows: DataFrame, share: Fraction) -> DataFrame:
-    """Per document, the `places` where it has a prefix shingle of a window that would fit."""
+    """Each `start` that a prefix shingle proposes for a `window`, and the `actual` words there."""
     length, width = F.col("length"), F.col("width")
     members = store(
         windows.withColumn("words", F.split("window", " "))
@@ -124,7 +130,8 @@ def _candidates(texts: DataFrame, windows: DataFrame, share: Fraction) -> DataFr
     )
     widths = [row.width for row in members.select("width").distinct().take(SHINGLE_WORDS)]
     wanted = broadcast_if_small(members.select("shingle").distinct())
-    postings = store(_shingles(texts, widths).join(wanted, "shingle", "left_semi"))
+    shingles = _shingles(texts, widths)
+    postings = shingles.select("shingle").join(wanted, "shingle", "left_semi")
 
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "offset")
@@ -137,13 +144,17 @@ def _candidates(texts: DataFrame, windows: DataFrame, share: Fraction) -> DataFr
     )
 
     start = F.col("position") - F.col("offset")
-    return (
-        postings.join(broadcast_if_small(prefixes), "shingle")
-        .where(length <= F.col("n_words"))
-        .where(start.between(0, F.col("n_words") - length))
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct(start.alias("start"), "window")).alias("places"))
-    )
+    fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
+    if fits_broadcast(prefixes):
+        placed = shingles.join(F.broadcast(prefixes), "shingle").where(fits)
+    else:
+        # A document's words cannot travel with each of its shingles, so the places come to them.
+        joined = shingles.drop("words").join(prefixes, "shingle").where(fits)
+        places = F.collect_set(F.struct("position", "offset", "window", "length")).alias("places")
+        proposed = texts.join(store(joined.groupBy(*KEY).agg(places)), KEY)
+        placed = proposed.select(*KEY, _words(), "places").select(*KEY, "words", F.inline("places"))
+    actual = F.slice("words", start + 1, length).alias("actual")
+    return placed.select(*KEY, start.alias("start"), "window", actual)
 
 
 def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -155,6 +166,7 @@ def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
         .select("*", every_width)
         .select(
             *KEY,
+            "words",
             "position",
             F.size("words").alias("n_words"),
             _shingle(F.col("position"), F.col("width")),
@@ -162,13 +174,8 @@ def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _verified(texts: DataFrame, candidates: DataFrame, share: Fraction) -> DataFrame:
-    """The places at which a document's own words contain enough of the window."""
-
-    def holds(place: Column, words: Column) -> Column:
-        wanted = F.split(place["window"], " ")
-        actual = F.slice(words, place["start"] + 1, F.size(wanted))
-        return let(F.zip_with(wanted, actual, lambda one, other: one == other), is_enough)
+def _is_contained(share: Fraction) -> Column:
+    """Whether the `actual` words have enough of the `window`'s shingles in their places."""
 
     def is_enough(equal: Column) -> Column:
         length = F.size(equal)
@@ -177,8 +184,8 @@ def _verified(texts: DataFrame, candidates: DataFrame, share: Fraction) -> DataF
         broken = F.filter(shingles, lambda shingle: F.array_contains(shingle, False))
         return F.size(broken) <= _spare_shingles(length, share)
 
-    confirmed = let(_words(), lambda words: F.filter("places", lambda place: holds(place, words)))
-    return texts.join(candidates, KEY).select(*KEY, F.inline(confirmed))
+    equal = F.zip_with(F.split("window", " "), "actual", lambda one, other: one == other)
+    return let(equal, is_enough)
 
 
 def _per_document(occurrences: DataFrame, sources: DataFrame) -> DataFrame:

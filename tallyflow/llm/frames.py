@@ -72,12 +72,16 @@ def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
         return _write(compute(), path)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Stored rows of numbers and texts, marked for broadcast if they measure little enough."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether stored rows of numbers and texts measure at most `BROADCAST_BYTES`."""
     texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
     size = rows.agg(F.sum(sum(lengths, F.lit(8 * len(rows.columns) + 8)))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
