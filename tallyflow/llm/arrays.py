@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Texts are worked on in chunks of about this size, which bounds the arrays made from them.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 class Texts(NamedTuple):

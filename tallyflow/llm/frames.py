@@ -17,8 +17,12 @@ BROADCAST_BYTES = 32 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 _LAST_ID = 2**63 - 1
-# Once a step is stored, nothing reads its shuffle files again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_DEFAULTS = {
+    # Once a step is stored, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches are held outside the heap, on both sides of the way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def key_columns() -> list[Column]:
@@ -94,7 +98,7 @@ def lot(*columns: Column | str) -> Column:
 
 
 def _write(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    with with_defaults(rows.sparkSession, _FREE_SHUFFLES):
+    with with_defaults(rows.sparkSession, _STEP_DEFAULTS):
         rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

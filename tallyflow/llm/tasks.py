@@ -69,4 +69,7 @@ def record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 
 
 def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in chunks(batch["text"]))
+    for batch in batches:
+        yield from (batch[part] for part in chunks(batch["text"]))
+    # A worker outlives its task, and would carry the memory of one operator into the next.
+    pa.default_memory_pool().release_unused()
