@@ -26,7 +26,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest `doc_id` of each group of near copies, and once if its row is repeated."""
     kept = group_near_duplicates(_boxed(docs)).where("kept")
-    return kept.select(*key_columns(), "row").dropDuplicates(KEY).select("row.*")
+    # Ids alone tell whether a row can be repeated. Only then is it worth another shuffle of texts.
+    if not docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        kept = kept.select(*key_columns(), "row").dropDuplicates(KEY)
+    return kept.select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
