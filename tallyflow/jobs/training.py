@@ -31,11 +31,11 @@ def text_subjects(spark: SparkSession, source: str, model_dir: str) -> DataFrame
     """Each `feed`'s `share` of each learned `subject`. Without terms there is no model."""
     terms = materialize(subjects.line_terms(use_all_cores(read_log(spark, source))))
     passages = materialize(subjects.pool_passages(terms))
-    model = subjects.fit_subjects(terms, passages)
+    model = subjects.fit_subjects(passages)
     if model is None:
         return no_rows(spark, "feed STRING, subject INT, share DOUBLE, leading_words STRING")
     model.save(model_dir)
-    described = model.feed_mixes(passages).join(model.leading_words(), "subject")
+    described = model.feed_mixes(passages).join(model.leading_words(passages), "subject")
     return described.select("feed", "subject", "share", "leading_words")
 
 

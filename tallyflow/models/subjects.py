@@ -1,53 +1,70 @@
-"""The subjects of a text log, and how each feed, named by the record key, mixes them."""
+"""The subjects of a text log, and how each feed, named by the record key, mixes them.
+
+Terms are hashed into a fixed number of features, so every term counts however many there are, and
+no vocabulary is gathered anywhere. Filler words are weighted down by how widespread they are.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.operators.ordered import KeyOrder
-from tallyflow.sources.scratch import cached
+from tallyflow.sources.scratch import cached, materialize
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-# The model's size, and so what Spark broadcasts, is this many terms times the subjects.
-VOCABULARY_SIZE = 5000
-# A term in more than this share of the lines, and in more than a handful, is a filler word.
-_FILLER_SHARE = 0.05
-_HANDFUL = 10
+# The model's size, and so what Spark broadcasts, is this many features times the subjects.
+FEATURES = 1 << 16
 
 
 @dataclass(frozen=True)
 class SubjectModel:
-    """A vocabulary, and a latent Dirichlet allocation over it."""
+    """Hashing, inverse document frequencies, and a latent Dirichlet allocation over the result."""
 
-    terms: CountVectorizerModel
-    allocation: LocalLDAModel
+    steps: PipelineModel
 
     def save(self, path: str) -> None:
-        self.terms.save(f"{path}/terms")
-        self.allocation.save(f"{path}/allocation")
+        self.steps.save(path)
 
     @classmethod
     def load(cls, path: str) -> "SubjectModel":
-        terms = CountVectorizerModel.load(f"{path}/terms")
-        return cls(terms, LocalLDAModel.load(f"{path}/allocation"))
-
-    def leading_words(self, count: int = 10) -> DataFrame:
-        """Each `subject` with its `leading_words`, heaviest first and separated by spaces."""
-        ranked = self.allocation.describeTopics(count).select(
-            F.col("topic").alias("subject"), F.posexplode("termIndices").alias("place", "index")
+        return cls(PipelineModel.load(path))
+
+    def leading_words(self, passages: DataFrame, count: int = 10) -> DataFrame:
+        """Each `subject` with its `leading_words` in `passages`, heaviest first, between spaces.
+
+        A feature weighs by how far the subject favors it over the other subjects. It is named by
+        its most frequent term, which gets its own share of that weight.
+        """
+        hashing, _, allocation = self.steps.stages
+        size = hashing.getNumFeatures()
+        usage = passages.select(F.explode("terms").alias("word")).groupBy("word").count()
+        # `HashingTF` places a number by the same hash as `hash` does.
+        names = usage.groupBy(F.pmod(F.hash(F.xxhash64("word")), F.lit(size)).alias("feature")).agg(
+            F.max(F.struct("count", "word"))["word"].alias("word"),
+            (F.max("count") / F.sum("count")).alias("part"),
         )
-        named = IndexToString(inputCol="index", outputCol="word", labels=self.terms.vocabulary)
+        entries = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("feature", "weight")
+        weights = allocation.describeTopics(size).select(F.col("topic").alias("subject"), entries)
+        lift = F.log("weight") - F.log(F.avg("weight").over(Window.partitionBy("feature")))
+        heaviest = Window.partitionBy("subject").orderBy(-F.col("weight") * F.col("part"), "word")
         in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-        words = F.array_join(in_order, " ").alias("leading_words")
-        return named.transform(ranked).groupBy("subject").agg(words)
+        return (
+            materialize(weights.withColumn("weight", F.col("weight") * lift))
+            .join(names, "feature")
+            .withColumn("place", F.row_number().over(heaviest))
+            .where(F.col("place") <= count)
+            .groupBy("subject")
+            .agg(F.array_join(in_order, " ").alias("leading_words"))
+        )
 
     def feed_mixes(self, passages: DataFrame) -> DataFrame:
-        """The `share` of each `subject` in the words of each `feed` that uses a known term."""
-        mixes = self.allocation.transform(self.terms.transform(passages))
+        """The `share` of each `subject` in the terms of each `feed` that has any of weight."""
+        mixes = self.steps.transform(_with_term_ids(passages))
         parts = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("subject", "part")
         weights = (
             mixes.select("feed", F.array_size("terms").alias("length"), parts)
@@ -79,19 +96,19 @@ def pool_passages(terms: DataFrame, lines_each: int = 20) -> DataFrame:
 
 
 def fit_subjects(
-    terms: DataFrame, passages: DataFrame, subjects: int = 12, passes: int = 10, seed: int = 1
+    passages: DataFrame,
+    subjects: int = 12,
+    passes: int = 10,
+    seed: int = 1,
+    features: int = FEATURES,
 ) -> SubjectModel | None:
-    """Learn from all passages in each pass; None if no term occurs in two lines."""
-    counter = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=2,
-        maxDF=max(_FILLER_SHARE * terms.count(), _HANDFUL),
-    )
-    vocabulary = counter.fit(terms)
-    if not vocabulary.vocabulary:
+    """Learn from all terms of all passages in each pass; None unless two passages have any."""
+    worded = _with_term_ids(passages).where(F.array_size("terms") > 0)
+    if worded.limit(2).count() < 2:
         return None
+    hashing = HashingTF(inputCol="term_ids", outputCol="counts", numFeatures=features)
+    counts = hashing.transform(worded)
+    rarity = IDF(inputCol="counts", outputCol="features").fit(counts)
     learner = LDA(
         k=subjects,
         seed=seed,
@@ -101,5 +118,9 @@ def fit_subjects(
         docConcentration=[0.1],
         optimizeDocConcentration=False,
     )
-    with cached(vocabulary.transform(passages).select("features")) as counts:
-        return SubjectModel(vocabulary, learner.fit(counts))
+    with cached(rarity.transform(counts).select("features")) as weighted:
+        return SubjectModel(PipelineModel([hashing, rarity, learner.fit(weighted)]))
+
+
+def _with_term_ids(passages: DataFrame) -> DataFrame:
+    return passages.withColumn("term_ids", F.transform("terms", lambda term: F.xxhash64(term)))

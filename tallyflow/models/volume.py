@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.instants import HOUR_MS, WEEK_MS, epoch_ms, floor_to
 
-# A spike or an outage counts only this far from the median of the same hour in all weeks: so many
-# standard deviations of counting noise, plus this share of that median.
+_WEEK_HOURS = WEEK_MS // HOUR_MS
+# A spike or an outage counts only this far from what the same hour holds in a median week of the
+# same level: so many standard deviations of counting noise, plus this share of it.
 _OUTLIER_DEVIATIONS = 4.0
 _OUTLIER_SHARE = 0.5
+# The level against which outliers are judged counts no hour beyond this quantile of its week.
+_LEVEL_QUANTILE = 0.98
+# From this hourly volume on, all weeks have the same say in what is usual.
+_FULL_SAY_VOLUME = 10
+# Two weeks have the same rhythm unless they differ by more than this many times counting noise.
+_NOISE_ALLOWANCE = 1.5
 
 
 def hourly_volumes(records: DataFrame) -> DataFrame:
@@ -22,49 +29,111 @@ def hourly_volumes(records: DataFrame) -> DataFrame:
     return records.groupBy(hour).agg(F.count("*").alias("volume"))
 
 
-def fit_rhythm(volumes: DataFrame, until: datetime, weeks: int = 3) -> DataFrame:
-    """Learn each `hour_of_week`'s `forecast` from the `weeks` before `until`, a full hour.
+def fit_rhythm(volumes: DataFrame, until: datetime, level_weeks: int = 3) -> DataFrame:
+    """Learn each `hour_of_week`'s `forecast` from all hours before `until`, a full hour.
 
-    A few weeks give a noisy mean per hour. Pooling them into a weekday level times an hour-of-day
-    shape is far steadier. The means are drawn toward that by the share of their distance from it
-    that the differences between weeks explain as noise.
-    """
-    end = epoch_ms(until)
-    hour, typical, mean, pooled = map(F.col, ("hour_of_week", "typical", "mean", "pooled"))
-    reach = _OUTLIER_DEVIATIONS * F.sqrt(typical + 1) + _OUTLIER_SHARE * typical
-    tamed = F.greatest(typical - reach, F.least("volume", typical + reach))
+    Each week is divided by its own level, so that growth is not taken for outliers, and all weeks
+    together give the shape. One that differs from the latest weeks by more than noise weighs less.
+    The shape is scaled to the present level, the mean of the last `level_weeks`. Hours before the
+    first record are unknown, not quiet.
 
-    def total(value: Column, *per: Column) -> Column:
-        return F.sum(value).over(Window.partitionBy(*per))
+    A few weeks give a noisy shape. Pooling it into a weekday factor times an hour-of-day factor is
+    far steadier, so it is drawn toward that by the share of the distance that noise explains.
+    """
+    week, hour, tamed, shape, weight = map(F.col, "week hour_of_week tamed shape weight".split())
+    is_recent = week < level_weeks
+    hours = _with_tamed_volume(_known_hours(volumes, epoch_ms(until)))
+    weighted = _with_weighted_shape(hours, is_recent)
+
+    mean = _ratio(F.sum(weight * shape), F.sum(weight))
+    spread = F.greatest(_ratio(F.sum(weight * shape**2), F.sum(weight)) - mean**2, F.lit(0.0))
+    effective_weeks = _ratio(F.sum(weight) ** 2, F.sum(weight**2))
+    counting_noise = _ratio(mean, F.sum(weight))
+    noise = F.when(effective_weeks >= 2, spread / (effective_weeks - 1)).otherwise(counting_noise)
+    per_hour = weighted.groupBy(hour).agg(
+        mean.alias("mean"),
+        noise.alias("noise"),
+        F.sum(F.when(is_recent, tamed)).alias("recent_volume"),
+        F.least(F.max(week) + 1, F.lit(level_weeks)).alias("recent_hours"),
+    )
+    every_hour = volumes.sparkSession.range(0, _WEEK_HOURS, 1, 1).select(F.col("id").cast("int"))
+    return _pooled_forecast(every_hour.toDF("hour_of_week").join(per_hour, "hour_of_week", "left"))
 
-    def ratio(part: Column, whole: Column) -> Column:
-        return F.zeroifnull(F.try_divide(part, whole))
 
-    by_day, by_clock = total(mean, F.floor(hour / 24)), total(mean, hour % 24)
-    noise, distance = F.col("variance") / weeks, (mean - pooled) ** 2
-    pull = F.least(ratio(total(noise / (pooled + 1)), total(distance / (pooled + 1))), F.lit(1.0))
+def forecast_week(rhythm: DataFrame, volumes: DataFrame, start: datetime) -> DataFrame:
+    """The `forecast` for each `hour_ms` of the week from `start`, beside its `actual` volume."""
+    first = epoch_ms(start)
+    hours = volumes.sparkSession.range(first, first + WEEK_MS, HOUR_MS, 1).toDF("hour_ms")
+    week = _with_volume(hours, volumes).join(rhythm, "hour_of_week")
+    return week.select("hour_ms", F.col("volume").alias("actual"), "forecast")
+
+
+def _known_hours(volumes: DataFrame, end_ms: int) -> DataFrame:
+    """From the first record on, every hour of each `week` that has any; the last week is 0."""
+    past = volumes.where(F.col("hour_ms") < end_ms)
+    weeks = past.select(F.floor((end_ms - 1 - F.col("hour_ms")) / WEEK_MS).alias("week")).distinct()
+    week_end = end_ms - F.col("week") * WEEK_MS
+    hour = F.explode(F.sequence(week_end - WEEK_MS, week_end - 1, F.lit(HOUR_MS).cast("long")))
+    hours = weeks.withColumn("hour_ms", hour)
+    return _with_volume(hours.where(F.col("hour_ms") >= past.agg(F.min("hour_ms")).scalar()), past)
+
+
+def _with_volume(hours: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Add `hour_of_week` and `volume`, which is 0 for quiet hours."""
+    hour = (F.pmod("hour_ms", F.lit(WEEK_MS)) / HOUR_MS).cast("int")
+    joined = hours.join(volumes, "hour_ms", "left")
+    return joined.withColumns({"hour_of_week": hour, "volume": F.zeroifnull("volume")})
+
+
+def _with_tamed_volume(hours: DataFrame) -> DataFrame:
+    week, volume, scale, typical = map(F.col, ("week", "volume", "scale", "typical"))
+    ceiling = F.percentile(volume, _LEVEL_QUANTILE).over(Window.partitionBy(week))
+    # Weeks with a few stray records say little, however many there are.
+    say = F.ceil(F.least(scale, F.lit(_FULL_SAY_VOLUME)) * _WEEK_HOURS)
+    usual_shape = F.percentile(volume / scale, 0.5, say).over(Window.partitionBy("hour_of_week"))
+    reach = _OUTLIER_DEVIATIONS * F.sqrt(typical + 1) + _OUTLIER_SHARE * typical
     return (
-        _every_hour(volumes, end - weeks * WEEK_MS, end)
-        .withColumn("typical", F.percentile("volume", 0.5).over(Window.partitionBy(hour)))
-        .groupBy(hour)
-        .agg(F.avg(tamed).alias("mean"), F.variance(tamed).alias("variance"))
-        .withColumn("pooled", ratio(by_day * by_clock, total(mean)))
-        .select(hour, ((1 - pull) * mean + pull * pooled).alias("forecast"))
+        hours.withColumn("ceiling", F.greatest(ceiling, F.lit(1)))
+        .withColumn("scale", _mean(F.least(volume, "ceiling"), week))
+        .withColumn("typical", scale * usual_shape)
+        .withColumn("tamed", F.greatest(typical - reach, F.least(volume, typical + reach)))
     )
 
 
-def forecast_week(rhythm: DataFrame, volumes: DataFrame, start: datetime) -> DataFrame:
-    """The `forecast` for each `hour_ms` of the week from `start`, beside its `actual` volume."""
-    week = _every_hour(volumes, epoch_ms(start), epoch_ms(start) + WEEK_MS)
-    actual = F.col("volume").alias("actual")
-    return week.join(rhythm, "hour_of_week").select("hour_ms", actual, "forecast")
-
-
-def _every_hour(volumes: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
-    """All hours of a span, with 0 for the quiet ones."""
-    hours = volumes.sparkSession.range(start_ms, end_ms, HOUR_MS, 1).toDF("hour_ms")
-    return hours.join(volumes, "hour_ms", "left").select(
-        "hour_ms",
-        (F.pmod("hour_ms", F.lit(WEEK_MS)) / HOUR_MS).cast("int").alias("hour_of_week"),
-        F.zeroifnull("volume").alias("volume"),
+def _with_weighted_shape(hours: DataFrame, is_recent: Column) -> DataFrame:
+    """Add each hour's `shape`, and its week's `weight`: one over its error as a guide to today."""
+    week, level, shape, latest = map(F.col, ("week", "level", "shape", "latest"))
+    same_hour = Window.partitionBy("hour_of_week")
+    volumes, levels = (F.sum(F.when(is_recent, x)).over(same_hour) for x in (F.col("tamed"), level))
+    noise = _ratio(F.lit(1), level) + _ratio(F.lit(1), F.col("levels"))
+    change = _mean((shape - latest) ** 2 - _NOISE_ALLOWANCE * noise, week)
+    # A change of rhythm does not average out over the weeks before it, so it counts by their age.
+    staleness = F.when(is_recent, 0).otherwise(F.greatest(change, F.lit(0)) * week**2)
+    return (
+        hours.withColumn("level", _mean(F.col("tamed"), week))
+        .withColumn("shape", _ratio(F.col("tamed"), level))
+        .withColumns({"latest": _ratio(volumes, levels), "levels": levels})
+        .withColumn("weight", level / (1 + level * staleness))
     )
+
+
+def _pooled_forecast(per_hour: DataFrame) -> DataFrame:
+    """From the week's 168 rows, in which an hour that was never seen has nulls."""
+    hour, mean, pooled = map(F.col, ("hour_of_week", "mean", "pooled"))
+    factors = (_mean(mean, part) for part in (F.floor(hour / 24), hour % 24))
+    by_day, by_clock = (F.coalesce(factor, F.lit(1.0)) for factor in factors)
+    variance = pooled + _ratio(F.lit(1), F.col("level"))
+    noise, distance = (_mean(F.try_divide(x, variance)) for x in ("noise", (mean - pooled) ** 2))
+    pull = F.least(_ratio(noise, distance), F.lit(1.0))
+    shape = F.coalesce((1 - pull) * mean + pull * pooled, pooled)
+    recent = (F.sum(name).over(Window.partitionBy()) for name in ("recent_volume", "recent_hours"))
+    facts = {"pooled": _ratio(by_day * by_clock, _mean(mean)), "level": _ratio(*recent)}
+    return per_hour.withColumns(facts).select(hour, (F.col("level") * shape).alias("forecast"))
+
+
+def _mean(value: Column, *per: Column) -> Column:
+    return F.avg(value).over(Window.partitionBy(*per))
+
+
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.zeroifnull(F.try_divide(part, whole))

@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
 from tallyflow.domain import preferences
 from tallyflow.functions.instants import HOUR_MS, WEEK_MS
 from tallyflow.models import next_color, segments, subjects, volume
+from tallyflow.sources.scratch import materialize
 from tests.support import frame, moment, numbered, record, rows_of
 
 
@@ -23,10 +25,10 @@ def test_planted_subjects_are_recognized_in_unseen_feeds(spark, tmp_path):
         rows += [record(-1, None), record(-2, "?!", "mute")]
         return subjects.line_terms(frame(spark, rows))
 
-    training = lines("old", 900)
-    subjects.fit_subjects(training, subjects.pool_passages(training), 6).save(str(tmp_path / "m"))
+    training = subjects.pool_passages(lines("old", 900))
+    subjects.fit_subjects(training, 6).save(str(tmp_path / "m"))
     model = subjects.SubjectModel.load(str(tmp_path / "m"))
-    leading = dict(rows_of(model.leading_words()))
+    leading = dict(rows_of(model.leading_words(training)))
     mixes = rows_of(model.feed_mixes(subjects.pool_passages(lines("new", 60))))
     assert {feed for feed, *_ in mixes} == {f"new {theme}" for theme in themes}
     for theme in themes:
@@ -34,9 +36,24 @@ def test_planted_subjects_are_recognized_in_unseen_feeds(spark, tmp_path):
         assert sum(share for feed, s, share in mixes if theme in feed and s in pure) > 0.9
 
 
+def test_a_subject_of_the_rarest_among_many_terms_is_found(spark):
+    draw = random.Random(3)
+    texts = []
+    for feed, n_terms, occurrences in (("common", 6_000, 10), ("rare", 9_000, 6)):
+        words = [f"{feed}{number}" for number in range(n_terms)] * occurrences
+        draw.shuffle(words)
+        texts += [(" ".join(words[at : at + 100]), feed) for at in range(0, len(words), 100)]
+    lines = frame(spark, [record(seq, *text) for seq, text in enumerate(texts)])
+    passages = materialize(subjects.pool_passages(subjects.line_terms(lines)))
+    model = subjects.fit_subjects(passages, 4)
+    leading = dict(rows_of(model.leading_words(passages)))
+    mix = rows_of(model.feed_mixes(passages).where("feed = 'rare'"), "subject", "share")
+    assert sum(share for subject, share in mix if leading[subject].count("rare") == 10) > 0.5
+
+
 def test_no_subjects_are_learned_from_nothing(spark):
     terms = subjects.line_terms(frame(spark, numbered(["only once", None, ""])))
-    assert subjects.fit_subjects(terms, subjects.pool_passages(terms)) is None
+    assert subjects.fit_subjects(subjects.pool_passages(terms)) is None
 
 
 def test_a_saved_segment_model_places_new_accounts(spark, tmp_path):
@@ -96,3 +113,37 @@ def test_a_rhythm_that_pooling_cannot_express_is_kept(spark):
     volumes = frame(spark, history, "hour_ms BIGINT, volume BIGINT")
     rhythm = rows_of(volume.fit_rhythm(volumes, moment(3 * WEEK_MS)))
     assert rhythm == [(hour, pytest.approx(usual(hour), abs=0.1)) for hour in range(168)]
+
+
+def forecasts_after(spark, history):
+    """The forecast for each hour of the week after so many whole weeks of hourly volumes."""
+    rows = [(hour * HOUR_MS, value) for hour, value in enumerate(history) if value]
+    volumes = frame(spark, rows, "hour_ms BIGINT, volume BIGINT")
+    rhythm = volume.fit_rhythm(volumes, moment(len(history) * HOUR_MS))
+    return [value for _, value in rows_of(rhythm)]
+
+
+@pytest.mark.parametrize(
+    "levels, expected",
+    [([1000, 1000, 3000], 5000 / 3), ([0, 0, 100], 100), ([300, 0, 300], 200), ([0], 0)],
+)
+def test_the_level_is_the_mean_of_the_last_weeks_since_the_log_began(spark, levels, expected):
+    history = [level for level in levels for _ in range(168)]
+    assert forecasts_after(spark, history) == pytest.approx([expected] * 168)
+
+
+def test_a_single_day_gives_every_day_its_rhythm(spark):
+    day = [10] * 8 + [100] * 16
+    assert forecasts_after(spark, [0] * 144 + day) == pytest.approx(day * 7)
+
+
+def test_older_weeks_sharpen_the_rhythm_and_do_not_drag_the_level(spark):
+    draw = np.random.default_rng(1)
+    truth = draw.uniform(10, 30, 168)
+    older, recent = draw.poisson(np.tile(truth * 400, 5)), draw.poisson(np.tile(truth, 3))
+
+    def error(*parts):
+        return np.abs(forecasts_after(spark, np.concatenate(parts).tolist()) - truth).mean()
+
+    assert error(older, recent) < 0.6 * error(recent)
+    assert error(np.full(5 * 168, 9000), recent) < 1.1 * error(recent)
