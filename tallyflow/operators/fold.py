@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.ordered import KeyOrder
-from tallyflow.sources.outputs import VERSION, Log
+from tallyflow.sources.outputs import Log
 from tallyflow.sources.scratch import materialize, scratch_folder
 
-LEG_ROWS = 250_000
+LEG_ROWS = 125_000
+# A task holds this many packed legs of a key at once.
+LEGS_PER_ROUND = 10
 
 
 @dataclass(frozen=True)
@@ -37,9 +39,9 @@ def fold_by_key(
     Keys found in `opening`, an earlier result, continue from there. Null keys are skipped.
     `rows` is read more than once and should be stored or cached.
 
-    An arbitrary step is serial within a key. So that no task holds a whole hot key, a key's rows
-    are cut into legs of `leg_rows`, and its state is handed from leg to leg through a stored
-    table. Sums, counts and maxima need none of this: see `KeyOrder.running`.
+    A hot key's rows are cut into legs of `leg_rows`, which are all sorted and packed in parallel.
+    Only the step itself is serial, as an arbitrary one must be. It runs over `LEGS_PER_ROUND` legs
+    at a time, which bounds a task's memory, and hands its state on through a stored table.
     """
     rows = rows.where(F.col(key).isNotNull()).select(key, "seq", *fold.inputs)
     state_schema = rows.select(key, fold.start.alias("_state")).schema.toNullable()
@@ -47,26 +49,30 @@ def fold_by_key(
         fields = state_schema["_state"].dataType.names
         opening = opening.select(key, F.struct(*fields).alias("_state"))
 
+    in_order = F.sort_array(F.collect_list(F.struct("seq", *fold.inputs)))
     longest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     if longest <= leg_rows:
-        return _run_leg(rows, key, fold, opening).select(key, "_state.*")
+        whole = rows.groupBy(key).agg(F.array(in_order).alias("_legs"))
+        return _advance(whole, key, fold, opening).select(key, "_state.*")
 
     numbered = KeyOrder(rows, key, "seq").running(sums={"_place": F.lit(1)})
-    leg = F.floor((F.col("_place") - 1) / leg_rows)
-    legs = materialize(numbered.withColumn("leg", leg), partition_by=["leg"])
+    leg = F.floor((F.col("_place") - 1) / leg_rows).alias("_leg")
+    legs = numbered.groupBy(key, leg).agg(in_order.alias("_rows"))
+    packed = materialize(legs.withColumn("lap", F.floor(F.col("_leg") / LEGS_PER_ROUND)), ["lap"])
+
+    in_turn = F.sort_array(F.collect_list(F.struct("_leg", "_rows")))["_rows"].alias("_legs")
     states = Log(rows.sparkSession, scratch_folder(rows.sparkSession, "fold"), state_schema)
-    for number in range((longest - 1) // leg_rows + 1):
-        states.append(_run_leg(legs.where(F.col("leg") == number), key, fold, opening), number)
-        opening = states.read_version(number)
-    last = states.read().groupBy(key).agg(F.max_by("_state", VERSION).alias("_state"))
-    return last.select(key, "_state.*")
+    for lap in range((longest - 1) // (leg_rows * LEGS_PER_ROUND) + 1):
+        due = packed.where(F.col("lap") == lap).groupBy(key).agg(in_turn)
+        states.append(_advance(due, key, fold, opening), lap)
+        opening = states.read_version(lap)
+    return states.read_latest(key).select(key, "_state.*")
 
 
-def _run_leg(rows: DataFrame, key: str, fold: Fold, opening: DataFrame | None) -> DataFrame:
-    """Advance each key's `_state` over its rows, of which there are at most a leg's worth."""
-    in_order = F.sort_array(F.collect_list(F.struct("seq", *fold.inputs)))
-    legs = rows.groupBy(key).agg(in_order.alias("_rows"))
+def _advance(packed: DataFrame, key: str, fold: Fold, opening: DataFrame | None) -> DataFrame:
+    """Each key's `_state` after its `_legs`, which are arrays of rows in order."""
     start = fold.start
     if opening is not None:
-        legs, start = legs.join(opening, key, "left"), F.coalesce("_state", start)
-    return legs.select(key, F.aggregate("_rows", start, fold.step).alias("_state"))
+        packed, start = packed.join(opening, key, "left"), F.coalesce("_state", start)
+    after = F.aggregate("_legs", start, lambda state, leg: F.aggregate(leg, state, fold.step))
+    return packed.select(key, after.alias("_state"))

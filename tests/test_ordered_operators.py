@@ -89,6 +89,21 @@ def test_folds_follow_seq_from_their_opening_state(spark, leg_rows):
     assert rows_of(result) == sorted(expected.items())
 
 
+def test_twenty_legs_take_hardly_more_jobs_than_two(spark):
+    start = F.struct(F.lit(0).cast("long").alias("last"))
+    fold = Fold(("value",), start, lambda _, row: F.struct(row["value"].alias("last")))
+    rows = spark.range(200).selectExpr("id AS seq", "'hot' AS key", "id AS value")
+
+    def jobs(leg_rows):
+        group = f"fold in legs of {leg_rows}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        assert rows_of(fold_by_key(rows, "key", fold, leg_rows=leg_rows)) == [("hot", 199)]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(leg_rows=10) <= jobs(leg_rows=100) + 4
+
+
 def test_middle_values(spark, either_slicing):
     rows = [row for row in skewed_rows() if row[1] is not None]
     groups = defaultdict(list)
