@@ -22,6 +22,7 @@ from tallyflow.sources.records import read_log
 from tallyflow.sources.scratch import scratch_scope
 from tallyflow.streaming import accounts, archive, balances, preferences, upserts, words
 from tallyflow.streaming.application import Application, Locations, catch_up, run_until
+from tallyflow.streaming.pairing import CheckpointMismatch
 from tallyflow.streaming.suite import NAMES, Suite
 
 BACKFILLS = {
@@ -55,6 +56,8 @@ WATCHERS = {
     "overdrafts": accounts.overdraft_watch,
     "activity": accounts.activity_tracker,
 }
+# The watchers whose output is keyed records, and so can go to a topic.
+PUBLISHERS = ("payments", "dedupe", "groups", "choices")
 
 Arguments = argparse.Namespace
 
@@ -86,16 +89,31 @@ def restore(spark: SparkSession, args: Arguments) -> DataFrame:
     return balances.restore_accounts(spark, at)
 
 
+def replay(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Repair quarantined transactions and publish them again; show those beyond repair."""
+    at = Locations(None, *_folders(args, "balances"))
+    _require(balances.balance_log(spark, at).folder)
+    return balances.replay_quarantine(spark, at, args.to)
+
+
+def compact_choices(spark: SparkSession, args: Arguments) -> None:
+    """Cut the preference application's log of choices down for new readers, even while it runs."""
+    at = Locations(None, *_folders(args, "preferences"))
+    _require(preferences.choice_log(spark, at).folder)
+    preferences.compact_choices(spark, at)
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Run or resume one of the further streaming applications."""
-    at = Locations(args.input, args.output, args.checkpoint, batch_bytes=args.batch_bytes)
+    at = Locations(args.input, args.output, args.checkpoint, args.to, args.batch_bytes)
     _run([WATCHERS[args.name](spark, at)], args.every)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Append raw logs to an archive by log and day."""
     inputs = {name: _source(source) for name, source in args.log}
-    _run([archive.archiver(spark, inputs, args.output, args.checkpoint)], args.every)
+    archiver = archive.archiver(spark, inputs, args.output, args.checkpoint, args.batch_bytes)
+    _run([archiver], args.every)
 
 
 def demo(spark: SparkSession, args: Arguments) -> None:
@@ -151,7 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run, *folders: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        title = run.__name__.replace("_", "-")
+        sub = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         if names:
             sub.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
@@ -165,8 +184,12 @@ def build_parser() -> argparse.ArgumentParser:
         streaming.add_argument(f"--{name}-to", type=Topic.parse, metavar="TOPIC")
     command(snapshot, "output", "checkpoint")
     command(restore, "output", "checkpoint")
+    replaying = command(replay, "output", "checkpoint")
+    replaying.add_argument("--to", required=True, type=_source, help="path or topic")
+    command(compact_choices, "output", "checkpoint")
     watching = command(watch, "output", "checkpoint", names=list(WATCHERS))
     watching.add_argument("--input", required=True, type=_source, help="path or topic")
+    watching.add_argument("--to", type=Topic.parse, metavar="TOPIC", help=", ".join(PUBLISHERS))
     ingesting = command(ingest, "output", "checkpoint")
     ingesting.add_argument(
         "--log", required=True, action="append", nargs=2, metavar=("NAME", "INPUT")
@@ -186,7 +209,6 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", metavar="PATH", help="keep the result as a table")
     for sub in (streaming, watching, ingesting):
         sub.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "10 seconds"')
-    for sub in (streaming, watching):
         sub.add_argument("--batch-bytes", type=int, metavar="N", help="input size per batch")
     for sub in (streaming, backfilling):
         sub.add_argument("--strict", action="store_true", help="stop at a fatal record")
@@ -202,11 +224,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("name the input of at least one application")
     if args.run is train and args.name in PREDICTORS and args.until is None:
         parser.error(f"{args.name} needs --until")
+    if args.run is watch and args.to and args.name not in PUBLISHERS:
+        parser.error(f"{args.name} has no records to send to a topic")
     spark = open_session()
     with scratch_scope(spark):
         try:
             result = args.run(spark, args)
-        except (FatalRecordError, FileNotFoundError) as problem:
+        except (CheckpointMismatch, FatalRecordError, FileNotFoundError) as problem:
             parser.exit(1, f"{parser.prog}: {problem}\n")
         if result is not None:
             result.show(truncate=60)

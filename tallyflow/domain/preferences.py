@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.instants import utc_date
 from tallyflow.functions.text import split_fields
+from tallyflow.operators.fold import Fold
 from tallyflow.operators.ordered import KeyOrder
 from tallyflow.operators.records import with_column_once
 from tallyflow.operators.screening import accepted, screen
@@ -64,6 +65,24 @@ def current_preferences(choices: DataFrame) -> DataFrame:
     )
 
 
+def streak_fold() -> Fold:
+    """How long a user sticks to one color: the last `streak`, the `longest`, and how many."""
+
+    def step(user: Column, choice: Column) -> Column:
+        stays = user["color"].eqNullSafe(choice["record_value"])
+        streak = F.when(stays, user["streak"] + 1).otherwise(1)
+        return F.struct(
+            choice["record_value"].alias("color"),
+            streak.alias("streak"),
+            F.greatest(user["longest"], streak).alias("longest"),
+            (user["streaks"] + (~stays).cast("long")).alias("streaks"),
+        )
+
+    counters = (F.lit(0).cast("long").alias(name) for name in ("streak", "longest", "streaks"))
+    start = F.struct(F.lit(None).cast("string").alias("color"), *counters)
+    return Fold(("record_value",), start, step)
+
+
 def daily_counts(choices: DataFrame, colors: Sequence[str] = COLORS) -> DataFrame:
     """How many users `n` held each `color` at the end of each `log_day` that has a choice.
 

@@ -1,10 +1,11 @@
 """Transactions from a log of JSON records such as {"name":"Ann","amount":1.25,"time":"...Z"}.
 
 This module decides what every balance job accepts. The name in the payload is the account,
-exactly as written, whatever the record's key. Each `seq` counts once.
+exactly as written, whatever the record's key. Each `seq` counts once. A rejected record may come
+again repaired, under the same `seq`, and then counts for the first time.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.instants import format_instant, parse_instant
@@ -13,6 +14,7 @@ from tallyflow.functions.json_text import (
     json_members,
     json_object,
     json_string,
+    respell_strictly,
     scalar_text,
 )
 from tallyflow.functions.numbers import parse_double, parse_money, round_to_cents
@@ -62,7 +64,13 @@ def screen_transactions(records: DataFrame) -> DataFrame:
 
 def screen_once(records: DataFrame, *parsed: str) -> DataFrame:
     """The screened log without copies, cut down to the `parsed` columns and what is rejected."""
-    return drop_copies(slim(screen_transactions(records), *parsed))
+    screened = slim(screen_transactions(records), *parsed)
+    return drop_copies(screened, is_variant=F.col("reason").isNotNull())
+
+
+def account_names(records: DataFrame) -> DataFrame:
+    """The `name` in each record, usable or not, at less cost than screening it."""
+    return with_payload(records).select(scalar_text(F.col("payload.name")).alias("name"))
 
 
 def accepted_transactions(records: DataFrame, *columns: str) -> DataFrame:
@@ -71,33 +79,19 @@ def accepted_transactions(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def repair_transactions(quarantined: DataFrame) -> DataFrame:
-    """The quarantined records that a lenient reader would take, with a strict `repaired` value.
+    """The quarantined records that a lenient reader would take, as strict ones keyed by name.
 
     Some senders use single quotes, leave member names bare, or wrap a value in an array of one.
-    A repaired value must be published under a new `seq`, as the old one counts as seen.
+    Name, amount and time keep every character. `seq`, `record_ts` and `reason` stay as they were.
     """
-    lenient = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
-    schema = ", ".join(f"{member} STRING" for member in PAYLOAD)
-
-    def unwrapped(member: str) -> Column:
-        text = F.col("loose")[member]
-        items = F.from_json(text, "ARRAY<STRING>")
-        return F.when(F.array_size(items) == 1, F.get(items, 0)).otherwise(text)
-
-    def as_string(member: str) -> Column:
-        return F.when(~F.col(member).rlike(r"\A[\[{]"), json_string(F.col(member)))
-
-    value = json_object(name=as_string("name"), amount=F.col("amount"), time=as_string("time"))
-    # `from_json` would pass over a second object, so the only closing brace must end the text.
-    rewritten = (
-        quarantined.where(F.col("record_value").rlike(r"\A[^}]*\}\s*\z"))
-        .transform(with_column_once, "loose", F.from_json("record_value", schema, lenient))
-        .withColumns({member: unwrapped(member) for member in PAYLOAD})
-        .where(parse_money(F.col("amount")).isNotNull())
-        .select("seq", "record_ts", F.col("reason").alias("fault"), value.alias("record_value"))
+    respelled = quarantined.withColumn(
+        "record_value", respell_strictly(F.col("record_value"), PAYLOAD)
     )
-    usable = accepted(screen_transactions(rewritten))
-    return usable.selectExpr("seq", "fault AS reason", "name", "record_value AS repaired")
+    name, amount, time = (scalar_text(F.col("payload")[member]) for member in PAYLOAD)
+    value = json_object(name=json_string(name), amount=amount, time=json_string(time))
+    is_usable = (name != "") & parse_money(amount).isNotNull() & time.isNotNull()
+    usable = with_payload(respelled).where(is_usable)
+    return usable.withColumns({"record_key": name, "record_value": value}).drop("payload")
 
 
 def extract_texts(records: DataFrame) -> DataFrame:

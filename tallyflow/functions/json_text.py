@@ -6,6 +6,7 @@ or the string "[1]" from an array. `json_members` prepares the text so that none
 """
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -26,6 +27,12 @@ _NEXT_SCALAR = (
     rf'(?:(:){_SPACE}"({_STRING_BODY})"|:{_SPACE}({_LITERAL}))'
 )
 
+# A string in either kind of quotes, a bare member name with its colon, or a run of anything else.
+_BARE_NAME = r"[\p{L}\p{N}_$]++"
+_LOOSE_TOKEN = (
+    rf"""(?s)"{_STRING_BODY}"|'(?:[^'\\]++|\\.)*+'|{_BARE_NAME}(?:{_SPACE}:)?|['"].*+|."""
+)
+
 _END = "_end_of_text"
 _CORRUPT = "_corrupt_text"
 _UNLIMITED = str(2**31 - 1)
@@ -53,6 +60,28 @@ def json_members(text: Column, names: Sequence[str]) -> Column:
     return F.when(is_compact, _cut_members(text, names)).otherwise(_parse_members(text, names))
 
 
+def respell_strictly(text: Column, names: Sequence[str]) -> Column:
+    """Loosely written JSON with strict quotes; whatever is not loose stays as it is, to the digit.
+
+    Single-quoted strings and bare member names get double quotes, and a member among `names` whose
+    value is an array of one scalar gets that scalar.
+    """
+
+    def strict(token: Column) -> Column:
+        body = F.substring(token, 2, F.length(token) - 2)
+        # Escapes are passed over in pairs, so that a backslash before a quote is read correctly.
+        plain = F.regexp_replace(body, r"(?s)\\(')|(\\.)", "$1$2")
+        escaped = F.regexp_replace(plain, rf'(?s)\G({_STRING_BODY})"', r'$1\\"')
+        return F.when(token.rlike(r"(?s)\A'(?:[^'\\]++|\\.)*+'\z"), quoted(escaped)).otherwise(
+            F.regexp_replace(token, rf"\A({_BARE_NAME}){_SPACE}:\z", '"$1":')
+        )
+
+    tokens = F.regexp_extract_all(text, F.lit(_LOOSE_TOKEN), 0)
+    member = rf'"(?:{"|".join(map(re.escape, names))})"{_SPACE}:{_SPACE}'
+    wrapped = rf'({member})\[{_SPACE}("{_STRING_BODY}"|{_LITERAL}){_SPACE}\]|("{_STRING_BODY}")'
+    return F.regexp_replace(F.array_join(F.transform(tokens, strict), ""), wrapped, "$1$2$3")
+
+
 def is_string(member: Column) -> Column:
     """Whether a field of `json_members` holds a JSON string."""
     return member.startswith('"')
@@ -67,11 +96,11 @@ def scalar_text(member: Column) -> Column:
 
 
 def json_string(text: Column) -> Column:
-    """Text as a JSON string, escaping only quotes, backslashes and control characters."""
+    """Text as a JSON string, escaping only quotes, backslashes, controls and line separators."""
     escaped = text
-    for character in ["\\", '"', *map(chr, range(0x20))]:
+    for character in ["\\", '"', "\u2028", "\u2029", *map(chr, range(0x20))]:
         escaped = F.replace(escaped, F.lit(character), F.lit(json.dumps(character)[1:-1]))
-    body = F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(text)
+    body = F.when(text.rlike(r'["\\\x00-\x1f\x{2028}\x{2029}]'), escaped).otherwise(text)
     return quoted(body)
 
 

@@ -1,8 +1,9 @@
 """Taking over a predecessor's state and adding new input to it, load by load.
 
 The result is a keyed table at `<output>/table`. A row's `outcome` is 'kept' as taken over, or
-'inserted' or 'updated' by the last load that touched it. A load commits the `seq` of its records
-together with its changes, so input that is loaded again, wholly or in part, counts once.
+'inserted' or 'updated' by the last load that touched it. A load commits the `seq` of its usable
+records together with its changes, so input that is loaded again, wholly or in part, counts once. It
+reads only the receipts in its own range of `seq`, and shuffles only the rows of its own keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from tallyflow.domain import balances, counts, transactions, words
 from tallyflow.operators.dedupe import drop_copies
 from tallyflow.operators.screening import QUARANTINED, accepted, rejected, slim
-from tallyflow.sources.outputs import KeyedTable, Log, write_table
+from tallyflow.sources.outputs import KeyedTable, Log, not_among, write_table
 from tallyflow.sources.records import WIRE_RECORD, read_log, use_all_cores
-from tallyflow.sources.scratch import cached
+from tallyflow.sources.scratch import cached, materialize
 
 
 def balance_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -32,10 +33,11 @@ def take_over_balances(spark: SparkSession, source: str, output: str) -> None:
 def merge_transactions(spark: SparkSession, source: str, output: str) -> None:
     """Add the transactions that the account table has not seen yet."""
     table = balance_table(spark, output)
-    records = transactions.screen_once(use_all_cores(read_log(spark, source)), *balances.INPUTS)
-    with cached(records.join(table.receipts(), "seq", "left_anti")) as screened:
-        totals = balances.account_balances(accepted(screened))
-        _merge(table, totals, screened, output, sums=["n", "balance"], maxima=["time_ms"])
+    log = read_log(spark, source)
+    records = transactions.screen_once(use_all_cores(log), *balances.INPUTS)
+    screened = materialize(not_among(records, table.receipts(), "seq", ids=log))
+    totals = balances.account_balances(accepted(screened))
+    _merge(table, totals, screened, output, sums=["n", "balance"], maxima=["time_ms"])
 
 
 def word_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -56,10 +58,13 @@ def take_over_word_counts(
 def merge_lines(spark: SparkSession, source: str, output: str) -> None:
     """Add the words of the lines that the count table has not seen yet."""
     table = word_table(spark, output)
-    lines = use_all_cores(read_log(spark, source)).join(table.receipts(), "seq", "left_anti")
-    with cached(words.screen_lines(lines)) as screened:
-        totals = words.count_words(words.tokenize(screened))
-        _merge(table, totals, screened, output, sums=["n"], maxima=[])
+    lines = read_log(spark, source)
+    # Ids alone tell whether the load overlaps an earlier one. Only then does its text need a join.
+    unseen = materialize(not_among(lines.select("seq"), table.receipts(), "seq"))
+    if unseen.count() < lines.count():
+        lines = materialize(lines.join(unseen, "seq", "left_semi"))
+    totals = words.count_words(words.tokenize(use_all_cores(lines)))
+    _merge(table, totals, words.screen_lines(lines), output, sums=["n"], maxima=[])
 
 
 def _take_over(table: KeyedTable, opening: DataFrame, screened: DataFrame, output: str) -> None:
@@ -77,13 +82,15 @@ def _merge(
     sums: list[str],
     maxima: list[str],
 ) -> None:
-    if screened.isEmpty():
+    if not rejected(screened).isEmpty():
+        quarantine = Log(screened.sparkSession, f"{output}/quarantine", QUARANTINED)
+        quarantine.append_missing(rejected(screened), "seq")
+    if accepted(screened).isEmpty():
         return
-    quarantine = Log(screened.sparkSession, f"{output}/quarantine", QUARANTINED)
-    quarantine.append_missing(rejected(screened), "seq")
 
-    version = table.next_version()
-    stored = table.read(before=version).select(*table.keys, F.struct(*sums, *maxima).alias("old"))
+    version, totals = table.next_version(), materialize(totals)
+    touched = table.lookup(totals.select(*table.keys), before=version, at_most=totals.count())
+    stored = touched.select(*table.keys, F.struct(*sums, *maxima).alias("old"))
     old = F.col("old")
     changes = totals.join(stored, table.keys, "left").select(
         *table.keys,
@@ -91,4 +98,4 @@ def _merge(
         *(F.greatest(name, old[name]).alias(name) for name in maxima),
         F.when(old.isNull(), "inserted").otherwise("updated").alias("outcome"),
     )
-    table.upsert(changes, version, receipt=screened.select("seq"))
+    table.upsert(changes, version, receipt=accepted(screened).select("seq"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.domain import payments
 from tallyflow.operators.screening import accepted
-from tallyflow.sources.outputs import Log
+from tallyflow.sources.outputs import Log, not_among
 from tallyflow.sources.records import PAYMENT, read_log
 from tallyflow.sources.scratch import cached
 
@@ -24,8 +24,11 @@ def publish_payments(spark: SparkSession, source: str, output: str) -> DataFrame
     """Append each payment that is neither published nor held back yet; return the whole log."""
     log, held_back = transaction_log(spark, output), held_back_log(spark, output)
     settled = log.read().select("payment_id").union(held_back.read().select("payment_id"))
-    firsts = payments.screen_payments(read_log(spark, source, PAYMENT))
-    with cached(firsts.join(settled, "payment_id", "left_anti")) as pending:
+    attempts = read_log(spark, source, PAYMENT)
+    firsts = payments.screen_payments(attempts)
+    if held_back.next_version():
+        firsts = not_among(firsts, settled, "payment_id", ids=attempts)
+    with cached(firsts) as pending:
         if not pending.isEmpty():
             held_back.append(pending.where(F.col("reason").isNotNull()))
             log.append(payments.encode_payments(accepted(pending)))

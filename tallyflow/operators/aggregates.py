@@ -39,17 +39,15 @@ def heavy_keys(rows: DataFrame, key: str, one_in: int = 100) -> DataFrame:
     return counts.where(F.col("n") * one_in >= total).withColumn("share", F.col("n") / total)
 
 
-def changed_totals(
+def updated_totals(
     deltas: DataFrame, before: DataFrame, key: str, sums: Sequence[str]
 ) -> DataFrame:
-    """The totals from `before` plus signed `deltas`, for the keys that are new or have changed."""
-    net = deltas.groupBy(key).agg(*(F.sum(name).alias(name) for name in sums))
-    old = F.col("_old")
-    has_changed = old.isNull()
-    for name in sums:
-        has_changed |= F.col(name) != 0
-    return (
-        net.join(before.select(key, F.struct(*sums).alias("_old")), key, "left")
-        .where(has_changed)
-        .select(key, *((F.col(name) + F.zeroifnull(old[name])).alias(name) for name in sums))
+    """The totals from `before` plus signed `deltas`. `is_changed` marks new and changed ones."""
+    both = deltas.withColumn("_is_delta", F.lit(True)).unionByName(
+        before.select(key, *sums, F.lit(False).alias("_is_delta"))
     )
+    is_changed = F.bool_and("_is_delta")
+    for name in sums:
+        is_changed |= F.sum(F.when(F.col("_is_delta"), F.col(name)).otherwise(0)) != 0
+    totals = (F.sum(name).alias(name) for name in sums)
+    return both.groupBy(key).agg(*totals, is_changed.alias("is_changed"))

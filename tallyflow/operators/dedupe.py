@@ -1,22 +1,26 @@
 """Turning at-least-once delivery into one row per id."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.wire import encode_long
 
 
-def drop_copies(records: DataFrame) -> DataFrame:
+def drop_copies(records: DataFrame, is_variant: Column | None = None) -> DataFrame:
     """One row per `seq`, given that rows with equal `seq` are equal throughout.
 
+    Where a `seq` may have two different rows that both count, `is_variant` tells them apart.
+
     Select the columns that are needed first, since all are shuffled. A stream remembers every
     `seq` and uses no watermark, because a copy may come any time later.
     """
-    if records.isStreaming:
-        # Big-endian ids reach the state store in about their sort order, which it writes faster.
-        keyed = _thin_out_copies(records).withColumn("_id", encode_long(F.col("seq")))
-        return keyed.dropDuplicates(["_id"]).drop("_id")
-    return records.distinct()
+    if not records.isStreaming:
+        return records.distinct()
+    # Big-endian ids reach the state store in about their sort order, which it writes faster.
+    own_id = encode_long(F.col("seq"))
+    if is_variant is not None:
+        own_id = F.when(is_variant, F.concat(own_id, F.lit(b"+"))).otherwise(own_id)
+    return _thin_out_copies(records.withColumn("_id", own_id)).dropDuplicates(["_id"]).drop("_id")
 
 
 def first_attempts(attempts: DataFrame, id_column: str) -> DataFrame:
@@ -48,7 +52,7 @@ def _thin_out_copies(records: DataFrame) -> DataFrame:
         import numpy as np
 
         for batch in batches:
-            _, firsts = np.unique(batch.column("seq").to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            ids = batch.column("_id").dictionary_encode().indices.to_numpy()
+            yield batch.take(np.unique(ids, return_index=True)[1])
 
     return records.mapInArrow(thin_out, records.schema)

@@ -4,7 +4,7 @@ Events are first reduced to one span per key and gap-wide stretch of time. The w
 spans thus sees a number of rows per key that the calendar bounds, however hot the key is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.instants import floor_to
@@ -21,6 +21,12 @@ def activity_spans(events: DataFrame, key: str, gap_ms: int) -> DataFrame:
     return spans.select(key, "start_ms", "end_ms", "n", "total")
 
 
+def stretches(start_ms: Column, end_ms: Column, gap_ms: int) -> Column:
+    """One row for each gap-wide `stretch` of time that a span touches, named by its start."""
+    starts = F.sequence(floor_to(start_ms, gap_ms), end_ms, F.lit(gap_ms).cast("long"))
+    return F.explode(starts).alias("stretch")
+
+
 def join_spans(spans: DataFrame, key: str, gap_ms: int) -> DataFrame:
     """Merge spans that overlap or lie at most `gap_ms` apart. Sessions are spans again."""
     in_order = Window.partitionBy(key).orderBy("start_ms", "end_ms")

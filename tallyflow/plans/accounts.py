@@ -1,13 +1,12 @@
 """Reports, live tables and models on the accounts of `bank_transactions`."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.domain import accounts, balances
-from tallyflow.domain.transactions import screen_transactions
+from tallyflow.domain.transactions import accepted_transactions, screen_transactions
 from tallyflow.jobs import backfills, training
 from tallyflow.operators.screening import accepted
 from tallyflow.plans.common import (
@@ -23,9 +22,10 @@ from tallyflow.plans.common import (
     run_on,
     run_through,
 )
-from tallyflow.sources.outputs import VERSION
+from tallyflow.sources.files import VERSION
 from tallyflow.sources.scratch import scratch_folder
 from tallyflow.streaming import accounts as live
+from tallyflow.streaming import folds
 
 
 def top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +109,10 @@ def overdraft_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_by_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live balances that decline every transaction that would overdraw them."""
     fold, replay = balances.no_overdraft_fold(), in_log_order(spark, data_dir, "bank_transactions")
-    at = run_on(spark, partial(live.account_folder, fold=fold), replay)
-    return as_doubles(live.fold_log(spark, at, fold).read_latest("name"))
+    at = new_locations(spark, replay.inbox)
+    rows = accepted_transactions(at.stream(spark), "name", *fold.inputs)
+    run_through(folds.key_folder(spark, at, rows, "name", fold), replay)
+    return as_doubles(folds.fold_log(spark, at, rows, "name", fold).read_latest("name"))
 
 
 def approx_active_accounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

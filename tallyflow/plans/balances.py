@@ -22,6 +22,7 @@ from tallyflow.plans.common import (
     run_on,
     run_through,
 )
+from tallyflow.sources.files import VERSION
 from tallyflow.sources.replay import Replay
 from tallyflow.sources.scratch import materialize, scratch_folder
 from tallyflow.streaming import balances as live
@@ -126,6 +127,21 @@ def restore_balances_stream(
     return as_doubles(published.join(restored, "name", "left").fillna({"restored_n": 0}))
 
 
+def replay_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts after the quarantine was repaired and replayed, and what each `recovered`."""
+    replay = Replay.at_once(load_to_parse(spark, data_dir, "bank_transactions"))
+    at = run_on(spark, live.balance_keeper, replay)
+    log = live.balance_log(spark, at)
+    first_after_repair = log.next_version()
+    live.replay_quarantine(spark, at, destination=replay.inbox)
+    live.balance_keeper(spark, at).catch_up()
+
+    later = log.read().where(F.col(VERSION) >= first_after_repair)
+    recovered = later.groupBy("record_key").count().toDF("name", "recovered")
+    published = live.published_balances(spark, at).select("name", "n", "balance", "time_ms")
+    return as_doubles(published.join(recovered, "name", "left").fillna({"recovered": 0}))
+
+
 def payments_to_balances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producer and the balance application end to end, joined only by the log between them."""
     replay = in_log_order(spark, data_dir, "payment_sends")

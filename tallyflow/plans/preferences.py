@@ -3,20 +3,26 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.domain import preferences
 from tallyflow.jobs import backfills, training
 from tallyflow.plans.common import (
+    EARLIER_STATE,
     HOLDOUT_START,
     in_any_order,
     in_log_order,
     load,
     load_choices,
     log_path,
+    new_locations,
     run_on,
+    run_through,
 )
-from tallyflow.sources.outputs import VERSION
+from tallyflow.sources.files import VERSION
+from tallyflow.sources.replay import Replay
 from tallyflow.sources.scratch import materialize, scratch_folder
+from tallyflow.streaming import archive, folds
 from tallyflow.streaming import preferences as live
 
 
@@ -83,3 +89,43 @@ def retraction_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Every single change of the color counts, published live."""
     at = run_on(spark, live.retraction_publisher, in_log_order(spark, data_dir, "color_lines"))
     return live.retraction_log(spark, at).read().drop(VERSION)
+
+
+def choice_streaks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each user sticks to one color, folded live from their choices."""
+    fold, replay = preferences.streak_fold(), in_log_order(spark, data_dir, "color_lines")
+    at = new_locations(spark, replay.inbox)
+    choices = preferences.choices_in(preferences.screen_lines(at.stream(spark)))
+    rows = choices.withColumnRenamed("record_key", "user_name")
+    run_through(folds.key_folder(spark, at, rows, "user_name", fold), replay)
+    return folds.fold_log(spark, at, rows, "user_name", fold).read_latest("user_name")
+
+
+def compacted_choices_stream(
+    spark: SparkSession, data_dir: str, cut: datetime = EARLIER_STATE
+) -> DataFrame:
+    """What a new reader gets of a log of choices that was compacted at `cut` and stayed in use.
+
+    Beside each choice are whether it is its user's latest, and its color's last published count.
+    """
+    replay = Replay(load(spark, data_dir, "color_lines"), F.col("record_ts") >= cut)
+    at = new_locations(spark, replay.inbox)
+    counter = live.preference_counter(spark, at)
+    replay.deliver(0)
+    counter.catch_up()
+    live.compact_choices(spark, at)
+    run_through(counter, replay)
+
+    reader = new_locations(spark, live.choice_log(spark, at).folder.path)
+    archive.archiver(spark, {"choices": reader.input}, reader.output, reader.checkpoint).catch_up()
+    received = archive.read_archive(spark, reader.output).selectExpr(
+        "seq", "record_key AS user_name", "record_value AS color"
+    )
+    latest = materialize(received.groupBy("user_name").agg(F.max("seq").alias("seq")))
+    counts = materialize(live.published_preference_counts(spark, at).selectExpr("color", "n"))
+    return (
+        received.join(latest.select("seq", F.lit(True).alias("is_current")), "seq", "left")
+        .join(counts, "color")
+        .selectExpr("seq", "user_name", "color", "is_current IS NOT NULL", "n")
+        .toDF("seq", "user_name", "color", "is_current", "color_n")
+    )

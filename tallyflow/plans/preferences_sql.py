@@ -49,3 +49,22 @@ SELECT previous_color AS from_color, color AS to_color, count(*) AS n,
        count(DISTINCT user_name) AS n_users,
        count(*) / sum(count(*)) OVER (PARTITION BY previous_color) AS share
 FROM choices WHERE previous_color IS NOT NULL GROUP BY previous_color, color"""
+
+CHOICE_STREAKS = f"""
+WITH {CHOICES},
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE previous_color IS DISTINCT FROM color)
+                  OVER (PARTITION BY user_name ORDER BY seq) AS nth
+    FROM choices),
+runs AS (SELECT user_name, nth, color, count(*) AS n FROM numbered GROUP BY ALL)
+SELECT user_name, arg_max(color, nth) AS color, arg_max(n, nth) AS streak, max(n) AS longest,
+       count(*) AS streaks
+FROM runs GROUP BY user_name"""
+
+COMPACTED_CHOICES = f"""
+WITH {CHOICES},
+cut AS (SELECT *, {LOG_DAY} >= DATE '2025-03-17' AS is_later FROM choices),
+kept AS (
+    SELECT seq, user_name, color, seq = max(seq) OVER (PARTITION BY user_name) AS is_current
+    FROM cut QUALIFY is_later OR seq = max(seq) OVER (PARTITION BY user_name, is_later))
+SELECT *, count(*) FILTER (WHERE is_current) OVER (PARTITION BY color) AS color_n FROM kept"""

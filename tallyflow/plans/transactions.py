@@ -22,7 +22,8 @@ def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected transactions that are only loosely written, spelled again as strict JSON."""
     screened = transactions.screen_transactions(load_to_parse(spark, data_dir, "bank_transactions"))
-    return transactions.repair_transactions(drop_copies(rejected(screened)))
+    repaired = transactions.repair_transactions(drop_copies(rejected(screened)))
+    return repaired.selectExpr("seq", "reason", "record_key AS name", "record_value AS repaired")
 
 
 def extract_json_text(spark: SparkSession, data_dir: str) -> DataFrame:

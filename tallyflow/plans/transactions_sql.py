@@ -10,9 +10,11 @@ from tallyflow.plans.common_sql import (
     number,
 )
 
+_NAME_JSON = r"""replace(replace(
+    CAST(to_json(customer_name) AS VARCHAR), chr(8232), '\u2028'), chr(8233), '\u2029')"""
 # The JSON text of a row with customer_name, a rounded amount below 1e16, and paid_ms.
 _TRANSACTION_JSON = rf"""
-'{{"name":' || coalesce(CAST(to_json(customer_name) AS VARCHAR), 'null')
+'{{"name":' || coalesce({_NAME_JSON}, 'null')
 || ',"amount":' || coalesce(
     CASE WHEN abs(amount) < 1e7 THEN CAST(amount AS VARCHAR)
          ELSE regexp_replace(replace(CAST(amount AS VARCHAR), '.', ''), '(\d)(\d+?)0*$', '\1.\2')

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.operators import upserts
 from tallyflow.plans.common import EARLIER_STATE, in_any_order, load, run_on
 from tallyflow.sources.outputs import write_table
+from tallyflow.sources.records import read_log
 from tallyflow.sources.scratch import scratch_folder
 from tallyflow.streaming import upserts as live
 
@@ -25,9 +26,10 @@ def regroup_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log cut down to each key's last record, keeping the last day's deletes."""
     compacted = upserts.compact_log(load(spark, data_dir, "color_updates"))
-    stored = write_table(compacted, scratch_folder(spark, "compacted"))
+    output = scratch_folder(spark, "compacted")
+    write_table(compacted, output)
     record_ms = F.unix_millis("record_ts").alias("record_ms")
-    return stored.select("record_key", "seq", "record_value", record_ms)
+    return read_log(spark, output).select("record_key", "seq", "record_value", record_ms)
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:

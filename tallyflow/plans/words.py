@@ -9,7 +9,8 @@ from tallyflow.jobs import backfills, merges, training
 from tallyflow.operators.dedupe import drop_copies
 from tallyflow.operators.screening import upsert_outcome
 from tallyflow.plans.common import in_any_order, load, load_to_parse, log_path, run_on
-from tallyflow.sources.outputs import VERSION, write_table
+from tallyflow.sources.files import VERSION
+from tallyflow.sources.outputs import write_table
 from tallyflow.sources.replay import Replay
 from tallyflow.sources.scratch import scratch_folder
 from tallyflow.streaming import words as live

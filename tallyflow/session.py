@@ -1,6 +1,5 @@
 """Session settings. The library works with any session and never overrides what a user has set."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,8 +7,6 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_SETTING = "spark.tallyflow.hotKeyRows"
 
-_changing_settings = threading.RLock()
-
 
 def open_session(name: str = "tallyflow") -> SparkSession:
     """The session that `spark-submit` describes, or else a local one, without a web page."""
@@ -39,15 +36,14 @@ def local_defaults(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one block, those of the settings that the user has not chosen."""
-    with _changing_settings:
-        missing = _unset(spark, defaults)
-        for key, value in missing.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+    missing = _unset(spark, defaults)
+    for key, value in missing.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
 
 
 def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:

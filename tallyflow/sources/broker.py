@@ -1,7 +1,7 @@
 """Apache Kafka topics as record logs. Needs Spark's `spark-sql-kafka-0-10` package."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.wire import decode_long, encode_long
 from tallyflow.operators.ordered import KeyOrder
+from tallyflow.session import hot_key_rows
+from tallyflow.sources.scratch import materialize
 
 SEQ_HEADER = "seq"
 MAX_PARTITIONS = 2**16
+# The connector limits a batch by its number of messages, so bytes are converted at this rate.
+_BYTES_PER_MESSAGE = 256
 
 # Producer settings under which a retried send is stored once and in order.
 _PRODUCER = {"kafka.enable.idempotence": "true", "kafka.acks": "all"}
@@ -54,23 +58,28 @@ class Topic:
             **self.options,
         }
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
         """The topic's text records, from the earliest offset unless progress is saved."""
-        return from_messages(self.consume(spark))
+        if batch_bytes is None:
+            return from_messages(self.consume(spark))
+        limit = {"maxOffsetsPerTrigger": str(max(batch_bytes // _BYTES_PER_MESSAGE, 1))}
+        return replace(self, options={**limit, **self.options}).stream(spark)
 
     def send(self, records: DataFrame) -> None:
         """Publish stored records at least once. Without a `seq`, each key may have only one.
 
-        A key's records are sent in `seq` order, except that a hot key's slices go out side by
-        side. Each key's newest record is held back until all others are sent, so that it is the
-        one that compaction keeps and that a reader of the topic as a table ends on.
+        A key's records are sent in `seq` order. So that no task holds a whole hot key, they go out
+        in turns of `spark.tallyflow.hotKeyRows` per key, and a turn ends before the next begins.
         """
         if "seq" not in records.columns:
             self.produce(to_messages(records))
             return
-        ordered = KeyOrder(records, "record_key", "seq").following(_next=F.col("seq"))
-        for turn in (F.col("_next").isNotNull(), F.col("_next").isNull()):
-            self.produce(to_messages(ordered.where(turn).sortWithinPartitions("seq")))
+        placed = KeyOrder(records, "record_key", "seq").running(sums={"_place": F.lit(1)})
+        turn = F.floor((F.col("_place") - 1) / hot_key_rows(records.sparkSession))
+        turns = materialize(placed.withColumn("turn", turn), partition_by=["turn"])
+        for number in range((turns.agg(F.max("turn")).first()[0] or 0) + 1):
+            due = turns.where(F.col("turn") == number).repartition("record_key")
+            self.produce(to_messages(due.sortWithinPartitions("seq")))
 
     def consume(self, spark: SparkSession) -> DataFrame:
         """The connector's stream of raw messages."""

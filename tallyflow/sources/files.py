@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# The label of the numbered subfolders in which logs and tables keep their writes.
+VERSION = "version"
+
 
 class Folder:
     """A folder, named by a path or URI, that need not exist yet."""
@@ -35,15 +38,16 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def numbered(self, label: str) -> list[int]:
-        """The numbers of the subfolders named `label=number`, in rising order."""
+    def numbered(self, label: str | None = None) -> list[int]:
+        """The numbers of the entries named `label=number`, or just `number`, in rising order."""
         if not self.exists():
             return []
         entries = self._files.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # Fetched as one text, since asking for each name is a call of its own into the JVM.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(map(int, re.findall(rf"/{label}=(-?\d+)[,}}]", listing)))
+        name = rf"{label}=(-?\d+)" if label else r"(\d+)(?:\.compact)?"
+        return sorted(map(int, re.findall(rf"/{name}[,}}]", listing)))
 
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that is not taken yet."""

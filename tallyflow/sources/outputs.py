@@ -9,17 +9,16 @@ These three classes are all that the jobs need of a table format, which Spark do
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyflow.sources.files import Folder
-from tallyflow.sources.records import no_rows, stream_log
+from tallyflow.sources.files import VERSION, Folder
+from tallyflow.sources.records import COMPACTIONS, REPLACED, log_start, no_rows, stream_log
 from tallyflow.sources.scratch import materialize
 
-VERSION = "version"
 DELETED = "is_deleted"
 _RECEIPT = "_receipt/ids"
 
@@ -52,6 +51,15 @@ class _Versions:
     ) -> bool:
         version = self.next_version() if version is None else version
         target = Folder(self.folder.spark, self.version_path(version))
+        return self._write_once(rows, target, partition_by, receipt)
+
+    def _write_once(
+        self,
+        rows: DataFrame,
+        target: Folder,
+        partition_by: Sequence[str] = (),
+        receipt: DataFrame | None = None,
+    ) -> bool:
         if target.exists():
             return False
         pending = self.folder / f"_pending-{uuid.uuid4().hex}"
@@ -85,10 +93,28 @@ class Log(_Versions):
 
     def append_missing(self, records: DataFrame, id_column: str) -> None:
         """Add the records whose id the log does not hold yet."""
-        self.append(records.join(self.read(), id_column, "left_anti"))
+        known = self.read().select(id_column)
+        self.append(not_among(records, known, id_column) if self.next_version() else records)
+
+    def compact(self, shorten: Callable[[DataFrame], DataFrame]) -> None:
+        """Give new readers what `shorten` makes of the records so far, in place of those.
+
+        This may run beside the log's writer. Readers that have begun go on undisturbed, and an
+        interrupted compaction changes nothing.
+        """
+        spark, compactions = self.folder.spark, self.folder / COMPACTIONS
+        start, end = log_start(spark, self.folder.path), self.next_version()
+        if start == end:
+            return
+        records = self.read().where(F.col(VERSION).between(start, end - 1)).drop(VERSION)
+        if start:
+            earlier = spark.read.schema(self.schema).parquet(f"{compactions.path}/before={start}")
+            records = records.union(earlier)
+        compactions.create()
+        self._write_once(shorten(records), compactions / f"before={end}")
 
     def read(self) -> DataFrame:
-        """All records, each with the `version` that brought it."""
+        """All records ever appended, each with the `version` that brought it."""
         return self._scan_paths([self.folder.path] if self.folder.exists() else [])
 
     def read_latest(self, *keys: str) -> DataFrame:
@@ -99,10 +125,10 @@ class Log(_Versions):
         """The records of one version."""
         return self._scan([version]).drop(VERSION)
 
-    def stream(self) -> DataFrame:
+    def stream(self, start: int | None = None) -> DataFrame:
         """The records as a stream, which may start before the first is written."""
         self.folder.create()
-        return stream_log(self.folder.spark, self.folder.path, self.schema.toDDL())
+        return stream_log(self.folder.spark, self.folder.path, self.schema.toDDL(), start=start)
 
 
 class Table(_Versions):
@@ -112,6 +138,7 @@ class Table(_Versions):
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> bool:
         """Make `rows` the table; false if that version is there already."""
+        (self.folder / REPLACED).create()
         return self._commit(rows, version, partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -158,26 +185,10 @@ class KeyedTable(_Versions):
         return self._current(self._scan(versions), versions)
 
     def lookup(self, wanted: DataFrame, before: int, at_most: int | None = None) -> DataFrame:
-        """The rows, as they were `before` a version, that match a row of `wanted`.
-
-        `wanted` has some or all of the key columns. If its distinct rows are few, the table is
-        filtered by key hash while it is scanned, and is not shuffled. A hash collision can then let
-        through a row that was not asked for. A known bound `at_most` can save counting them.
-        """
+        """The rows, as they were `before` a version, that are `matching` a row of `wanted`."""
         versions = list(_live_versions(before))
         rows = self._scan(versions)
-        if not versions:
-            return self._current(rows, versions)
-        if at_most is None or at_most > BROADCAST_KEYS:
-            wanted = materialize(wanted.distinct())
-            at_most = wanted.count()
-        if at_most <= BROADCAST_KEYS:
-            key_hash = F.xxhash64(*wanted.columns)
-            hashes = F.broadcast(wanted.select(key_hash.alias("_hash")))
-            rows = rows.join(hashes, key_hash == F.col("_hash"), "left_semi")
-        else:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
-        return self._current(rows, versions)
+        return self._current(matching(rows, wanted, at_most) if versions else rows, versions)
 
     def has_receipt(self, version: int) -> bool:
         return (self.folder / f"{VERSION}={version}/{_RECEIPT}").exists()
@@ -210,6 +221,35 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{VERSION}={versions[-1]}")
 
 
+def matching(rows: DataFrame, wanted: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The rows that equal a row of `wanted` in its columns.
+
+    If its distinct rows are few, `rows` are filtered by hash where they lie, and are not shuffled.
+    A hash collision can then let through a row that was not asked for. A known bound `at_most` can
+    save counting them.
+    """
+    if at_most is None or at_most > BROADCAST_KEYS:
+        wanted = materialize(wanted.distinct())
+        at_most = wanted.count()
+    if at_most > BROADCAST_KEYS:
+        return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+    key_hash = F.xxhash64(*wanted.columns)
+    hashes = F.broadcast(wanted.select(key_hash.alias("_hash")))
+    return rows.join(hashes, key_hash == F.col("_hash"), "left_semi")
+
+
+def not_among(
+    records: DataFrame, known: DataFrame, id_column: str, ids: DataFrame | None = None
+) -> DataFrame:
+    """The records whose id is not in `known`.
+
+    Only the range of ids that they span is read of it, so Parquet skips the files of earlier loads.
+    `ids` has the same ids as `records`, for when it is cheaper to read.
+    """
+    span = (records if ids is None else ids).agg(F.min(id_column), F.max(id_column)).first()
+    return records.join(known.where(F.col(id_column).between(*span)), id_column, "left_anti")
+
+
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row of the highest version."""
     values = F.struct(*(name for name in rows.columns if name not in (*keys, VERSION)))

@@ -2,13 +2,16 @@
 
 A record's `seq` is its id and its only order. `record_ts` is the sender's clock and may lag.
 A record that is delivered again is a copy: equal to the first delivery in every column.
+
+A log that has been compacted starts with its newest compaction instead of the versions before it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallyflow.sources.files import Folder
+from tallyflow.sources.files import VERSION, Folder
 
 RECORD = "seq BIGINT, record_key STRING, record_value STRING, record_ts TIMESTAMP"
 WIRE_RECORD = (
@@ -16,28 +19,49 @@ WIRE_RECORD = (
 )
 PAYMENT = "seq BIGINT, payment_id BIGINT, customer_name STRING, amount DOUBLE, paid_at TIMESTAMP"
 
+# Holds `before=N`, which stands for the versions below N.
+COMPACTIONS = "_compactions"
+# Marks a folder in which each version stands for all earlier ones.
+REPLACED = "_replaced"
+
+
+def log_start(spark: SparkSession, path: str) -> int:
+    """The first version that a new reader of a log needs."""
+    folder = Folder(spark, path)
+    if folder.is_file():
+        return 0
+    if (folder / REPLACED).exists():
+        return max(folder.numbered(VERSION), default=0)
+    return max((folder / COMPACTIONS).numbered("before"), default=0)
+
 
 def read_log(spark: SparkSession, path: str, schema: str = RECORD) -> DataFrame:
     """All records in a Parquet file or below a folder."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    return _records_from(spark, spark.read.schema(schema), path, log_start(spark, path))
 
 
 def stream_log(
-    spark: SparkSession, path: str, schema: str = RECORD, batch_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str = RECORD,
+    batch_bytes: int | None = None,
+    start: int | None = None,
 ) -> DataFrame:
     """The same as a stream: from the earliest file unless the query has saved progress.
 
-    A batch takes all new files, or the oldest up to `batch_bytes`.
+    A batch takes all new files, or the oldest up to `batch_bytes`. A query that resumes must name
+    the `start` that it began at; later compactions then neither hide nor repeat a record for it.
     """
+    start = log_start(spark, path) if start is None else start
     source = Folder(spark, path)
     if source.is_file():
         # Spark streams folders and patterns only, so spell the file's name as a pattern.
         path = f"{source.path[:-1]}[{source.path[-1]}]"
     # By default Spark would skip a file that is a week older than the newest one.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    return _records_from(spark, reader, path, start)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -52,3 +76,16 @@ def use_all_cores(records: DataFrame) -> DataFrame:
     if records.isStreaming or 2 * records.rdd.getNumPartitions() > cores:
         return records
     return records.repartition(cores)
+
+
+def _records_from(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, start: int
+) -> DataFrame:
+    """The versions from `start` on, whose files Spark picks by name, and the compaction before."""
+    reader = reader.option("recursiveFileLookup", True)
+    if start == 0:
+        return reader.parquet(path)
+    version = F.regexp_extract("_metadata.file_path", rf"/{VERSION}=(\d+)/[^/]+$", 1)
+    records = reader.parquet(path).where(version.try_cast("long") >= start)
+    compaction = Folder(spark, f"{path}/{COMPACTIONS}/before={start}")
+    return reader.parquet(compaction.path).union(records) if compaction.exists() else records

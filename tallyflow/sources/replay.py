@@ -29,12 +29,17 @@ class Replay:
         """The folder to stream from."""
         return self._inbox.path
 
+    def deliver(self, number: int) -> None:
+        """Move one delivery into the inbox, if it has any rows."""
+        name = f"{_DELIVERY}={number}"
+        if (self._waiting / name).exists():
+            (self._waiting / name).rename_to(self._inbox / name)
+
     def deliver_next(self) -> bool:
         """Move the next delivery into the inbox; false if none was left."""
         numbers = self._waiting.numbered(_DELIVERY)
         if numbers:
-            name = f"{_DELIVERY}={numbers[0]}"
-            (self._waiting / name).rename_to(self._inbox / name)
+            self.deliver(numbers[0])
         return bool(numbers)
 
     def deliver_all(self) -> None:

@@ -1,9 +1,7 @@
 """Structured Streaming applications that can be stopped, or can crash, and be resumed.
 
-Aggregates and seen ids live in Spark's state store. A step that needs a key's value from before
-a batch, to withdraw it or to continue from it record by record, keeps a keyed table in the
-checkpoint instead and applies the batch operators to it. A stateful Python function would get
-all of a hot key's rows in one task; those operators reduce or slice them first.
+Aggregates, seen ids and the values that a batch continues from all live in Spark's state store,
+and a batch touches only its own keys there. `state` describes how that works with hot keys.
 
 No application uses a watermark: a record counts however late it comes.
 """

@@ -7,17 +7,15 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyflow.domain import accounts, balances, preferences
 from tallyflow.domain.preferences import DEFAULT_FORMAT, LineFormat
-from tallyflow.domain.transactions import accepted_transactions, screen_transactions
+from tallyflow.domain.transactions import accepted_transactions, account_names, screen_transactions
 from tallyflow.functions.instants import HOUR_MS, MINUTE_MS, floor_to
 from tallyflow.functions.numbers import MONEY_TOTAL
-from tallyflow.operators.aggregates import changed_totals
-from tallyflow.operators.fold import Fold, fold_by_key
+from tallyflow.operators.aggregates import updated_totals
 from tallyflow.operators.screening import accepted
-from tallyflow.operators.sessions import activity_spans, join_spans
+from tallyflow.operators.sessions import activity_spans, join_spans, stretches
 from tallyflow.sources.broker import Topic
 from tallyflow.sources.outputs import DELETED, KeyedTable, Log
 from tallyflow.sources.scratch import cached
@@ -29,11 +27,12 @@ from tallyflow.streaming.application import (
     together,
     write_batches,
 )
-from tallyflow.streaming.balances import account_store
+from tallyflow.streaming.balances import account_state
 
 NO_COLOR = "none"
 _HOLDINGS = ("accounts", "n", "balance")
 _HOLDING_COLUMNS = f"accounts BIGINT, n BIGINT, balance {MONEY_TOTAL}"
+_SESSION = f"name STRING, start_ms BIGINT, end_ms BIGINT, n BIGINT, total {MONEY_TOTAL}"
 
 
 def hourly_table(spark: SparkSession, at: Locations) -> KeyedTable:
@@ -55,31 +54,38 @@ def hourly_totals(spark: SparkSession, at: Locations) -> Application:
 
 def session_table(spark: SparkSession, at: Locations) -> KeyedTable:
     """The output of `session_keeper`."""
-    schema = f"name STRING, start_ms BIGINT, end_ms BIGINT, n BIGINT, total {MONEY_TOTAL}"
-    return KeyedTable(spark, f"{at.output}/table", schema, ["name", "start_ms"])
+    return KeyedTable(spark, f"{at.output}/table", _SESSION, ["name", "start_ms"])
 
 
 def session_keeper(spark: SparkSession, at: Locations, gap_ms: int = 30 * MINUTE_MS) -> Application:
     """Keep each account's bursts of activity, which a late record can extend or join.
 
     Spark's `session_window` cannot do this: it needs a watermark, or else rewrites all sessions
-    in every batch.
+    in every batch. Instead a session is filed under each gap-wide stretch of time that it touches,
+    which no other session of its account can, and a transaction looks up the three around it.
     """
     table = session_table(spark, at)
+    filed = at.state(spark, "sessions", f"{_SESSION}, stretch BIGINT", "name", "stretch")
+
+    def within_reach(rows: DataFrame) -> DataFrame:
+        time = F.col("time_ms")
+        return rows.select("name", stretches(time - gap_ms, time + gap_ms, gap_ms))
 
     def handle(batch: Batch) -> None:
-        before = batch.lookup(table, batch.rows.select("name"))
+        before = batch.opening(filed, within_reach(batch.rows)).drop("stretch").distinct()
         spans = activity_spans(batch.rows, "name", gap_ms).unionByName(before)
-        with cached(before):
-            after = join_spans(spans, "name", gap_ms)
-            # A session changes only by gaining transactions, and is gone if it was merged.
-            sizes = before.select(*table.keys, F.col("n").alias("old_n"))
-            both = after.join(sizes, table.keys, "full")
-            changes = both.where(~F.col("n").eqNullSafe(F.col("old_n")))
+        # A session changes only by gaining transactions, and is gone if it was merged.
+        sizes = before.select(*table.keys, F.col("n").alias("old_n"))
+        both = join_spans(spans, "name", gap_ms).join(sizes, table.keys, "full")
+        touched = stretches(F.col("start_ms"), F.col("end_ms"), gap_ms)
+        with cached(before), cached(both.where(~F.col("n").eqNullSafe(F.col("old_n")))) as changes:
             table.upsert(changes.withColumn(DELETED, F.col("n").isNull()), batch.number)
+            batch.update(filed, changes.dropna(subset="n").select("*", touched))
 
-    usable = accepted_transactions(at.stream(spark), *balances.INPUTS)
-    return Application(spark, "sessions", at, {"sessions": each_batch(usable, handle)})
+    records = at.stream(spark)
+    wanted = {filed: within_reach(accepted(screen_transactions(records)))}
+    stage = each_batch(accepted_transactions(records, *balances.INPUTS), handle, wanted)
+    return Application(spark, "sessions", at, {"sessions": stage})
 
 
 def alert_log(spark: SparkSession, at: Locations) -> Log:
@@ -89,41 +95,21 @@ def alert_log(spark: SparkSession, at: Locations) -> Log:
 
 def overdraft_watch(spark: SparkSession, at: Locations) -> Application:
     """Append one alert whenever a balance falls below zero, and one when it recovers."""
-    store, log = account_store(spark, at), alert_log(spark, at)
+    state, log = account_state(spark, at), alert_log(spark, at)
 
     def handle(batch: Batch) -> None:
-        with cached(batch.lookup(store, batch.rows.select("name"))) as opening:
-            alerts = balances.overdraft_alerts(balances.balance_changelog(batch.rows, opening))
-            together(
-                spark,
-                lambda: store.upsert(balances.account_balances(batch.rows, opening), batch.number),
-                lambda: log.append(alerts, batch.number),
-            )
+        opening = batch.opening(state)
+        alerts = balances.overdraft_alerts(balances.balance_changelog(batch.rows, opening))
+        together(
+            spark,
+            lambda: batch.update(state, balances.account_balances(batch.rows, opening)),
+            lambda: log.append(alerts, batch.number),
+        )
 
-    usable = accepted_transactions(at.stream(spark), *balances.INPUTS)
-    return Application(spark, "overdrafts", at, {"alerts": each_batch(usable, handle)})
-
-
-def fold_log(spark: SparkSession, at: Locations, fold: Fold) -> Log:
-    """The output of `account_folder`: `name` and the fields of the fold's state."""
-    return at.log(spark, _fold_schema(spark, fold))
-
-
-def account_folder(spark: SparkSession, at: Locations, fold: Fold) -> Application:
-    """Fold each account's transactions and append the states that a batch has changed.
-
-    Transactions are applied batch by batch, and in `seq` order within a batch.
-    """
-    log = fold_log(spark, at, fold)
-    store = at.store(spark, "states", log.schema, "name")
-
-    def handle(batch: Batch) -> None:
-        opening = batch.lookup(store, batch.rows.select("name"))
-        log.append(fold_by_key(batch.rows, "name", fold, opening), batch.number)
-        store.upsert(log.read_version(batch.number), batch.number)
-
-    usable = accepted_transactions(at.stream(spark), "name", *fold.inputs)
-    return Application(spark, "fold", at, {"states": each_batch(usable, handle)})
+    records = at.stream(spark)
+    usable = accepted_transactions(records, *balances.INPUTS)
+    stage = each_batch(usable, handle, {state: account_names(records)})
+    return Application(spark, "overdrafts", at, {"alerts": stage})
 
 
 def activity_sketches(spark: SparkSession, at: Locations) -> KeyedTable:
@@ -154,38 +140,42 @@ def color_totals(
     Whichever stream touches a user, all that they held is withdrawn from their old color and all
     that they hold now is added to their new one.
     """
-    known = at.store(spark, "names", "name STRING", "name")
+    known = at.state(spark, "names", "name STRING", "name")
     user_schema = f"user STRING, {_HOLDING_COLUMNS}, choice STRUCT<seq: BIGINT, color: STRING>"
-    users = at.store(spark, "users", user_schema, "user")
+    users = at.state(spark, "users", user_schema, "user")
     log = color_total_log(spark, at)
-    totals = at.store(spark, "totals", log.schema, "color")
+    totals = at.totals(spark, "colors", f"color STRING, {_HOLDING_COLUMNS}, is_changed BOOLEAN")
 
     def handle(batch: Batch) -> None:
         names = batch.rows.select("name").dropna().distinct()
-        opened = names.join(batch.lookup(known, names), "name", "left_anti")
-        before = batch.lookup(users, batch.rows.select("user"))
+        opened = names.join(batch.opening(known), "name", "left_anti")
+        before = batch.opening(users)
         openings = opened.select(_user(), F.lit(1).alias("accounts"))
         after = _sum_holdings(batch.rows.drop("name"), openings, before)
         deltas = _by_color(after, 1).union(_by_color(before, -1))
-        changed = changed_totals(deltas, totals.read(before=batch.number), "color", _HOLDINGS)
+        updated = updated_totals(deltas, totals.read(before=batch.number), "color", _HOLDINGS)
         with cached(opened), cached(before), cached(after):
-            log.append(changed, batch.number)
+            totals.replace(updated, batch.number)
+            changed = totals.read(before=batch.number + 1).where("is_changed")
             together(
                 spark,
-                lambda: known.upsert(opened, batch.number),
-                lambda: users.upsert(after, batch.number),
-                lambda: totals.upsert(log.read_version(batch.number), batch.number),
+                lambda: batch.update(known, opened),
+                lambda: batch.update(users, after),
+                lambda: log.append(changed, batch.number),
             )
 
-    amounts = accepted_transactions(at.stream(spark), "name", "amount").select(
+    records = at.stream(spark)
+    amounts = accepted_transactions(records, "name", "amount").select(
         "name", _user(), F.lit(1).alias("n"), F.col("amount").alias("balance")
     )
-    lines = replace(at, input=preference_lines).stream(spark)
+    lines = replace(at, input=preference_lines).stream(spark, name="preferences")
     choices = accepted(preferences.screen_lines(lines, line_format)).select(
         F.col("user_name").alias("user"), F.struct("seq", "color").alias("choice")
     )
     both = amounts.unionByName(choices, allowMissingColumns=True)
-    return Application(spark, "color-totals", at, {"totals": each_batch(both, handle)})
+    named = account_names(records)
+    wanted = {known: named, users: named.select(_user()).union(choices.select("user"))}
+    return Application(spark, "color-totals", at, {"totals": each_batch(both, handle, wanted)})
 
 
 def _user() -> Column:
@@ -204,8 +194,3 @@ def _by_color(users: DataFrame, sign: int) -> DataFrame:
     color = F.coalesce("choice.color", F.lit(NO_COLOR)).alias("color")
     signed = ((F.col(name) * sign).alias(name) for name in _HOLDINGS)
     return users.where(F.col("accounts") > 0).select(color, *signed)
-
-
-def _fold_schema(spark: SparkSession, fold: Fold) -> StructType:
-    state = spark.range(0).select(F.lit("").alias("name"), fold.start.alias("state"))
-    return state.select("name", "state.*").schema.toNullable()

@@ -9,18 +9,22 @@ from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyflow.session import local_defaults, with_defaults
 from tallyflow.sources.broker import Topic
 from tallyflow.sources.files import Folder
-from tallyflow.sources.outputs import VERSION, KeyedTable, Log
-from tallyflow.sources.records import RECORD, stream_log
+from tallyflow.sources.outputs import Log, Table, matching
+from tallyflow.sources.records import RECORD, log_start, stream_log
 from tallyflow.sources.scratch import materialize, scratch_scope
+from tallyflow.streaming.pairing import check_pair
+from tallyflow.streaming.state import KeyedState, look_up
 
 _STATE = "spark.sql.streaming.stateStore"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
@@ -36,6 +40,7 @@ _MOUNTED_DEFAULTS = {
         f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_starting_a_query = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,7 @@ class Locations:
     `output` and `checkpoint` belong together and to one application. `input` is None for an
     application that has no single one. With `publish_to`, keyed records that are appended to
     `<output>/log` are also sent to that topic. With `batch_bytes`, a batch takes only the oldest
-    input files up to that size.
+    input up to about that size.
     """
 
     input: str | Topic | None
@@ -54,23 +59,28 @@ class Locations:
     publish_to: Topic | None = None
     batch_bytes: int | None = None
 
-    def stream(self, spark: SparkSession, schema: str = RECORD) -> DataFrame:
-        """The input's records."""
+    def stream(self, spark: SparkSession, schema: str = RECORD, name: str = "input") -> DataFrame:
+        """The input's records. An application with several inputs gives each its own `name`."""
         if not isinstance(self.input, Topic):
-            return stream_log(spark, self.input, schema, self.batch_bytes)
+            start = self._start_in(spark, self.input, name)
+            return stream_log(spark, self.input, schema, self.batch_bytes, start)
         if schema != RECORD:
             raise ValueError("a topic holds text records; typed rows must come from a folder")
-        return self.input.stream(spark)
+        return self.input.stream(spark, self.batch_bytes)
 
     def log(self, spark: SparkSession, schema: StructType | str, name: str = "log") -> Log:
         """One of the application's output logs."""
         return Log(spark, f"{self.output}/{name}", schema)
 
-    def store(
+    def state(
         self, spark: SparkSession, name: str, schema: StructType | str, *keys: str
-    ) -> KeyedTable:
-        """One of the application's named state tables."""
-        return KeyedTable(spark, f"{self.checkpoint}/stores/{name}", schema, keys)
+    ) -> KeyedState:
+        """One of the application's named states, of any size."""
+        return KeyedState(spark, f"{self.checkpoint}/states/{name}", schema, keys)
+
+    def totals(self, spark: SparkSession, name: str, schema: StructType | str) -> Table:
+        """A named state with so few rows that each batch reads and replaces it whole."""
+        return Table(spark, f"{self.checkpoint}/totals/{name}", schema)
 
     def publish(self, log: Log, records: DataFrame, version: int) -> bool:
         """`Log.append` for keyed records, which also sends them to the topic, at least once."""
@@ -79,6 +89,13 @@ class Locations:
             self.publish_to.send(log.read_version(version))
         return is_new
 
+    def _start_in(self, spark: SparkSession, path: str, name: str) -> int:
+        """Where the application began to read a log, which is noted the first time it is asked."""
+        note = Folder(spark, f"{self.checkpoint}/starts/{name}")
+        if not note.exists():
+            (note / str(log_start(spark, path))).create()
+        return max(note.numbered(), default=0)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -86,14 +103,33 @@ class Batch:
 
     rows: DataFrame
     number: int
+    held: DataFrame | None = None
 
     @cached_property
     def size(self) -> int:
         return self.rows.count()
 
-    def lookup(self, store: KeyedTable, keys: DataFrame) -> DataFrame:
-        """What `store` held before this batch for `keys`, which are drawn from the batch."""
-        return store.lookup(keys, before=self.number, at_most=self.size)
+    def opening(self, state: KeyedState, keys: DataFrame | None = None) -> DataFrame:
+        """What `state` held before this batch for the keys in its rows, or for those in `keys`.
+
+        They must be among the keys that the stage has asked for.
+        """
+        rows = self.held.select(state.name).dropna().select(f"{state.name}.*")
+        if keys is None:
+            return matching(rows, self.rows.select(*state.keys), at_most=self.size)
+        return matching(rows, keys)
+
+    def update(self, state: KeyedState, rows: DataFrame) -> None:
+        """Enter the rows of changed keys. An idle batch enters none, or another would follow."""
+        if self.size:
+            state.update(rows, self.number)
+
+
+class Stage(NamedTuple):
+    """One streaming query, and whether it reads back what its earlier batches have written."""
+
+    writer: DataStreamWriter
+    feeds_back: bool = False
 
 
 @dataclass(frozen=True)
@@ -103,17 +139,37 @@ class Application:
     spark: SparkSession
     name: str
     at: Locations
-    stages: Mapping[str, DataStreamWriter]
+    stages: Mapping[str, Stage]
+    # The output versions that were there before batch 0, if a lost checkpoint was restored.
+    inherited: int = 0
 
     def catch_up(self) -> None:
         """Process all input that has come since the last run, then stop."""
-        for stage in self.stages:
-            with self._running(stage, availableNow=True) as query:
+        self._check_locations()
+        for name, stage in self.stages.items():
+            if stage.feeds_back:
+                self._catch_up_stepwise(name)
+            else:
+                with self._running(name, availableNow=True) as query:
+                    query.awaitTermination()
+
+    def _catch_up_stepwise(self, stage: str) -> None:
+        """Plan each batch when its turn comes. `availableNow` would fix all inputs at the start."""
+        if self.at.batch_bytes is not None:
+            with self._running(stage, processingTime="0 seconds") as query:
+                query.processAllAvailable()
+            return
+        progress = Folder(self.spark, f"{self.at.checkpoint}/{stage}")
+        begun, ended = ((progress / log).numbered()[-1:] for log in ("offsets", "commits"))
+        # A batch that a crash interrupted comes again first, with only its own input.
+        for _ in range(1 + (begun != ended)):
+            with self._running(stage, once=True) as query:
                 query.awaitTermination()
 
     @contextmanager
     def live(self, interval: str = "10 seconds") -> Iterator[list[StreamingQuery]]:
         """Keep processing input until the block is left, then finish the batches under way."""
+        self._check_locations()
         with ExitStack() as stack:
             queries = [
                 stack.enter_context(self._running(stage, processingTime=interval))
@@ -126,10 +182,9 @@ class Application:
     @contextmanager
     def _running(self, stage: str, **trigger) -> Iterator[StreamingQuery]:
         checkpoint = Folder(self.spark, self.at.checkpoint)
-        self._refuse_foreign_output(checkpoint)
         writer = (
             self.stages[stage]
-            .queryName(f"{self.name}.{stage}.{zlib.crc32(checkpoint.path.encode()):08x}")
+            .writer.queryName(f"{self.name}.{stage}.{zlib.crc32(checkpoint.path.encode()):08x}")
             .option("checkpointLocation", f"{checkpoint.path}/{stage}")
             .trigger(**trigger)
         )
@@ -137,37 +192,46 @@ class Application:
         if checkpoint.is_mounted:
             defaults |= _MOUNTED_DEFAULTS
         # A query takes its own copy of the settings when it starts.
-        with with_defaults(self.spark, defaults):
+        with _starting_a_query, with_defaults(self.spark, defaults):
             query = writer.start()
         try:
             yield query
         finally:
             query.stop()
 
-    def _refuse_foreign_output(self, checkpoint: Folder) -> None:
-        """Batches of a new checkpoint count from 0 and would be taken for ones already written."""
-        output = Folder(self.spark, self.at.output)
-        if checkpoint.exists():
-            return
-        if any((output / name).numbered(VERSION) for name in ("log", "table", "quarantine")):
-            raise ValueError(f"{output.path} holds results, but {checkpoint.path} does not exist")
+    def _check_locations(self) -> None:
+        folders = (Folder(self.spark, path) for path in (self.at.output, self.at.checkpoint))
+        check_pair(*folders, list(self.stages), self.inherited)
 
 
-def each_batch(rows: DataFrame, handle: Callable[[Batch], None]) -> DataStreamWriter:
+def each_batch(
+    rows: DataFrame,
+    handle: Callable[[Batch], None],
+    wanted: Mapping[KeyedState, DataFrame] | None = None,
+) -> Stage:
     """A stage that hands each batch's new or changed rows to `handle`, to read as often as needed.
 
+    `wanted` gives, for each state that `handle` continues from, a stream of the keys it will need.
+
     The rows are stored first. Caching them is not enough: in a self-join, Spark overlooks the
     cache of a stateful operator's output and would run the operator again.
     """
 
     def run(frame: DataFrame, number: int) -> None:
         with scratch_scope(frame.sparkSession):
-            handle(Batch(materialize(frame), number))
+            stored = materialize(frame)
+            if wanted:
+                own = stored.where(F.col("_held").isNull()).drop("_held")
+                handle(Batch(own, number, stored.select("_held.*")))
+            else:
+                handle(Batch(stored, number))
 
-    return rows.writeStream.outputMode("update").foreachBatch(run)
+    if wanted:
+        rows = rows.unionByName(look_up(wanted), allowMissingColumns=True)
+    return Stage(rows.writeStream.outputMode("update").foreachBatch(run), feeds_back=bool(wanted))
 
 
-def write_batches(rows: DataFrame, write: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
+def write_batches(rows: DataFrame, write: Callable[[DataFrame, int], bool]) -> Stage:
     """A stage that writes each batch's rows as they are, under the batch's number as version."""
 
     def run(frame: DataFrame, number: int) -> None:
@@ -176,7 +240,7 @@ def write_batches(rows: DataFrame, write: Callable[[DataFrame, int], bool]) -> D
                 # A replayed batch must still be computed, or Spark does not commit its state.
                 frame.count()
 
-    return rows.writeStream.outputMode("update").foreachBatch(run)
+    return Stage(rows.writeStream.outputMode("update").foreachBatch(run))
 
 
 def together(spark: SparkSession, *actions: Callable[[], None]) -> None:

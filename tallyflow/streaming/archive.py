@@ -13,22 +13,26 @@ from tallyflow.sources.broker import Topic
 from tallyflow.sources.files import Folder
 from tallyflow.sources.outputs import Log
 from tallyflow.sources.records import RECORD, no_rows
-from tallyflow.streaming.application import Application, Locations, write_batches
+from tallyflow.streaming.application import Application, Locations, Stage, write_batches
 
 
 def archiver(
-    spark: SparkSession, inputs: Mapping[str, str | Topic], output: str, checkpoint: str
+    spark: SparkSession,
+    inputs: Mapping[str, str | Topic],
+    output: str,
+    checkpoint: str,
+    batch_bytes: int | None = None,
 ) -> Application:
     """Append every record of the named `inputs`, copies too, to folders by log and UTC day."""
-    at = Locations(None, output, checkpoint)
+    at = Locations(None, output, checkpoint, batch_bytes=batch_bytes)
     streams = (
-        replace(at, input=source).stream(spark).withColumn("log_name", F.lit(name))
+        replace(at, input=source).stream(spark, name=name).withColumn("log_name", F.lit(name))
         for name, source in sorted(inputs.items())
     )
     records = reduce(DataFrame.unionByName, streams)
     dated = records.withColumn("log_day", utc_date(F.unix_millis("record_ts")))
     writer = dated.writeStream.format("parquet").partitionBy("log_name", "log_day")
-    return Application(spark, "archive", at, {"records": writer.option("path", output)})
+    return Application(spark, "archive", at, {"records": Stage(writer.option("path", output))})
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tallyflow.domain import balances, payments, transactions
 from tallyflow.jobs.publishing import held_back_log, transaction_log
 from tallyflow.operators.screening import accepted, fail_on
-from tallyflow.sources.files import Folder
-from tallyflow.sources.outputs import VERSION, KeyedTable, Log
-from tallyflow.sources.records import PAYMENT
+from tallyflow.sources.broker import Topic
+from tallyflow.sources.files import VERSION, Folder
+from tallyflow.sources.outputs import KeyedTable, Log, not_among
+from tallyflow.sources.records import PAYMENT, RECORD
 from tallyflow.sources.scratch import cached, materialize
 from tallyflow.streaming.application import (
     Application,
@@ -22,6 +23,8 @@ from tallyflow.streaming.application import (
     write_batches,
 )
 from tallyflow.streaming.intake import Intake
+from tallyflow.streaming.pairing import pair
+from tallyflow.streaming.state import INITIAL, KeyedState
 
 
 def balance_log(spark: SparkSession, at: Locations) -> Log:
@@ -31,7 +34,12 @@ def balance_log(spark: SparkSession, at: Locations) -> Log:
 
 def account_store(spark: SparkSession, at: Locations) -> KeyedTable:
     """The current accounts. They can be read at any time, also while the application runs."""
-    return at.store(spark, "accounts", balances.BALANCE, "name")
+    return KeyedTable(spark, f"{at.checkpoint}/stores/accounts", balances.BALANCE, ["name"])
+
+
+def account_state(spark: SparkSession, at: Locations) -> KeyedState:
+    """The accounts as batches look them up."""
+    return at.state(spark, "accounts", balances.BALANCE, "name")
 
 
 def published_balances(spark: SparkSession, at: Locations) -> DataFrame:
@@ -51,6 +59,7 @@ def balance_keeper(
     called with a batch's number when its output is visible but its progress is not yet saved.
     """
     intake, log, store = Intake(spark, at), balance_log(spark, at), account_store(spark, at)
+    state = account_state(spark, at)
     inherited = max(_restore_point(spark, at).numbered(VERSION), default=0)
     # Restored accounts take up the store's first version.
     store_offset = 1 if inherited else 0
@@ -58,23 +67,47 @@ def balance_keeper(
     def handle(batch: Batch) -> None:
         screened = batch.rows
         if inherited:
-            screened = materialize(_unsettled(screened, [log, intake.quarantine], inherited))
+            screened = materialize(_unsettled(screened, log, intake.quarantine, inherited))
         fail_on(screened, transactions.FATAL if strict else ())
-        version, store_version = inherited + batch.number, store_offset + batch.number
-        usable = accepted(screened)
-        with cached(store.lookup(usable.select("name"), store_version, batch.size)) as opening:
-            records = balances.encode_balances(balances.balance_changelog(usable, opening))
+        version, usable = inherited + batch.number, accepted(screened)
+        opening = batch.opening(state)
+        records = balances.encode_balances(balances.balance_changelog(usable, opening))
+        with cached(balances.account_balances(usable, opening)) as closing:
             together(
                 spark,
                 lambda: intake.record(screened, version),
-                lambda: store.upsert(balances.account_balances(usable, opening), store_version),
+                lambda: batch.update(state, closing),
+                lambda: store.upsert(closing, store_offset + batch.number),
                 lambda: at.publish(log, records, version),
             )
         if on_published is not None:
             on_published(batch.number)
 
-    firsts = transactions.screen_once(at.stream(spark), *balances.INPUTS)
-    return Application(spark, "balances", at, {"changelog": each_batch(firsts, handle)})
+    records = at.stream(spark)
+    firsts = transactions.screen_once(records, *balances.INPUTS)
+    stage = each_batch(firsts, handle, {state: transactions.account_names(records)})
+    return Application(spark, "balances", at, {"changelog": stage}, inherited)
+
+
+def replay_quarantine(spark: SparkSession, at: Locations, destination: str | Topic) -> DataFrame:
+    """Repair what `balance_keeper` has quarantined and publish it; return what is beyond repair.
+
+    `destination` is the transaction log: a topic, or a folder, in which the records go below
+    `repaired`. They keep their `seq` and `record_ts`, and a rerun publishes none of them again.
+    """
+    is_topic = isinstance(destination, Topic)
+    published = Log(spark, f"{at.output if is_topic else destination}/repaired", RECORD)
+
+    def still_open() -> DataFrame:
+        quarantined = Intake(spark, at).quarantine.read().drop(VERSION)
+        return quarantined.join(published.read(), "seq", "left_anti")
+
+    repaired = materialize(transactions.repair_transactions(still_open()))
+    if not repaired.isEmpty():
+        if is_topic:
+            destination.send(repaired)
+        published.append(repaired)
+    return still_open()
 
 
 def restore_accounts(spark: SparkSession, at: Locations) -> DataFrame:
@@ -92,6 +125,8 @@ def restore_accounts(spark: SparkSession, at: Locations) -> DataFrame:
         logs = (balance_log(spark, at), intake.quarantine, intake.ledger)
         if inherited := max(log.next_version() for log in logs):
             store.upsert(published_balances(spark, at), version=0)
+            account_state(spark, at).update(store.read(before=1), INITIAL)
+            pair(Folder(spark, at.output), Folder(spark, at.checkpoint))
             (point / f"{VERSION}={inherited}").create()
     return store.read(before=1 if point.exists() else 0)
 
@@ -129,13 +164,12 @@ def _restore_point(spark: SparkSession, at: Locations) -> Folder:
     return Folder(spark, f"{at.checkpoint}/restored")
 
 
-def _unsettled(screened: DataFrame, logs: list[Log], before: int) -> DataFrame:
-    """The records that no earlier version of `logs` holds.
+def _unsettled(screened: DataFrame, log: Log, quarantine: Log, before: int) -> DataFrame:
+    """The usable records that were not published, and the others that were not quarantined."""
 
-    The bound on `seq` lets Parquet skip the old files once the input has moved past them.
-    """
-    lowest = screened.agg(F.min("seq")).first()[0]
-    in_reach = (F.col(VERSION) < before) & (F.col("seq") >= lowest)
-    for log in logs:
-        screened = screened.join(log.read().where(in_reach).select("seq"), "seq", "left_anti")
-    return screened
+    def missing(rows: DataFrame, output: Log) -> DataFrame:
+        return not_among(rows, output.read().where(F.col(VERSION) < before).select("seq"), "seq")
+
+    is_usable = F.col("reason").isNull()
+    unpublished = missing(screened.where(is_usable), log)
+    return unpublished.union(missing(screened.where(~is_usable), quarantine))

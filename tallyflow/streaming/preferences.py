@@ -1,32 +1,33 @@
 """Applications on a stream of `user,color` lines.
 
 Each has two stages with their own progress. The first screens lines and appends the choices,
-keyed by user, to `<output>/choices`. The second reads only that log.
+keyed by user, to `<output>/choices`. The second reads only that log, every record of it. Other
+consumers may read it too, and `compact_choices` spares new ones the superseded choices.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tallyflow.domain import preferences
+from tallyflow.domain import counts, preferences
 from tallyflow.domain.preferences import DEFAULT_FORMAT, LineFormat
-from tallyflow.operators.aggregates import changed_totals
+from tallyflow.operators.aggregates import updated_totals
 from tallyflow.operators.screening import fail_on, slim
 from tallyflow.operators.upserts import last_records, retractions, running_group_sizes
-from tallyflow.sources.outputs import Log
+from tallyflow.sources.outputs import Log, Table
 from tallyflow.sources.scratch import cached
 from tallyflow.streaming.application import (
     Application,
     Batch,
     Locations,
+    Stage,
     each_batch,
     together,
     write_batches,
 )
 from tallyflow.streaming.intake import Intake
-from tallyflow.streaming.upserts import UPSERT, count_groups, published_group_counts
+from tallyflow.streaming.upserts import GROUP_SIZE, UPSERT, published_group_counts, track_members
 
 
 def choice_log(spark: SparkSession, at: Locations) -> Log:
@@ -34,6 +35,11 @@ def choice_log(spark: SparkSession, at: Locations) -> Log:
     return at.log(spark, UPSERT, "choices")
 
 
+def compact_choices(spark: SparkSession, at: Locations) -> None:
+    """Cut the `choice_log` down to each user's latest choice, also while it is in use."""
+    choice_log(spark, at).compact(last_records)
+
+
 def preference_counter(
     spark: SparkSession,
     at: Locations,
@@ -41,9 +47,15 @@ def preference_counter(
     line_format: LineFormat = DEFAULT_FORMAT,
 ) -> Application:
     """Count the users who hold each color, and append changed counts as wire records."""
+    log = at.log(spark, counts.COUNT_RECORD)
+
+    def publish(gains: DataFrame, number: int) -> None:
+        changed = _add_to_sizes(spark, at, gains, number).where("is_changed")
+        at.publish(log, counts.encode_counts(changed, "record_value"), number)
+
     stages = {
         "choices": _stage_choices(spark, at, strict, line_format),
-        "counts": count_groups(choice_log(spark, at).stream(), at),
+        "counts": track_members(_all_choices(spark, at), at, publish),
     }
     return Application(spark, "preferences", at, stages)
 
@@ -66,10 +78,9 @@ def choice_feed(
 ) -> Application:
     """Publish every choice, cleaned and keyed by user, for other consumers."""
     log = choice_feed_log(spark, at)
-    choices = choice_log(spark, at).stream()
     stages = {
         "choices": _stage_choices(spark, at, strict, line_format),
-        "feed": write_batches(choices, partial(at.publish, log)),
+        "feed": write_batches(_all_choices(spark, at), partial(at.publish, log)),
     }
     return Application(spark, "choices", at, stages)
 
@@ -89,34 +100,46 @@ def retraction_publisher(
 
     Choices are applied batch by batch, and in `seq` order within a batch.
     """
-    members = at.store(spark, "members", UPSERT, "record_key")
-    sizes = at.store(spark, "group_sizes", "record_value STRING, n BIGINT", "record_value")
+    members, choices = at.state(spark, "members", UPSERT, "record_key"), _all_choices(spark, at)
     log = retraction_log(spark, at)
 
     def handle(batch: Batch) -> None:
-        held = batch.lookup(members, batch.rows.select("record_key"))
-        before = sizes.read(before=batch.number)
-        with cached(retractions(batch.rows, held)) as signed:
+        before = _color_sizes(spark, at).read(before=batch.number)
+        with cached(retractions(batch.rows, batch.opening(members))) as signed:
             changes = running_group_sizes(signed, before).withColumnRenamed("record_value", "color")
-            deltas = signed.select("record_value", F.col("delta").alias("n"))
-            after = changed_totals(deltas, before, "record_value", ["n"])
+            gains = signed.select("record_value", F.col("delta").alias("n"))
             together(
                 spark,
-                lambda: members.upsert(last_records(batch.rows), batch.number),
-                lambda: sizes.upsert(after, batch.number),
+                lambda: batch.update(members, last_records(batch.rows)),
+                lambda: _add_to_sizes(spark, at, gains, batch.number),
                 lambda: log.append(changes, batch.number),
             )
 
     stages = {
         "choices": _stage_choices(spark, at, strict, line_format),
-        "changes": each_batch(choice_log(spark, at).stream(), handle),
+        "changes": each_batch(choices, handle, {members: choices.select("record_key")}),
     }
     return Application(spark, "retractions", at, stages)
 
 
+def _all_choices(spark: SparkSession, at: Locations) -> DataFrame:
+    return choice_log(spark, at).stream(start=0)
+
+
+def _color_sizes(spark: SparkSession, at: Locations) -> Table:
+    """One row per allowed color that was ever chosen."""
+    return at.totals(spark, "color_sizes", f"{GROUP_SIZE}, is_changed BOOLEAN")
+
+
+def _add_to_sizes(spark: SparkSession, at: Locations, gains: DataFrame, number: int) -> DataFrame:
+    sizes = _color_sizes(spark, at)
+    sizes.replace(updated_totals(gains, sizes.read(before=number), "record_value", ["n"]), number)
+    return sizes.read(before=number + 1)
+
+
 def _stage_choices(
     spark: SparkSession, at: Locations, strict: bool, line_format: LineFormat
-) -> DataStreamWriter:
+) -> Stage:
     intake, log = Intake(spark, at), choice_log(spark, at)
 
     def handle(batch: Batch) -> None:

@@ -1,24 +1,28 @@
 """Applications on a stream of upserts and deletes, which may come in any order and repeatedly."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyflow.domain import counts
-from tallyflow.operators.aggregates import changed_totals
 from tallyflow.operators.upserts import last_records
-from tallyflow.sources.outputs import DELETED, VERSION, KeyedTable
+from tallyflow.sources.files import VERSION
+from tallyflow.sources.outputs import DELETED, KeyedTable
 from tallyflow.sources.scratch import cached
 from tallyflow.streaming.application import (
     Application,
     Batch,
     Locations,
+    Stage,
     each_batch,
     together,
     write_batches,
 )
 
 UPSERT = "record_key STRING, record_value STRING, seq BIGINT"
+GROUP_SIZE = "record_value STRING, n BIGINT"
 
 
 def mirrored_table(spark: SparkSession, at: Locations) -> KeyedTable:
@@ -38,51 +42,53 @@ def table_mirror(spark: SparkSession, at: Locations) -> Application:
 
 
 def group_counter(spark: SparkSession, at: Locations) -> Application:
-    """Count the keys that hold each value, and append changed counts as wire records."""
-    return Application(spark, "groups", at, {"counts": count_groups(at.stream(spark), at)})
+    """Count the keys that hold each value, and append changed counts as wire records.
+
+    There may be any number of groups, so their net gains go through a log to a second stage.
+    """
+    moves, log = at.log(spark, GROUP_SIZE, "moves"), at.log(spark, counts.COUNT_RECORD)
+    sizes = moves.stream().groupBy("record_value").agg(F.sum("n").alias("n"))
+    published = counts.encode_counts(sizes, "record_value")
+    stages = {
+        "moves": track_members(at.stream(spark), at, moves.append),
+        "counts": write_batches(published, partial(at.publish, log)),
+    }
+    return Application(spark, "groups", at, stages)
 
 
 def published_group_counts(spark: SparkSession, at: Locations, group: str) -> DataFrame:
-    """Each `group` with the `n` and `value_hex` that `count_groups` published last."""
+    """Each `group` with the `n` and `value_hex` that was published last."""
     return counts.current_counts(at.log(spark, counts.COUNT_RECORD).read(), group, VERSION)
 
 
-def count_groups(records: DataFrame, at: Locations) -> DataStreamWriter:
+def track_members(
+    records: DataFrame, at: Locations, apply_gains: Callable[[DataFrame, int], object]
+) -> Stage:
     """The stage that moves each key from its old group to its new one.
 
-    A group is published when it is first named, even by an outdated record, and whenever its size
-    changes, down to zero.
+    `apply_gains` gets each batch's number, and the net gain `n` of each `record_value` that a key
+    has left or that a record names, even an outdated one.
     """
     spark = records.sparkSession
-    members = at.store(spark, "members", UPSERT, "record_key")
-    sizes = at.store(spark, "group_sizes", "record_value STRING, n BIGINT", "record_value")
-    log = at.log(spark, counts.COUNT_RECORD)
+    members = at.state(spark, "members", UPSERT, "record_key")
 
     def handle(batch: Batch) -> None:
-        held = batch.lookup(members, batch.rows.select("record_key"))
+        held = batch.opening(members).toDF("record_key", "old_value", "old_seq")
         moves = (
             last_records(batch.rows)
-            .join(held.toDF("record_key", "old_value", "old_seq"), "record_key", "left")
+            .join(held, "record_key", "left")
             .where(F.col("old_seq").isNull() | (F.col("seq") > F.col("old_seq")))
         )
         sides = F.stack(F.lit(2), "old_value", F.lit(-1), "record_value", F.lit(1))
         named = batch.rows.select("record_value", F.lit(0).alias("n"))
-        deltas = named.union(moves.select(sides)).dropna()
+        signed = named.union(moves.select(sides)).dropna()
+        gains = signed.groupBy("record_value").agg(F.sum("n").alias("n"))
         with cached(moves):
-            together(
-                spark, lambda: members.upsert(moves, batch.number), lambda: resize(deltas, batch)
-            )
-
-    def resize(deltas: DataFrame, batch: Batch) -> None:
-        # Each record names one group, and can leave one and join one.
-        before = sizes.lookup(deltas.drop("n"), before=batch.number, at_most=3 * batch.size)
-        with cached(changed_totals(deltas, before, "record_value", ["n"])) as changed:
-            published = counts.encode_counts(changed, "record_value")
             together(
                 spark,
-                lambda: sizes.upsert(changed, batch.number),
-                lambda: at.publish(log, published, batch.number),
+                lambda: batch.update(members, moves),
+                lambda: apply_gains(gains, batch.number),
             )
 
     keyed = records.dropna(subset="record_key").select("record_key", "record_value", "seq")
-    return each_batch(keyed, handle)
+    return each_batch(keyed, handle, {members: keyed.select("record_key")})

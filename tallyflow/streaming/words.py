@@ -8,7 +8,8 @@ from tallyflow.functions.instants import utc_monday
 from tallyflow.operators.ranking import top_rows
 from tallyflow.operators.screening import fail_on, slim
 from tallyflow.operators.sketches import FREQUENT_ITEMS, merge_frequent_items
-from tallyflow.sources.outputs import VERSION, Log, Table
+from tallyflow.sources.files import VERSION
+from tallyflow.sources.outputs import Log, Table
 from tallyflow.sources.scratch import materialize
 from tallyflow.streaming.application import (
     Application,

@@ -60,6 +60,7 @@ def test_an_archive_can_be_learned_from(spark, run, tmp_path):
         ("stream --output @out --checkpoint @saved", "at least one application"),
         ("snapshot --output @out --checkpoint @mistyped", "nothing has been written"),
         ("restore --output @mistyped --checkpoint @new", "nothing has been written"),
+        ("watch sessions --input @i --output @o --checkpoint @c --to kafka://h:1/t", "no records"),
         ("train next-colors --input @lines --model @model", "needs --until"),
         ("backfill word-counts --input @lines --output @out --strict", "seq 6: null_value"),
     ],

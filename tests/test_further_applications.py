@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyflow.domain import balances
+from tallyflow.domain.transactions import accepted_transactions
 from tallyflow.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS
 from tallyflow.sources.outputs import Log
-from tallyflow.streaming import accounts, archive, upserts, words
+from tallyflow.streaming import accounts, archive, folds, upserts, words
 from tests.support import deliver, feed, locations, numbered, record, rows_of, transaction
 
 
@@ -97,8 +98,9 @@ def test_alerts_alternate_and_zero_is_not_overdrawn(spark, tmp_path):
 def test_a_fold_resumes_from_its_saved_state(spark, tmp_path):
     at, fold = locations(tmp_path), balances.no_overdraft_fold()
     log = numbered(transaction("Ann", amount) for amount in (-1, 3, -4, -3, 1))
-    feed(accounts.account_folder(spark, at, fold), log[:2], log[::-1])
-    states = accounts.fold_log(spark, at, fold).read()
+    rows = accepted_transactions(at.stream(spark), "name", *fold.inputs)
+    feed(folds.key_folder(spark, at, rows, "name", fold), log[:2], log[::-1])
+    states = folds.fold_log(spark, at, rows, "name", fold).read()
     assert rows_of(states) == [("Ann", 1, 1, 3, 0), ("Ann", 3, 2, 1, 1)]
 
 

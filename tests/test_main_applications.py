@@ -21,7 +21,17 @@ from tallyflow.streaming import balances, preferences, words
 from tallyflow.streaming.intake import Intake
 from tallyflow.streaming.suite import NAMES, Suite
 from tests import samples
-from tests.support import deliver, feed, locations, moment, numbered, record, rows_of, transaction
+from tests.support import (
+    deliver,
+    feed,
+    locations,
+    moment,
+    numbered,
+    record,
+    rows_of,
+    transaction,
+    with_settings,
+)
 
 
 def changelog(spark, at):
@@ -91,8 +101,9 @@ def test_each_batch_passes_through_the_state_store_once(spark, tmp_path, sliced_
     deliver(at.input, log[10:])
     with application.live("1 second") as (query,):
         query.processAllAvailable()
-        (progress,) = (progress for progress in query.recentProgress if progress.numInputRows)
-    assert progress.numInputRows == progress.stateOperators[0].numRowsUpdated == 20
+        states = query.recentProgress[0].stateOperators
+    updated = {state.operatorName: state.numRowsUpdated for state in states}
+    assert updated == {"dedupe": 20, "stateStoreSave": 1}
 
 
 def test_accounts_are_restored_exactly_from_the_changelog(spark, tmp_path):
@@ -136,11 +147,12 @@ def test_published_balances_reach_the_topic_in_order(spark, tmp_path, sliced_key
 
     at = replace(locations(tmp_path), publish_to=RecordingTopic("nowhere:0", "accounts"))
     busy = [record(100 + step, transaction("hot", 1)) for step in range(30)]
-    feed(balances.balance_keeper(spark, at), (samples.TRANSACTIONS + busy)[::-1])
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        feed(balances.balance_keeper(spark, at), (samples.TRANSACTIONS + busy)[::-1])
     by_key = sorted(sent, key=lambda message: message[0])
     assert by_key[:5] == sorted((key, value) for _, key, value in samples.BALANCE_RECORDS)
     hot_counts = [json.loads(value)["count"] for _, value in by_key[5:]]
-    assert sorted(hot_counts) == list(range(1, 31)) and hot_counts[-1] == 30
+    assert hot_counts == list(range(1, 31))
 
 
 @pytest.mark.parametrize(

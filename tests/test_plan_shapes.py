@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.domain import balances, preferences, transactions, words
+from tallyflow.jobs import merges
 from tallyflow.operators import upserts
 from tallyflow.operators.screening import rejected
 from tallyflow.plans.common import load
 from tallyflow.sources import outputs
 from tallyflow.sources.records import use_all_cores
-from tests.support import with_settings
+from tests.support import deliver, record, rows_of, with_settings
 
 
 @pytest.fixture
@@ -75,3 +76,22 @@ def test_only_a_bounded_number_of_keys_is_broadcast(spark, tmp_path, explain, mo
         )
     assert "Broadcast" in few and "hashpartitioning" not in few
     assert "Broadcast" not in many
+
+
+def test_a_load_reads_only_the_receipts_in_its_range(spark, tmp_path, explain):
+    table = outputs.KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    table.upsert(spark.range(5), version=0, receipt=spark.range(100).toDF("seq"))
+    unseen = outputs.not_among(spark.range(98, 102).toDF("seq"), table.receipts(), "seq")
+    assert "GreaterThanOrEqual(seq,98), LessThanOrEqual(seq,101)" in explain(unseen)
+    assert rows_of(unseen) == [(100,), (101,)]
+
+
+def test_a_small_load_does_not_shuffle_the_whole_table(spark, tmp_path, explain, monkeypatch):
+    output, plans = str(tmp_path / "output"), []
+    loads = [deliver(tmp_path / str(seq), [record(seq, "a b")]) for seq in range(3)]
+    for source in loads[:2]:
+        merges.merge_lines(spark, source, output)
+    monkeypatch.setattr(outputs.KeyedTable, "upsert", lambda *given, **_: plans.append(given[1]))
+    merges.merge_lines(spark, loads[2], output)
+    in_place = r"BroadcastHashJoin.*LeftSemi.*\n((?!.*Exchange).*\n)*.*FileScan.*is_deleted"
+    assert re.search(in_place, explain(plans[0]))

@@ -41,6 +41,8 @@ EXPECTED = {
     preferences.preference_counts_stream: preferences_sql.PUBLISHED_PREFERENCE_COUNTS,
     preferences.staged_stream: preferences_sql.ALL_CHOICES,
     preferences.retraction_changelog_stream: preferences_sql.PREFERENCE_CHANGELOG,
+    preferences.choice_streaks_stream: preferences_sql.CHOICE_STREAKS,
+    preferences.compacted_choices_stream: preferences_sql.COMPACTED_CHOICES,
     transactions.parse_transactions: transactions_sql.TYPED_TRANSACTIONS,
     transactions.extract_json_text: transactions_sql.EXTRACTED_TEXTS,
     transactions.extract_json_amount: transactions_sql.EXTRACTED_AMOUNTS,

@@ -4,7 +4,9 @@ import json
 from datetime import date
 from decimal import Decimal
 
-from tallyflow.domain import accounts, balances, preferences, words
+import pytest
+
+from tallyflow.domain import accounts, balances, preferences, transactions, words
 from tallyflow.domain.transactions import accepted_transactions
 from tallyflow.functions.instants import DAY_MS
 from tallyflow.functions.numbers import MONEY
@@ -109,3 +111,23 @@ def test_only_loose_spellings_are_repaired(spark, tmp_path):
         (1, "malformed_json", '{"name":"Ann","amount":-3,"time":"t"}'),
         (2, "bad_name", '{"name":"Ann","amount":2.5,"time":"t"}'),
     ]
+
+
+@pytest.mark.parametrize(
+    "members, name, amount",
+    [
+        # Made-up members, loosely written on purpose.
+        ("'name':'Ann','amount':123456789012.123456", "Ann", "123456789012.123456"),
+        ("name:1.50,amount:[123456789012.123456]", "1.50", "123456789012.123456"),
+        ("'name':'[7]','amount':1", "[7]", "1"),
+        ("'name':'Ann','fee':{'a':1},'amount':1e2", "Ann", "1e2"),
+        ("'name':'A}n','amount':-0.10", "A}n", "-0.10"),
+        ("'name':'[x] Ltd','amount':1", "[x] Ltd", "1"),
+        (r"""'name':'O\'B \\"x\"',amount:1""", 'O\'B \\"x"', "1"),
+        ("""'name':'"amount":[2], a:',amount:1""", '"amount":[2], a:', "1"),
+    ],
+)
+def test_a_repair_keeps_every_character_of_name_and_amount(spark, members, name, amount):
+    loose = frame(spark, numbered([f"{{{members},'time':'t'}}"]))
+    repaired = rows_of(transactions.repair_transactions(loose), "record_key", "record_value")
+    assert repaired == [(name, f'{{"name":{json.dumps(name)},"amount":{amount},"time":"t"}}')]
