@@ -6,6 +6,7 @@ is, how well it is spelled, and whether its context is one of abuse or of quotat
 curve turns the sum into a probability.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -34,6 +35,8 @@ from tallyflow.sources.scratch import scratch_scope
 _MIN_PRECISION = 0.8
 # From this many different uses on, a word is not toxic by chance.
 _SURE_SUPPORT = 12
+# Words that begin with the same so many letters are taken for forms of each other.
+_STEM_LETTERS = 5
 # What is left of a term's weight after each edit.
 _PER_EDIT = 0.8
 # One labelled document in this many is set aside to fit the curve.
@@ -191,10 +194,13 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _lexicon(counts: DataFrame, max_terms: int, max_ordinary: int) -> ToxicityModel:
     is_precise = F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean"))
-    is_candidate = is_precise & (F.col("toxic") > 1) & (F.length("word") <= MAX_TERM_LETTERS)
+    is_candidate = is_precise & (F.col("toxic") > 1)
+    counts = counts.where(F.length("word") <= MAX_TERM_LETTERS)
     confidence = _confidence_by_support(counts, is_candidate)
-    level = F.least("support", F.lit(_SURE_SUPPORT))
-    sure = counts.where(is_candidate & level.isin([n for n, c in confidence.items() if c >= 0.5]))
+    is_akin = F.col("has_toxic_stem") & is_precise & (F.col("toxic") > 0)
+    level = F.when(is_akin, _SURE_SUPPORT).otherwise(F.least("support", F.lit(_SURE_SUPPORT)))
+    levels = [n for n, share in confidence.items() if share >= 0.5]
+    sure = _with_stems(counts, is_precise).where((is_candidate | is_akin) & level.isin(levels))
     best = sure.orderBy(F.desc("support"), "word").select("word", level).take(max_terms)
     terms = [word for word, _ in best]
 
@@ -205,16 +211,28 @@ def _lexicon(counts: DataFrame, max_terms: int, max_ordinary: int) -> ToxicityMo
     matched = with_fields(counts, match)
     neighbors = store(matched.where("term >= 0 AND edits > 0 AND toxic + clean > 0"))
     innocent = neighbors.where(~is_precise).orderBy(F.desc("clean"), "word").take(max_ordinary)
-    # A new word near a term is as likely a misspelling as the known words near it were.
-    trust = (F.count_if(is_precise) + 1) / (F.count("*") + 1)
-    trusts = dict(neighbors.groupBy("term").agg(trust).take(max_terms))
-    weights = {
-        word: (confidence[n], confidence[n] * trusts.get(number, 1.0))
-        for number, (word, n) in enumerate(best)
-    }
+    # A new word near a term is as likely a misspelling as the known words near its forms were.
+    misspelt, known = Counter(), Counter()
+    tallies = neighbors.groupBy("term").agg(F.count_if(is_precise), F.count("*"))
+    for number, n_misspelt, n_known in tallies.take(max_terms):
+        misspelt[terms[number][:_STEM_LETTERS]] += n_misspelt
+        known[terms[number][:_STEM_LETTERS]] += n_known
+    weights = {}
+    for word, n in best:
+        stem = word[:_STEM_LETTERS]
+        weights[word] = confidence[n], confidence[n] * (misspelt[stem] + 1) / (known[stem] + 1)
     return ToxicityModel(weights, frozenset(row.word for row in innocent))
 
 
+def _with_stems(counts: DataFrame, is_precise: Column) -> DataFrame:
+    """Add `has_toxic_stem`, so that the forms of an insult count together where each is rare."""
+    stemmed = counts.withColumn("stem", F.substring("word", 1, _STEM_LETTERS))
+    totals = (F.sum(name).alias(name) for name in ("toxic", "clean", "support"))
+    is_sure = is_precise & (F.least("toxic", "support") >= _SURE_SUPPORT)
+    stems = stemmed.groupBy("stem").agg(*totals).where(is_sure)
+    return stemmed.join(stems.select("stem", F.lit(True).alias("has_toxic_stem")), "stem", "left")
+
+
 def _confidence_by_support(counts: DataFrame, is_candidate: Column) -> dict[int, float]:
     """Per level of support, the share of the candidates that chance does not explain.
 
