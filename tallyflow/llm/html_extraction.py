@@ -75,11 +75,11 @@ def _extract(batch: pa.RecordBatch, rules: BlockRules) -> Columns:
 
 def _main_blocks(blocks: list[Block], rules: BlockRules) -> list[str]:
     judged = [(block, _judge_alone(block, rules)) for block in blocks]
-    inside = [(block, label) for block, label in judged if block.in_article and label != _BAD]
-    outside = (block for block, label in judged if not block.in_article and label == _GOOD)
-    surplus = _chars(outside) - _chars(block for block, _ in inside)
-    if inside and surplus < rules.teaser_margin_chars:
-        return _follow_neighbors(inside, edge=_GOOD)
+    article = [pair for pair in judged if pair[0].in_article and not pair[0].is_furniture]
+    inside = _chars(block for block, label in article if label != _BAD)
+    outside = _chars(block for block, label in judged if not block.in_article and label == _GOOD)
+    if inside and outside - inside < rules.teaser_margin_chars:
+        return _follow_neighbors(article, edge=_GOOD)
     return _follow_neighbors(_with_a_good_block(judged), edge=_BAD)
 
 
@@ -97,9 +97,10 @@ def _judge_alone(block: Block, rules: BlockRules) -> str:
         return _SHORT
     words = [word.strip(string.punctuation) for word in block.text.lower().split()]
     density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if density >= rules.good_stop_density and len(block.text) >= rules.long_chars:
-        return _GOOD
-    return _LIKELY if density >= rules.min_stop_density or block.in_article else _BAD
+    if density < rules.min_stop_density:
+        return _LIKELY if block.in_article else _BAD
+    is_clear = density >= rules.good_stop_density and len(block.text) >= rules.long_chars
+    return _GOOD if is_clear or block.in_article else _LIKELY
 
 
 def _with_a_good_block(judged: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
@@ -115,15 +116,19 @@ def _follow_neighbors(judged: list[tuple[Block, str]], edge: str) -> list[str]:
     """The texts that end up good.
 
     A likely block needs one good neighbor among the decided blocks. A short one then needs two,
-    or just the next if it is a heading.
+    or just the next if it is a heading, or just one within an article.
     """
     labels = [label for _, label in judged]
     for undecided in (_LIKELY, _SHORT):
         before, after = _nearest_decided(labels, edge), _nearest_decided(labels[::-1], edge)[::-1]
         for at, (block, _) in enumerate(judged):
             if labels[at] == undecided:
-                sides = (before[at] == _GOOD or block.is_heading, after[at] == _GOOD)
-                labels[at] = _GOOD if (any if undecided == _LIKELY else all)(sides) else _BAD
+                follows, precedes = before[at] == _GOOD, after[at] == _GOOD
+                if undecided == _LIKELY or edge == _GOOD:
+                    is_good = follows or precedes
+                else:
+                    is_good = precedes and (follows or block.is_heading)
+                labels[at] = _GOOD if is_good else _BAD
     return [block.text for (block, _), label in zip(judged, labels) if label == _GOOD]
 
 

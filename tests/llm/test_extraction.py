@@ -32,6 +32,11 @@ PAGES = {
         f"<p>{'cheap pills watches loans ' * 9}",
         f"Fair {STORY} Short. {STORY}",
     ),
+    "a label between link lists in an article": (
+        f"<article><p>{STORY}<p>The end.{MENU}<p>More like this{MENU}</article>",
+        f"{STORY} The end.",
+    ),
+    "a page wrapped in a form": ("<form>Search<div><article>Text.</article></div></form>", "Text."),
     "a brief page": (f"{MENU}<div>{STORY[:73]}</div>{MENU}", STORY[:73]),
     "a teaser beside the text": (
         f"<article>Next story</article>{MENU}<p>{STORY * 8}",
