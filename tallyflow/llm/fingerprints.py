@@ -46,13 +46,15 @@ def winnow(tokens: np.ndarray, offsets: np.ndarray, width: int, anchor_width: in
     n_windows = max(len(tokens) - width + 1, 0)
     cuts = np.sort(np.concatenate([offsets[:-1], np.maximum(offsets[1:] - width + 1, 0)]))
     firsts, anchors, prints = ([np.zeros(0, np.int64)] for _ in range(3))
+    last_anchor = -1
     for begin in range(0, n_windows, _BLOCK):
         hashes = window_hashes(tokens[begin : begin + _BLOCK + width - 1], anchor_width)
         least = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
         for step in _doubling_steps(width - anchor_width + 1):
             least = np.minimum(least[:-step], least[step:])
         place = (least & _PLACE_BITS).view(np.int64)
-        is_first = np.diff(place, prepend=anchors[-1][-1] - begin if len(anchors[-1]) else -1) != 0
+        is_first = np.diff(place, prepend=last_anchor - begin) != 0
+        last_anchor = begin + place[-1]
         low, high = np.searchsorted(cuts, [begin, begin + len(place)])
         is_first[cuts[low:high] - begin] = True
         first = np.flatnonzero(is_first)

@@ -95,7 +95,7 @@ def _classify(
 ) -> Iterator[Columns]:
     languages, contents = list(shared.value), list(shared.value.values())
     rivals = contents if len(contents) > 1 else [*contents, " "]
-    rounds = [
+    attempts = [
         (encoding, [_compressor(content.encode(encoding), level) for content in rivals])
         for encoding, level in _ENCODINGS
     ]
@@ -103,7 +103,7 @@ def _classify(
     def judge(text: str) -> tuple[str, float, bool]:
         if not text or not languages:
             return UNDETERMINED, 0.0, True
-        for encoding, compressors in rounds:
+        for encoding, compressors in attempts:
             # Trailing spaces let the encoder search up to the last word, even of a tiny text.
             data = f" {text}{' ' * 32}".encode(encoding)
             sizes = [len(compressor.compress(data)) for compressor in compressors]

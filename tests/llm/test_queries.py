@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyflow.llm import queries, queries_sql
+from tallyflow.llm.command import run_job
 from tallyflow.llm.tables import tokenizer_file
 from tests.llm import brute_force
 from tests.llm.made_up import by_id
@@ -107,3 +108,12 @@ def test_license_scan_finds_every_notice(spark, sample_dir, texts):
     assert [at for at, start, end in found if end and notice.search(texts[at][start:end])] == [
         at for at in sorted(texts) for _ in notice.findall(texts[at] or "")
     ]
+
+
+def test_the_command_line_writes_a_report_and_overwrites_none(spark, sample_dir, texts, tmp_path):
+    jobs = {"licenses": queries.license_scan, "pages": queries.html_extraction}
+    arguments = ["licenses", "--data", sample_dir, "--output", str(tmp_path / "report")]
+    run_job(jobs, arguments)
+    assert set(pq.read_table(tmp_path / "report")["doc_id"].to_pylist()) == set(texts)
+    with pytest.raises(SystemExit):
+        run_job(jobs, arguments)

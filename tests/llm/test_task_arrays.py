@@ -62,7 +62,7 @@ def test_equal_windows_have_equal_anchors_whatever_the_blocks(texts, anchor_widt
     width, data = anchor_width + slack, Texts.of(pa.array(texts, pa.string()))
     runs = list(zip(*fingerprints.winnow(*data, width, anchor_width)))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(fingerprints, "_BLOCK", 7)
+        patch.setattr(fingerprints, "_BLOCK", 3)
         assert list(zip(*fingerprints.winnow(*data, width, anchor_width))) == runs
 
     places, anchors = [], {}
