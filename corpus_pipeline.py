@@ -3,11 +3,14 @@
 Each stage takes a session, the documents that its predecessor kept, and the folder of tables. All
 but the last return the columns that they were given. Null, empty and repeated rows, ties and other
 columns are treated as `tallyflow.llm` describes, and an empty table stays empty.
+
+    python corpus_pipeline.py --data FOLDER --output FOLDER
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.llm.command import run_job
 from tallyflow.llm.decontamination import find_contamination
 from tallyflow.llm.frames import KEY, key_columns, store_outcome
 from tallyflow.llm.language import identify_language, learn_dictionaries
@@ -85,3 +88,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """What operators read, and the whole `row` apart, where no result replaces a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    run_job({"pipeline": run})
