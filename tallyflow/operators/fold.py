@@ -12,7 +12,7 @@ from tallyflow.sources.scratch import materialize, scratch_folder
 
 LEG_ROWS = 125_000
 # A task holds this many packed legs of a key at once.
-LEGS_PER_ROUND = 10
+LEGS_PER_LAP = 10
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ def fold_by_key(
     `rows` is read more than once and should be stored or cached.
 
     A hot key's rows are cut into legs of `leg_rows`, which are all sorted and packed in parallel.
-    Only the step itself is serial, as an arbitrary one must be. It runs over `LEGS_PER_ROUND` legs
+    Only the step itself is serial, as an arbitrary one must be. It runs over `LEGS_PER_LAP` legs
     at a time, which bounds a task's memory, and hands its state on through a stored table.
     """
     rows = rows.where(F.col(key).isNotNull()).select(key, "seq", *fold.inputs)
@@ -58,11 +58,11 @@ def fold_by_key(
     numbered = KeyOrder(rows, key, "seq").running(sums={"_place": F.lit(1)})
     leg = F.floor((F.col("_place") - 1) / leg_rows).alias("_leg")
     legs = numbered.groupBy(key, leg).agg(in_order.alias("_rows"))
-    packed = materialize(legs.withColumn("lap", F.floor(F.col("_leg") / LEGS_PER_ROUND)), ["lap"])
+    packed = materialize(legs.withColumn("lap", F.floor(F.col("_leg") / LEGS_PER_LAP)), ["lap"])
 
     in_turn = F.sort_array(F.collect_list(F.struct("_leg", "_rows")))["_rows"].alias("_legs")
     states = Log(rows.sparkSession, scratch_folder(rows.sparkSession, "fold"), state_schema)
-    for lap in range((longest - 1) // (leg_rows * LEGS_PER_ROUND) + 1):
+    for lap in range((longest - 1) // (leg_rows * LEGS_PER_LAP) + 1):
         due = packed.where(F.col("lap") == lap).groupBy(key).agg(in_turn)
         states.append(_advance(due, key, fold, opening), lap)
         opening = states.read_version(lap)
