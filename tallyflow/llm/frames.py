@@ -14,7 +14,7 @@ KEY_SCHEMA = "id BIGINT, variant INT"
 # The most bytes of data that an operator asks to broadcast.
 BROADCAST_BYTES = 32 << 20
 # Unless an operator says otherwise, a word is whatever stands between ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 _LAST_ID = 2**63 - 1
 _STEP_DEFAULTS = {
