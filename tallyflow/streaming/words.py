@@ -42,8 +42,10 @@ def word_counter(spark: SparkSession, at: Locations, strict: bool = False) -> Ap
             lambda: at.publish(log, changed, batch.number),
         )
 
-    # One query carries the verdict on each line and the counts, so both advance together.
-    both = slim(lines).unionByName(totals, allowMissingColumns=True)
+    # One query carries the verdict on each line and the counts, so both advance together. An
+    # accepted line needs only counting, so its row is all nulls, which take no room when stored.
+    verdicts = slim(lines).withColumn("seq", F.when(F.col("reason").isNotNull(), F.col("seq")))
+    both = verdicts.unionByName(totals, allowMissingColumns=True)
     return Application(spark, "words", at, {"counts": each_batch(both, handle)})
 
 

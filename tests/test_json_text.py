@@ -97,7 +97,9 @@ def test_randomly_damaged_objects(spark):
 
 
 def test_strings_escape_only_what_they_must(spark):
-    texts = ["", "plain é/🌱\u2028\x7f", 'say "\\n"', "".join(map(chr, range(0x21)))]
+    texts = ["", "plain é/🌱\u2028\x7f", 'say "\\n"', "".join(map(chr, range(0x21))), chr(0x2029)]
     rows = frame(spark, [(text,) for text in [*texts, None]], "text STRING")
     written = dict(rows_of(rows.select("text", json_string(F.col("text")))))
-    assert written == {None: None} | {text: json.dumps(text, ensure_ascii=False) for text in texts}
+    separators = {code: json.dumps(chr(code))[1:-1] for code in (0x2028, 0x2029)}
+    expected = (json.dumps(text, ensure_ascii=False).translate(separators) for text in texts)
+    assert written == {None: None} | dict(zip(texts, expected))

@@ -5,6 +5,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import pairwise
 
 import numpy as np
@@ -160,6 +161,17 @@ def test_declining_overdrafts(spark, data_dir):
     assert rows_of(accounts.fold_by_key_stream(spark, data_dir)) == expected
 
 
+def test_replayed_accounts_hold_the_accepted_and_the_repaired(spark, data_dir):
+    amounts, recovered = grouped(accepted(data_dir, "name, amount")), Counter()
+    for (value,) in rows_of(transactions.repair_transactions(spark, data_dir), "repaired"):
+        members = json.loads(value, parse_float=Decimal, parse_int=Decimal)
+        amounts[members["name"]].append(members["amount"].quantize(Decimal("1e-6"), ROUND_HALF_UP))
+        recovered[members["name"]] += 1
+    expected = [(name, len(own), float(sum(own)), recovered[name]) for name, own in amounts.items()]
+    result = balances.replay_quarantine_stream(spark, data_dir)
+    assert rows_of(result, "name", "n", "balance", "recovered") == sorted(expected)
+
+
 def test_amount_quantiles(spark, data_dir):
     amounts = grouped(accepted(data_dir, "name, amount"))
     result = rows_of(accounts.approx_amount_quantiles(spark, data_dir))
