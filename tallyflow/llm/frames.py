@@ -77,9 +77,10 @@ def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether stored rows of numbers and texts measure at most `BROADCAST_BYTES`."""
-    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    """Whether stored rows of numbers, number arrays and texts measure at most `BROADCAST_BYTES`."""
+    texts = (F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    lists = (8 * F.array_size(name) + 16 for name, kind in rows.dtypes if kind.startswith("array"))
+    lengths = (F.coalesce(length, F.lit(0)) for length in (*texts, *lists))
     size = rows.agg(F.sum(sum(lengths, F.lit(8 * len(rows.columns) + 8)))).first()[0]
     return (size or 0) <= BROADCAST_BYTES
 

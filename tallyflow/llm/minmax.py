@@ -17,6 +17,7 @@ from tallyflow.llm.fingerprints import scramble, window_hashes
 
 # Sets are permuted in blocks of about this many members, which fit the processor's cache.
 _BLOCK = 1 << 15
+BITMAP_WORDS = 16
 
 
 class Banding(NamedTuple):
@@ -59,6 +60,16 @@ def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     return list(map(members, offsets, offsets[1:]))
 
 
+def parity_bitmap(members: np.ndarray) -> np.ndarray:
+    """`BITMAP_WORDS` numbers in which each member has flipped one bit.
+
+    Two sets differ in at least as many members as their bitmaps do in bits (Sandes et al., 2020).
+    """
+    n_bits = 64 * BITMAP_WORDS
+    flips = np.bincount(members.view(np.int64) % n_bits, minlength=n_bits)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def signatures(sets: list[np.ndarray], permutations: int) -> np.ndarray:
     """Per non-empty set, its minimum under each permutation, and then its maximum under each."""
     # The members are hashes already, so multiplying by an odd number permutes them well enough.

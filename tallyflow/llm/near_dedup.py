@@ -5,9 +5,9 @@ and a link is confirmed on the full sets. A bucket's pairs are never listed:
 
 1. Each member is compared with the bucket's pivot, its most central set. This connects a group of
    near copies of any size with about one comparison per member.
-2. Where that leaves members of a bucket in different components, a prefix filter finds exactly
-   those pairs across components that could still be links. Texts that merely share boilerplate
-   have none.
+2. Where that leaves members of a bucket in different components, exact filters find the pairs
+   across components that could still be links. A prefix filter sets aside texts that merely share
+   boilerplate, and a bitmap filter those that fall just short of the threshold.
 """
 
 from fractions import Fraction
@@ -30,7 +30,7 @@ from tallyflow.llm.frames import (
     with_fields,
     with_findings,
 )
-from tallyflow.llm.minmax import Banding, shingle_sets
+from tallyflow.llm.minmax import BITMAP_WORDS, Banding, parity_bitmap, shingle_sets
 from tallyflow.llm.tasks import Columns, each_chunk, flat_map, per_row
 from tallyflow.operators.graph import connected_components
 
@@ -90,15 +90,16 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The `shingles` of each wanted node, as bytes, from one of its documents."""
+    """The `shingles`, as bytes, and the `bitmap` of each wanted node, from one of its documents."""
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        return [[members.tobytes() for members in shingle_sets(batch["text"], width)]]
+        sets = shingle_sets(batch["text"], width)
+        return [members.tobytes() for members in sets], list(map(parity_bitmap, sets))
 
     examples = store(wanted.select("node", *KEY).dropDuplicates(["node"]))
-    shingles = per_row(each_chunk(encode), "shingles BINARY", F.col("text"))["shingles"]
-    chosen = texts.join(broadcast_if_small(examples), KEY)
-    return chosen.select("node", shingles.alias("shingles")).distinct()
+    fields = per_row(each_chunk(encode), "shingles BINARY, bitmap ARRAY<BIGINT>", F.col("text"))
+    chosen = with_fields(texts.join(broadcast_if_small(examples), KEY), fields)
+    return chosen.select("node", "shingles", "bitmap").distinct()
 
 
 def _components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -115,8 +116,34 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     split = store(n_components.where(F.col("count") > 1))
     undecided = labelled.join(broadcast_if_small(split), "bucket", "left_semi")
     nodes = store(undecided.select("node", "size", "component").distinct())
-    pairs = _pairs_across_components(store(_prefixes(nodes, sets, threshold)))
-    return connected_components(links.union(_confirmed(pairs, sets, threshold)))
+    pairs = store(_pairs_across_components(store(_prefixes(nodes, sets, threshold)), threshold))
+    return _settle(pairs, nodes.count(), links, sets, threshold)
+
+
+def _settle(
+    pairs: DataFrame, n_nodes: int, links: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """The components once every pair is either compared or found to lie within one.
+
+    One link between two components is enough. So while pairs are many, only each node's closest is
+    compared, which about halves the number of components, as in Borůvka's algorithm.
+    """
+    for _ in range(n_nodes.bit_length()):
+        if pairs.count() <= 2 * n_nodes:
+            break
+        closest = store(pairs.groupBy("one").agg(F.min_by("other", "distance").alias("other")))
+        links = links.union(_confirmed(closest, sets, threshold))
+        untried = pairs.join(closest, ["one", "other"], "left_anti")
+        pairs = store(_still_apart(untried, connected_components(links)))
+    last_links = _confirmed(pairs.select("one", "other"), sets, threshold)
+    return connected_components(links.union(last_links))
+
+
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    for end in ("one", "other"):
+        pairs = pairs.join(components.toDF(end, f"{end}_component"), end, "left")
+    apart = pairs.where("coalesce(one_component, one) != coalesce(other_component, other)")
+    return apart.select("one", "other", "distance")
 
 
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
@@ -140,8 +167,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     ends = (F.least(*pairs.columns).alias("source"), F.greatest(*pairs.columns).alias("target"))
     loaded = (
         store(pairs.select(*ends).distinct())
-        .join(sets.toDF("source", "one"), "source")
-        .join(sets.toDF("target", "other"), "target")
+        .join(sets.selectExpr("node AS source", "shingles AS one"), "source")
+        .join(sets.selectExpr("node AS target", "shingles AS other"), "target")
     )
     counts = per_row(each_chunk(overlaps), "common BIGINT, all BIGINT", F.concat("one", "other"))
     is_link = _reaches(F.col("common"), F.col("all"), threshold)
@@ -153,7 +180,8 @@ def _prefixes(nodes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
     Then only the shingles from there on can be common, so the partner's size is at most `reach`.
     """
-    chosen = sets.join(broadcast_if_small(nodes), "node", "left_semi").toDF("node", "text")
+    chosen = sets.join(broadcast_if_small(nodes), "node", "left_semi")
+    chosen = chosen.selectExpr("node", "shingles AS text")
     postings = store(flat_map(chosen, each_chunk(_invert), "shingle BIGINT, nodes ARRAY<BINARY>"))
     counts = postings.groupBy("shingle").agg(F.sum(F.size("nodes")).alias("n"))
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"]
@@ -167,9 +195,11 @@ def _prefixes(nodes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     both_sizes = left * (threshold.numerator + threshold.denominator) / threshold.numerator
     return (
         shared.join(nodes, "node")
+        .join(sets.select("node", "bitmap"), "node")
         .select("*", F.posexplode("shared").alias("rank", "shingle"))
         .where(_reaches(left, F.col("size"), threshold))
-        .select("shingle", "node", "size", "component", (both_sizes - F.col("size")).alias("reach"))
+        .withColumn("reach", both_sizes - F.col("size"))
+        .drop("shared", "rank")
     )
 
 
@@ -183,8 +213,8 @@ def _invert(batch: pa.RecordBatch) -> Columns:
     return shingles[order[firsts]], pa.ListArray.from_arrays(np.append(firsts, len(order)), nodes)
 
 
-def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
-    """Nodes of different components that share a prefix shingle and are within each other's reach.
+def _pairs_across_components(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Nodes of different components that share a prefix shingle and that no bound tells apart.
 
     The nodes of a shingle's largest component are only looked up, so they never meet each other.
     """
@@ -196,11 +226,16 @@ def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
     contested = store(parts.groupBy("shingle").agg(*facts).where(F.col("n") > 1))
     can_seek = "component != largest AND reach >= least"
     seekers = store(prefixes.join(broadcast_if_small(contested), "shingle").where(can_seek))
+    bits = (f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    distance, both_sizes = F.expr(" + ".join(bits)), F.col("a.size") + F.col("b.size")
     return (
         prefixes.alias("a")
         .join(broadcast_if_small(seekers).alias("b"), "shingle")
         .where("a.component != b.component AND a.size <= b.reach AND b.size <= a.reach")
-        .select(F.col("a.node").alias("one"), F.col("b.node").alias("other"))
+        .where(_reaches(both_sizes - distance, both_sizes + distance, threshold))
+        .withColumn("distance", distance)
+        .selectExpr("b.node AS one", "a.node AS other", "distance")
+        .distinct()
     )
 
 

@@ -1,15 +1,20 @@
 """The three kinds of deduplication against brute force, on made-up texts."""
 
+import math
 import random
+from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from tallyflow.llm import near_dedup, suffix_dedup
+from tallyflow.llm.minmax import parity_bitmap, shingle_sets
 from tallyflow.llm.near_dedup import group_near_duplicates
 from tallyflow.llm.substring_dedup import remove_repeated_passages
 from tallyflow.llm.suffix_dedup import remove_earlier_strings
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, by_id, corpus, patchwork, prose
+from tests.support import frame, rows_of
 
 
 @pytest.mark.parametrize(
@@ -106,14 +111,41 @@ def test_a_chain_of_links_exactly_at_the_threshold_is_one_component(spark, slice
     assert components == {at: (0 if at < 10 else 10,) for at in range(11)}
 
 
-def test_large_groups_take_about_one_comparison_per_document(spark, monkeypatch):
-    confirm, compared = near_dedup._confirmed, []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each step compares on their full sets."""
+    confirm, counts = near_dedup._confirmed, []
 
     def counting(pairs, *others):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    return counts
+
+
+def test_links_that_no_pivot_has_are_found_with_few_comparisons(spark, compared):
+    draw, base = random.Random(5), prose(5, 100).split()
+    # Each text lacks a few words of the same one, so that most pairs lie near the threshold.
+    gaps = [set(draw.sample(range(100), draw.randint(1, 4))) for _ in range(150)]
+    texts = [" ".join(word for at, word in enumerate(base) if at not in gap) for gap in gaps]
+    texts.append("the pivot of the only bucket, which is like none of the others")
+    sets = {b"%d" % at: members for at, members in enumerate(shingle_sets(pa.array(texts), 3))}
+    entries = [(0, node, len(members), int(node)) for node, members in sets.items()]
+    contents = [(node, own.tobytes(), parity_bitmap(own)) for node, own in sets.items()]
+    components = near_dedup._components(
+        frame(spark, entries, "bucket BIGINT, node BINARY, size BIGINT, centrality BIGINT"),
+        frame(spark, contents, "node BINARY, shingles BINARY, bitmap ARRAY<BIGINT>"),
+        Fraction(85, 100),
+    )
+    labels = dict(rows_of(components))
+    found = [labels.get(node, node) for node in sets]
+    expected = brute_force.near_duplicates(enumerate(texts), 3, 0.85)
+    assert list(map(found.index, found)) == [least for _, least in expected.values()]
+    assert compared[0] == 0 and sum(compared) < len(texts) * math.log2(len(texts))
+
+
+def test_large_groups_take_about_one_comparison_per_document(spark, compared):
     copies = [f"{prose(1, 80)} own{at}" for at in range(600)]
     boilerplate = [f"{prose(2, 80)} own{at} {prose(9 + at, 14)}" for at in range(600)]
     result = group_near_duplicates(corpus(spark, copies + boilerplate + copies[:1] * 600))
