@@ -25,7 +25,8 @@ ADDRESSING_WORDS = "you your yourself dich dir bist toi tu vous eres tú usted".
 # What a term counts for within quotation marks, near a reporting word, and near an address.
 _QUOTED, _REPORTED, _ADDRESSED = 0.1, 0.4, 2.0
 # Digits and signs that are written for letters.
-_LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
+_LOOK_ALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
+_OPENING_MARKS = [mark.encode() for mark in "\"“„‘«'>"]
 _QUOTATION = re.compile(
     "|".join(
         [
@@ -40,7 +41,7 @@ _QUOTATION = re.compile(
 
 def undisguise(words: list[str]) -> list[str]:
     """Lower-case words with look-alike signs read as letters, and stretched letters as one."""
-    plain = re.sub(r"(.)\1\1+", r"\1", "\n".join(words).translate(_LOOK_ALIKES))
+    plain = re.sub(r"(.)\1\1+", r"\1", "\n".join(words).encode().translate(_LOOK_ALIKES).decode())
     return plain.split("\n") if words else []
 
 
@@ -48,10 +49,12 @@ def words_in_context(column: pa.Array) -> tuple[Words, np.ndarray]:
     """The texts' undisguised words, and for each the factor that its context gives a term there."""
     texts = Texts.of(column)
     words = Words.between_punctuation(texts, joiners=b"*@$!")
-    words = words.respelled(pa.array(undisguise(words.vocabulary.to_pylist()), pa.string()))
+    words = words.respelled(pa.array(undisguise(words.spellings()), pa.string()))
     scores = np.ones(len(words.codes))
     scores[_near(words, ADDRESSING_WORDS)] = _ADDRESSED
     for offset, text in zip(texts.offsets, texts.to_arrow().to_pylist()):
+        if not any(mark in text for mark in _OPENING_MARKS):
+            continue
         for quotation in _QUOTATION.finditer(text):
             scores[slice(*np.searchsorted(words.starts, offset + quotation.span()))] = _QUOTED
     scores[_near(words, REPORTING_WORDS)] *= _REPORTED

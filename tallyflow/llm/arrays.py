@@ -104,6 +104,10 @@ class Words(NamedTuple):
         merged = spellings.dictionary_encode()
         return Words(merged.dictionary, merged.indices.to_numpy()[self.codes], *self[2:])
 
+    def spellings(self) -> list:
+        """The vocabulary as Python objects, many times faster than by `to_pylist`."""
+        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
         distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

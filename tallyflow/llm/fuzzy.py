@@ -46,9 +46,10 @@ class LexiconTrie:
         Of equally near terms, the one that is listed first wins.
         """
         n_terms, most = len(self._terms), max(map(allowed_edits, self._terms), default=0)
-        lengths = np.fromiter(map(len, words), np.uint64, len(words))
         longest = max(map(len, self._terms), default=0) + most
-        positions = self._positions(words, longest)
+        bits = np.min_scalar_type(1 << longest)
+        lengths = np.fromiter(map(len, words), np.int64).clip(max=longest + 1).astype(bits)
+        positions = self._positions(words, longest, bits)
         # Edits times the number of terms, plus the term: the least is the best.
         nothing = (most + 1) * max(n_terms, 1)
         best = np.full(len(words), nothing)
@@ -68,18 +69,18 @@ class LexiconTrie:
                     walk(child, rows[alive], [state[alive] for state in moved])
 
         rows = np.flatnonzero(lengths <= longest)
-        at_root = [np.full(len(rows), (2 << edits) - 1, np.uint64) for edits in range(most + 1)]
+        at_root = [np.full(len(rows), (2 << edits) - 1, bits) for edits in range(most + 1)]
         walk(self._root, rows, at_root)
         edits, terms = np.divmod(best, max(n_terms, 1))
         return np.where(best < nothing, terms, -1), edits
 
-    def _positions(self, words: Sequence[str], width: int) -> dict[str, np.ndarray]:
+    def _positions(self, words: Sequence[str], width: int, bits: np.dtype) -> dict[str, np.ndarray]:
         """Per letter of the lexicon and word, a bit for each prefix that ends with the letter."""
         alphabet = sorted(set("".join(self._terms)))
         numbers = np.zeros(0x110000, np.int32)
         numbers[list(map(ord, alphabet))] = np.arange(1, len(alphabet) + 1)
         letters = np.array(words, f"U{width + 1}").view(np.uint32).reshape(len(words), width + 1)
-        masks, every = np.zeros((len(alphabet) + 1, len(words)), np.uint64), np.arange(len(words))
+        masks, every = np.zeros((len(alphabet) + 1, len(words)), bits), np.arange(len(words))
         for at in range(width):
-            masks[numbers[letters[:, at]], every] |= np.uint64(2 << at)
+            masks[numbers[letters[:, at]], every] |= bits.type(2 << at)
         return dict(zip(alphabet, masks[1:]))

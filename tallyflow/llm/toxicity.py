@@ -107,13 +107,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     model = ToxicityModel(*shared.value)
     trie = LexiconTrie(list(model.terms))
-    exact, misspelled = np.array([*model.terms.values(), (0.0, 0.0)]).T
+    term_weights = list(model.terms.values())
     for batch in batches:
         words, context = words_in_context(batch["text"])
-        vocabulary = words.vocabulary.to_pylist()
+        vocabulary = words.spellings()
         terms, edits = trie.nearest(vocabulary)
-        weights = np.where(edits == 0, exact[terms], misspelled[terms] * _PER_EDIT**edits)
-        weights[[at for at in np.flatnonzero(weights) if vocabulary[at] in model.ordinary]] = 0
+        weights = np.zeros(len(vocabulary))
+        for at in np.flatnonzero(terms >= 0):
+            if vocabulary[at] not in model.ordinary:
+                exact, misspelled = term_weights[terms[at]]
+                weights[at] = misspelled * _PER_EDIT ** edits[at] if edits[at] else exact
 
         hits = np.flatnonzero((weights > 0)[words.codes])
         per_text = partial(np.bincount, arrays.owners(words.offsets, hits), minlength=len(batch))
