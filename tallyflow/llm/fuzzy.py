@@ -3,14 +3,22 @@
 Each word is a Levenshtein automaton, simulated with one bit per state (Wu and Manber, 1992). All
 of them walk down the lexicon's trie together, and one drops out of a branch as soon as it has no
 state left, so that most pairs of word and term are never compared.
+
+With all edits allowed from the root on, every word would enter every branch. But one end of a
+misspelling is always nearly right. So a second trie holds the terms backwards, and each trie is
+strict about the end at which it starts (Mihov and Schulz, 2004).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
+from tallyflow.llm.arrays import ranges
+
 MAX_TERM_LETTERS = 60
+# The letters of a term's end that the backward search reads without any edit.
+_TAIL_LETTERS = 3
 
 
 def allowed_edits(term: str) -> int:
@@ -21,10 +29,18 @@ def allowed_edits(term: str) -> int:
 @dataclass
 class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
-    # The term that ends here, and the most edits that any term from here on allows.
+    # The term that ends here, and the most edits that any term allows on the way here.
     term: int | None = None
     edits: int = 0
 
+    def add(self, term: int, letters: str, edits: Sequence[int]) -> None:
+        node = self
+        for letter, allowed in zip(letters, edits, strict=True):
+            node = node.children.setdefault(letter, _Node())
+            node.edits = max(node.edits, allowed)
+        if node.term is None:
+            node.term = term
+
 
 class LexiconTrie:
     """Terms of 1 to `MAX_TERM_LETTERS` letters."""
@@ -32,13 +48,15 @@ class LexiconTrie:
     def __init__(self, terms: Sequence[str]):
         if not all(0 < len(term) <= MAX_TERM_LETTERS for term in terms):
             raise ValueError(f"a term must have 1 to {MAX_TERM_LETTERS} letters")
-        self._terms, self._root = terms, _Node()
+        self._terms, self._forward, self._backward = terms, _Node(), _Node()
+        self._alphabet = sorted(set("".join(terms)))
         for number, term in enumerate(terms):
-            node = self._root
-            for letter in term:
-                node = node.children.setdefault(letter, _Node())
-                node.edits = max(node.edits, allowed_edits(term))
-            node.term = number
+            edits, tail = allowed_edits(term), min(len(term), _TAIL_LETTERS)
+            head = len(term) - tail
+            # Either the tail has no edit, or the head has at least one less than the whole.
+            self._backward.add(number, term[::-1], [0] * tail + [edits] * head)
+            if edits:
+                self._forward.add(number, term, [edits - 1] * head + [edits] * tail)
 
     def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per word, the number of the nearest term within its allowed edits, or -1, and the edits.
@@ -48,39 +66,60 @@ class LexiconTrie:
         n_terms, most = len(self._terms), max(map(allowed_edits, self._terms), default=0)
         longest = max(map(len, self._terms), default=0) + most
         bits = np.min_scalar_type(1 << longest)
-        lengths = np.fromiter(map(len, words), np.int64).clip(max=longest + 1).astype(bits)
-        positions = self._positions(words, longest, bits)
+        lengths = np.fromiter(map(len, words), np.int64)
+        rows = np.flatnonzero(lengths <= longest)
+        whole = bits.type(1) << lengths.clip(max=longest).astype(bits)
         # Edits times the number of terms, plus the term: the least is the best.
         nothing = (most + 1) * max(n_terms, 1)
         best = np.full(len(words), nothing)
 
-        def walk(node: _Node, rows: np.ndarray, states: list[np.ndarray]) -> None:
-            """Bit `i` of `states[e]`: the path here is within `e` edits of a word's first `i`."""
-            if node.term is not None:
-                for edits in range(allowed_edits(self._terms[node.term]) + 1):
-                    accepted = rows[states[edits] >> lengths[rows] & 1 == 1]
-                    best[accepted] = np.minimum(best[accepted], edits * n_terms + node.term)
-            for letter, child in node.children.items():
-                here = positions[letter][rows]
-                moved = [states[0] << 1 & here]
-                for fewer, own in zip(states, states[1 : child.edits + 1]):
-                    moved.append(own << 1 & here | fewer | (fewer | moved[-1]) << 1)
-                if len(alive := np.flatnonzero(moved[-1])):
-                    walk(child, rows[alive], [state[alive] for state in moved])
-
-        rows = np.flatnonzero(lengths <= longest)
-        at_root = [np.full(len(rows), (2 << edits) - 1, bits) for edits in range(most + 1)]
-        walk(self._root, rows, at_root)
+        both_ways = self._positions(words, lengths, rows, bits)
+        for root, positions in zip((self._forward, self._backward), both_ways):
+            for term, alive, states in _walk(root, positions, rows, np.ones(len(rows), bits)):
+                for edits in range(allowed_edits(self._terms[term]) + 1):
+                    accepted = alive[states[edits] & whole[alive] != 0]
+                    best[accepted] = np.minimum(best[accepted], edits * n_terms + term)
         edits, terms = np.divmod(best, max(n_terms, 1))
         return np.where(best < nothing, terms, -1), edits
 
-    def _positions(self, words: Sequence[str], width: int, bits: np.dtype) -> dict[str, np.ndarray]:
-        """Per letter of the lexicon and word, a bit for each prefix that ends with the letter."""
-        alphabet = sorted(set("".join(self._terms)))
-        numbers = np.zeros(0x110000, np.int32)
-        numbers[list(map(ord, alphabet))] = np.arange(1, len(alphabet) + 1)
-        letters = np.array(words, f"U{width + 1}").view(np.uint32).reshape(len(words), width + 1)
-        masks, every = np.zeros((len(alphabet) + 1, len(words)), bits), np.arange(len(words))
-        for at in range(width):
-            masks[numbers[letters[:, at]], every] |= bits.type(2 << at)
-        return dict(zip(alphabet, masks[1:]))
+    def _positions(
+        self, words: Sequence[str], lengths: np.ndarray, rows: np.ndarray, bits: np.dtype
+    ) -> Iterator[dict[str, np.ndarray]]:
+        """Per letter of the lexicon and word, a bit for each prefix that ends with the letter.
+
+        First for the words at `rows` as they are, then for the same words backwards.
+        """
+        numbers = np.zeros(0x110000, np.int64)
+        numbers[list(map(ord, self._alphabet))] = np.arange(1, len(self._alphabet) + 1)
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        starts, owners = np.cumsum(lengths) - lengths, np.repeat(rows, lengths[rows])
+        at = ranges(starts[rows], lengths[rows])
+        cells, before = numbers[letters[at]] * len(words) + owners, at - starts[owners]
+        for prefix in (before + 1, lengths[owners] - before):
+            masks = np.zeros((len(self._alphabet) + 1, len(words)), bits)
+            np.add.at(masks.reshape(-1), cells, bits.type(1) << prefix.astype(bits))
+            yield dict(zip(self._alphabet, masks[1:]))
+
+
+def _walk(
+    root: _Node, positions: dict[str, np.ndarray], rows: np.ndarray, start: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """Each term that some automata reach, with their rows and their states there.
+
+    Bit `i` of `states[e]` says that the path is within `e` edits of a word's first `i` letters.
+    """
+    pending = [(root, rows, [start])]
+    while pending:
+        node, rows, states = pending.pop()
+        if node.term is not None:
+            yield node.term, rows, states
+        for letter, child in node.children.items():
+            while len(states) <= child.edits:
+                states.append(states[-1] | states[-1] << 1)
+            here = positions[letter][rows]
+            moved = [states[0] << 1 & here]
+            for fewer, own in zip(states, states[1 : child.edits + 1]):
+                moved.append(own << 1 & here | fewer | (fewer | moved[-1]) << 1)
+            (alive,) = (moved[-1] != 0).nonzero()
+            if len(alive):
+                pending.append((child, rows[alive], [state[alive] for state in moved]))

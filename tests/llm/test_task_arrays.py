@@ -118,6 +118,18 @@ def test_automata_find_the_nearest_term(terms, words):
     assert [(n, at) if at >= 0 else None for at, n in found] == list(map(nearest, words))
 
 
+@pytest.mark.parametrize("term", ["abca", "abcab", "abcabbca", "abcabbcaa", "aaabacaabbc"])
+def test_a_term_is_found_wherever_its_edits_fall(term):
+    def one_edit_from(word: str) -> set[str]:
+        cuts = [(word[:at], word[at + gone :]) for at in range(len(word) + 1) for gone in (0, 1)]
+        return {left + new + right for left, right in cuts for new in ("", "a", "b", "é")}
+
+    words = sorted({twice for once in one_edit_from(term) for twice in one_edit_from(once)})
+    distances = [brute_force.edit_distance(word, term) for word in words]
+    found = [n if at == 0 else None for at, n in zip(*LexiconTrie([term]).nearest(words))]
+    assert found == [n if n <= allowed_edits(term) else None for n in distances]
+
+
 @unhurried
 @given(*[st.lists(st.integers(0, 3), min_size=1, max_size=12)] * 2)
 def test_a_full_band_aligns_like_the_whole_table(template, text):
