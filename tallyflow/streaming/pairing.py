@@ -39,12 +39,18 @@ def check_pair(output: Folder, checkpoint: Folder, stages: Sequence[str], inheri
                 f"{checkpoint.path} knows {planned[stage]}: it is empty, outdated or another's"
             )
 
-    if _pair_id(output) != _pair_id(checkpoint) and any(planned.values()):
-        raise CheckpointMismatch(f"{checkpoint.path} belongs to another output than {output.path}")
-    if not any(planned.values()):
+    if any(planned.values()):
+        _require_same_id(output, checkpoint)
+    else:
         pair(output, checkpoint)
 
 
+def check_owner(output: Folder, checkpoint: Folder, stage: str) -> None:
+    """Raise if `stage` has begun a batch for another output. Nothing is written."""
+    if _next_batch(checkpoint / stage):
+        _require_same_id(output, checkpoint)
+
+
 def pair(output: Folder, checkpoint: Folder) -> None:
     """Make `checkpoint` the only one that may write to `output` from now on."""
     generation = (max(_pair_id(output), _pair_id(checkpoint)) >> _RANDOM_BITS) + 1
@@ -53,6 +59,11 @@ def pair(output: Folder, checkpoint: Folder) -> None:
         (folder / f"_pair/id={number}").create()
 
 
+def _require_same_id(output: Folder, checkpoint: Folder) -> None:
+    if _pair_id(output) != _pair_id(checkpoint):
+        raise CheckpointMismatch(f"{checkpoint.path} belongs to another output than {output.path}")
+
+
 def _pair_id(folder: Folder) -> int:
     return max((folder / "_pair").numbered("id"), default=0)
 

@@ -15,6 +15,7 @@ from tallyflow.domain.preferences import DEFAULT_FORMAT, LineFormat
 from tallyflow.operators.aggregates import updated_totals
 from tallyflow.operators.screening import fail_on, slim
 from tallyflow.operators.upserts import last_records, retractions, running_group_sizes
+from tallyflow.sources.files import Folder
 from tallyflow.sources.outputs import Log, Table
 from tallyflow.sources.scratch import cached
 from tallyflow.streaming.application import (
@@ -27,6 +28,7 @@ from tallyflow.streaming.application import (
     write_batches,
 )
 from tallyflow.streaming.intake import Intake
+from tallyflow.streaming.pairing import check_owner
 from tallyflow.streaming.upserts import GROUP_SIZE, UPSERT, published_group_counts, track_members
 
 
@@ -123,6 +125,8 @@ def retraction_publisher(
 
 
 def _all_choices(spark: SparkSession, at: Locations) -> DataFrame:
+    # Opening the stream creates the log's folder, which must not appear in the wrong output.
+    check_owner(Folder(spark, at.output), Folder(spark, at.checkpoint), "choices")
     return choice_log(spark, at).stream(start=0)
 
 
