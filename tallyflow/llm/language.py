@@ -2,7 +2,9 @@
 
 A language's model is a raw-content zstandard dictionary that lists its most widespread words. A
 text is encoded with every dictionary and belongs to the language whose encoding is smallest. It is
-encoded as its distinct words, since the repeats of a word cost the same in every language.
+encoded block by block and the sizes are summed, since what a dictionary can save in one encoding
+is bounded, and would vanish beside the size of a long text. A block is encoded as its distinct
+words, since the repeats of a word cost the same in every language.
 """
 
 from collections.abc import Iterator, Mapping
@@ -23,6 +25,9 @@ UNDETERMINED = "und"
 # letter, even a short word or a syllable is worth a reference into the dictionary.
 _ENCODINGS = (("utf-8", 4), ("utf-16-le", 16))
 _CLEAR_MARGIN, _CLEAR_BYTES = 0.05, 12
+# A block is a letter, the next 16,000 characters and the rest of its last word. An endless run of
+# letters goes on in the next block. Java matches possessive repeats without recursion.
+_BLOCK = r"(?s)\p{L}.{0,16000}+[\p{L}\p{M}]{0,4000}+"
 _FIELDS = "lang_pred STRING, margin DOUBLE, rejected BOOLEAN"
 
 
@@ -45,7 +50,7 @@ def learn_dictionaries(
 
     languages = [lang for lang, _ in sizes]
     rates = F.map_from_arrays(F.lit(languages), F.lit([sample_documents / n for _, n in sizes]))
-    word = F.explode(_distinct_words()).alias("word")
+    word = F.explode(_distinct_words(valid_text())).alias("word")
     widespread_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.length("word"), "word")
     # The end of a dictionary is the cheapest to refer to.
     rarest_first = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)["word"]
@@ -80,13 +85,15 @@ def identify_language(
     if sum(len(content.encode()) for content in dictionaries.values()) > BROADCAST_BYTES:
         raise ValueError("the dictionaries are too large to broadcast")
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
-    words = F.array_join(_distinct_words(), " ")
+    blocks = F.regexp_extract_all(valid_text(), F.lit(_BLOCK), 0)
+    lines = F.transform(blocks, lambda block: F.array_join(_distinct_words(block), " "))
+    words = F.array_join(lines, "\n")
     return with_fields(docs, per_row(partial(_classify, shared, min_margin), _FIELDS, words))
 
 
-def _distinct_words() -> Column:
+def _distinct_words(text: Column) -> Column:
     """The text's lower-cased runs of letters, in the order in which they first appear."""
-    words = F.regexp_extract_all(F.lower(valid_text()), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
     return F.array_distinct(words)
 
 
@@ -103,16 +110,21 @@ def _classify(
     def judge(text: str) -> tuple[str, float, bool]:
         if not text or not languages:
             return UNDETERMINED, 0.0, True
+        lines, verdicts = text.split("\n"), []
         for encoding, compressors in attempts:
             # Trailing spaces let the encoder search up to the last word, even of a tiny text.
-            data = f" {text}{' ' * 32}".encode(encoding)
-            sizes = [len(compressor.compress(data)) for compressor in compressors]
+            blocks = [f" {line}{' ' * 32}".encode(encoding) for line in lines]
+            sizes = [sum(map(len, map(compressor.compress, blocks))) for compressor in compressors]
             best = min(range(len(languages)), key=sizes.__getitem__)
             second = min(sizes[:best] + sizes[best + 1 :])
             lead = max(second - sizes[best], 0)
             margin = lead / second
+            verdicts.append((margin, best))
             if lead >= _CLEAR_BYTES and margin >= max(_CLEAR_MARGIN, min_margin):
                 break
+        # The quick encoding is too coarse only for short texts. For others, the clearer one counts.
+        if len(lines) > 1:
+            margin, best = max(verdicts, key=lambda verdict: verdict[0])
         return languages[best], margin, margin < min_margin
 
     for batch in batches:

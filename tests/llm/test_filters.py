@@ -104,6 +104,33 @@ def test_one_language_or_none(spark, lang, expected):
     assert by_id(result, "lang_pred", "rejected") == {0: expected, 1: expected}
 
 
+def test_a_varied_text_of_several_megabytes_keeps_its_language(spark):
+    sounds = {"aa": ("k l m n s r t v", "a o i u e"), "bb": ("sch g v b d z w f", "ei ü en ach er")}
+    syllables = {
+        lang: " ".join(onset + rhyme for onset in onsets.split() for rhyme in rhymes.split())
+        for lang, (onsets, rhymes) in sounds.items()
+    }
+    rows = [(at, prose(at, 300, syllables[lang]), lang) for at, lang in enumerate([*sounds] * 40)]
+    dictionaries = learn_dictionaries(frame(spark, rows, f"{DOCS}, lang STRING"))
+
+    body, other = prose(100, 400_000, syllables["bb"]), prose(101, 10_000, syllables["aa"])
+    unbroken = "".join(filter(str.isalpha, body))
+    docs = corpus(spark, [body[:16_000], body, f"{other} {body} {other}", unbroken])
+    found = by_id(identify_language(docs, dictionaries), "lang_pred", "rejected", "margin")
+    assert [found[at][:2] for at in range(4)] == [("bb", False)] * 4
+    assert found[1][2] == pytest.approx(found[0][2], rel=0.2)
+
+
+def test_long_stretches_without_letters_neither_count_nor_split_a_word(spark):
+    dictionaries = learn_dictionaries(labelled_by_language(spark, range(30), 80))
+    words, filler = "verschung geach eiver", "1😀\n" * 20_000
+    astride = words.replace(" eiver", " " * 15_983 + "eiver")
+    docs = corpus(spark, [words, " " * 15_996 + words, filler + words + filler, filler, astride])
+    found = by_id(identify_language(docs, dictionaries), "lang_pred", "rejected", "margin")
+    assert found[0][:2] == ("bb", False)
+    assert found == {0: found[0], 1: found[0], 2: found[0], 3: ("und", True, 0.0), 4: found[0]}
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     texts = {
         "You are a numbskull.": True,
