@@ -22,13 +22,14 @@ from tallyflow.llm.abuse_context import MENTION_BELOW, undisguise, words_in_cont
 from tallyflow.llm.fingerprints import window_hashes
 from tallyflow.llm.frames import (
     broadcast_if_small,
+    fits_broadcast,
     lot,
     store,
     valid_text,
     with_fields,
 )
 from tallyflow.llm.fuzzy import MAX_TERM_LETTERS, LexiconTrie
-from tallyflow.llm.tasks import Columns, each_chunk, flat_map, per_row
+from tallyflow.llm.tasks import Columns, flat_map, per_row
 from tallyflow.sources.scratch import scratch_scope
 
 # The share of a term's documents that must be toxic.
@@ -62,19 +63,15 @@ class ToxicityModel(NamedTuple):
 
 
 def learn_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_terms: int = 5_000,
-    max_ordinary: int = 200_000,
-    calibration_rows: int = 100_000,
+    docs: DataFrame, labels: DataFrame, calibration_rows: int = 100_000
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks as `toxic`, 1, or not, 0, by `doc_id`.
 
-    Words are counted over all of them. The model's size is bounded: it holds the `max_terms` best
-    supported terms, and the `max_ordinary` most frequent innocent words that resemble one. The
-    curve is fitted to at most `calibration_rows` documents, scored by a lexicon that has not seen
-    them. Null labels are ignored, and a document with several is toxic if any says so. Without
-    toxic examples the lexicon is empty.
+    Words are counted over all of them. The model holds every term that qualifies, and every
+    innocent word that resembles one. The curve is fitted to at most `calibration_rows` documents,
+    scored by a lexicon that has not seen them. Null labels are ignored, and a document with several
+    is toxic if any says so. Without toxic examples the lexicon is empty. Raises if the terms and
+    their look-alikes together are too large to broadcast.
     """
     with scratch_scope(docs.sparkSession):
         verdicts = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("is_toxic"))
@@ -83,12 +80,12 @@ def learn_toxicity(
         labelled = labelled.withColumn("is_aside", lot("doc_id") < 1 / _CALIBRATION_EVERY)
         counts = store(_word_counts(labelled))
 
-        trial = _lexicon(counts.select("word", "trial.*"), max_terms, max_ordinary)
+        trial = _lexicon(counts.select("word", "trial.*"))
         scored = score_toxicity(labelled.where("is_aside"), trial)
         sample = scored.select("abuse", "n_words", "is_toxic", lot("doc_id").alias("lot"))
         rows = sample.orderBy("lot").drop("lot").take(calibration_rows)
         abuse, n_words, is_toxic = np.array(rows, float).reshape(-1, 3).T
-        final = _lexicon(counts.select("word", "final.*"), max_terms, max_ordinary)
+        final = _lexicon(counts.select("word", "final.*"))
     return final._replace(curve=_fit_curve(_features(abuse, n_words), is_toxic))
 
 
@@ -195,7 +192,7 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield spelled, neighborhoods, is_aside[rows[chosen]], none, none
 
 
-def _lexicon(counts: DataFrame, max_terms: int, max_ordinary: int) -> ToxicityModel:
+def _lexicon(counts: DataFrame) -> ToxicityModel:
     is_precise = F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean"))
     is_candidate = is_precise & (F.col("toxic") > 1)
     counts = counts.where(F.length("word") <= MAX_TERM_LETTERS)
@@ -204,27 +201,39 @@ def _lexicon(counts: DataFrame, max_terms: int, max_ordinary: int) -> ToxicityMo
     level = F.when(is_akin, _SURE_SUPPORT).otherwise(F.least("support", F.lit(_SURE_SUPPORT)))
     levels = [n for n, share in confidence.items() if share >= 0.5]
     sure = _with_stems(counts, is_precise).where((is_candidate | is_akin) & level.isin(levels))
-    best = sure.orderBy(F.desc("support"), "word").select("word", level).take(max_terms)
+    sure = store(sure.select("word", "support", level.alias("level")))
+    _require_broadcastable(sure)
+    best = sure.orderBy(F.desc("support"), "word").select("word", "level").collect()
     terms = [word for word, _ in best]
 
-    def nearest(batch: pa.RecordBatch) -> Columns:
-        return LexiconTrie(terms).nearest(batch["text"].to_pylist())
-
-    match = per_row(each_chunk(nearest), "term INT, edits INT", F.col("word"))
+    shared = counts.sparkSession.sparkContext.broadcast(terms)
+    match = per_row(partial(_nearest, shared), "term INT, edits INT", F.col("word"))
     matched = with_fields(counts, match)
     neighbors = store(matched.where("term >= 0 AND edits > 0 AND toxic + clean > 0"))
-    innocent = neighbors.where(~is_precise).orderBy(F.desc("clean"), "word").take(max_ordinary)
+    innocent = neighbors.where(~is_precise).select("word")
+    _require_broadcastable(sure.select("word").union(innocent))
     # A new word near a term is as likely a misspelling as the known words near its forms were.
     misspelt, known = Counter(), Counter()
     tallies = neighbors.groupBy("term").agg(F.count_if(is_precise), F.count("*"))
-    for number, n_misspelt, n_known in tallies.take(max_terms):
+    for number, n_misspelt, n_known in tallies.take(len(terms)):
         misspelt[terms[number][:_STEM_LETTERS]] += n_misspelt
         known[terms[number][:_STEM_LETTERS]] += n_known
     weights = {}
     for word, n in best:
         stem = word[:_STEM_LETTERS]
         weights[word] = confidence[n], confidence[n] * (misspelt[stem] + 1) / (known[stem] + 1)
-    return ToxicityModel(weights, frozenset(row.word for row in innocent))
+    return ToxicityModel(weights, frozenset(innocent.toArrow()["word"].to_pylist()))
+
+
+def _require_broadcastable(words: DataFrame) -> None:
+    if not fits_broadcast(words):
+        raise ValueError("the terms and their look-alikes are too large to broadcast")
+
+
+def _nearest(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    trie = LexiconTrie(shared.value)
+    for batch in batches:
+        yield trie.nearest(batch["text"].to_pylist())
 
 
 def _with_stems(counts: DataFrame, is_precise: Column) -> DataFrame:

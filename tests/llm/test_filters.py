@@ -167,6 +167,35 @@ def test_a_learned_lexicon_finds_held_out_abuse_and_is_not_misled_by_copies(spar
     assert {at for at, (score,) in scores.items() if score >= 0.5} == set(range(1000, 1100, 5))
 
 
+def many_insults(spark, n_insults, n_lookalikes):
+    """Made-up insults and innocent words one letter away, with documents and labels for them."""
+    draw, letters = random.Random(2), "bcdfghjkmnpqrvwxz"
+    insults = {"".join(draw.sample(letters, 8)) for _ in range(n_insults)}
+    changed = {w[:at] + new + w[at + 1 :] for w in insults for at in range(8) for new in "aeiouy"}
+    innocent = draw.sample(sorted(changed), n_lookalikes)
+    texts = [" ".join(draw.sample(sorted(insults), len(insults))) for _ in range(16)]
+    texts += [" ".join(innocent[at::16]) for at in range(16)]
+    labels = frame(spark, [(at, int(at < 16)) for at in range(32)], LABELS)
+    return insults, set(innocent), corpus(spark, texts), labels
+
+
+def test_a_large_lexicon_keeps_every_term_and_every_lookalike(spark):
+    insults, innocent, docs, labels = many_insults(spark, 5_200, 220_000)
+    model = learn_toxicity(docs, labels)
+    assert (len(model.terms), len(model.ordinary)) == (len(insults), len(innocent))
+    assert (set(model.terms), model.ordinary) == (insults, innocent)
+    scored = score_toxicity(corpus(spark, [" ".join(insults), " ".join(innocent)]), model)
+    assert by_id(scored, "n_terms") == {0: (len(insults),), 1: (0,)}
+
+
+@pytest.mark.parametrize("n_insults, n_lookalikes", [(40, 0), (20, 25)])
+def test_a_lexicon_too_large_to_broadcast_is_refused(spark, monkeypatch, n_insults, n_lookalikes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 1_000)
+    _, _, docs, labels = many_insults(spark, n_insults, n_lookalikes)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        learn_toxicity(docs, labels)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = corpus(spark, ODD_TEXTS)
     model = learn_toxicity(docs, frame(spark, [], LABELS))
