@@ -45,11 +45,29 @@ _BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to
 {endorse} or promote products derived from this software without specific prior written permission.
 """
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all
 copies.
 """
+_ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
 _MPL = """
 This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}. If a copy
 of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -59,6 +77,21 @@ This is free and {unencumbered} software released into the public domain. Anyone
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
 compiled binary, for any purpose, commercial or non-commercial, and by any means.
 """
+_UNLICENSE_REST = """
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more
+information, please refer to https://unlicense.org/
+"""
+# Beside a long disclaimer, only these words tell the licenses from those with one condition less.
+_BSD_CONDITIONS = _BSD.replace("reproduce", "{reproduce}")
+_ISC_CONDITIONS = _ISC.replace("copyright", "{copyright}")
 _GNU_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the
 {%s} Public License as published by the Free Software Foundation, either version {%s} of the
@@ -89,10 +122,14 @@ TEMPLATES = (
     Template("Apache-2.0", _APACHE),
     Template("Apache-2.0", "Licensed under the {Apache License}, Version {2}.0"),
     Template("BSD-2-Clause", _BSD),
+    Template("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     Template("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE),
+    Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     Template("ISC", _ISC),
+    Template("ISC", _ISC_CONDITIONS + _ISC_DISCLAIMER),
     Template("MPL-2.0", _MPL),
     Template("Unlicense", _UNLICENSE),
+    Template("Unlicense", _UNLICENSE + _UNLICENSE_REST),
     *(
         Template(name, wording % parts)
         for name, parts in _GNU_LICENSES.items()

@@ -1,5 +1,7 @@
 """Main text of made-up pages, and license texts in made-up documents."""
 
+import re
+
 import pytest
 
 from tallyflow.llm.html_extraction import extract_main_text
@@ -94,6 +96,39 @@ def test_edited_repeated_and_false_license_texts(spark):
     assert 0.95 < coverage < 1
 
 
+def in_full(license: str) -> str:
+    own = (wording(template) for template in TEMPLATES if template.license == license)
+    return " ".join(max(own, key=len).split())
+
+
+@pytest.mark.parametrize(
+    "license, ending",
+    [
+        ("BSD-2-Clause", "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"),
+        ("ISC", "THE USE OR PERFORMANCE OF THIS SOFTWARE"),
+        ("Unlicense", "please refer to https://unlicense.org"),
+    ],
+)
+def test_span_and_coverage_include_the_warranty_disclaimer(spark, license, ending):
+    text = f"{in_full(license)} {prose(0, 30)}"
+    # The changed disclaimer is made up for the test.
+    docs = corpus(spark, [text, text.replace("IN NO EVENT", "ON EVERY MONDAY")])
+    found = by_id(scan_licenses(docs), "licenses")
+    ([(name, coverage, start, end)],) = found[0]
+    assert (name, coverage, start) == (license, 1.0, 0)
+    assert text[:end].endswith(ending)
+    ([(name, coverage, _, _)],) = found[1]
+    assert name == license and 0.95 < coverage < 1
+
+
+def test_a_shared_disclaimer_does_not_make_up_for_a_missing_condition(spark):
+    zero_clause = re.sub(r", provided that .*? all copies", "", in_full("ISC"))
+    one_clause = re.sub(r"2\. Redistributions .*? the distribution\.", "", in_full("BSD-2-Clause"))
+    found = by_id(scan_licenses(corpus(spark, [zero_clause, one_clause])), "licenses")
+    assert found == {0: ([],), 1: ([],)}
+
+
 def test_own_templates(spark):
     docs = corpus(spark, ["For the eyes of staff only."])
     found = scan_licenses(docs, [Template("Staff", "for the eyes of {staff} only")])
