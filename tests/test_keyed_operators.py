@@ -108,7 +108,7 @@ def test_group_sizes_after_each_withdrawal_and_addition(spark, either_slicing):
     assert rows_of(upserts.running_group_sizes(signed)) == expected
 
 
-def test_components_of_a_chain_a_hub_and_loose_ends(spark):
+def test_components_of_a_chain_a_hub_and_loose_ends(spark, either_slicing):
     edges = [(f"c{step}", f"c{step + 1}") for step in range(200)]
     edges += [("hub", f"s{spoke}") for spoke in range(50)] + [("x", "y"), ("y", "x"), ("", "z")]
     stored = frame(spark, [*edges, ("loop", "loop"), ("half", None)], EDGES)
