@@ -6,33 +6,44 @@ no vocabulary is gathered anywhere. Filler words are weighted down by how widesp
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyflow.models.allocation import fit_allocation, subject_mixes
 from tallyflow.operators.ordered import KeyOrder
-from tallyflow.sources.scratch import cached, materialize
+from tallyflow.sources.scratch import materialize
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # The model's size, and so what Spark broadcasts, is this many features times the subjects.
 FEATURES = 1 << 16
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SubjectModel:
     """Hashing, inverse document frequencies, and a latent Dirichlet allocation over the result."""
 
     steps: PipelineModel
+    # One row per feature and one column per subject.
+    weights: np.ndarray
 
     def save(self, path: str) -> None:
         self.steps.save(path)
+        _by_feature(SparkSession.active(), self.weights).write.parquet(f"{path}/weights")
 
     @classmethod
     def load(cls, path: str) -> "SubjectModel":
-        return cls(PipelineModel.load(path))
+        """A saved model, or a saved pipeline that ends in MLlib's `LDA`."""
+        hashing, rarity, *allocation = PipelineModel.load(path).stages
+        if allocation:
+            weights = allocation[0].topicsMatrix().toArray()
+        else:
+            stored = SparkSession.active().read.parquet(f"{path}/weights").toArrow()
+            weights = np.stack(stored.sort_by("feature")["weights"].to_numpy())
+        return cls(PipelineModel([hashing, rarity]), weights)
 
     def leading_words(self, passages: DataFrame, count: int = 10) -> DataFrame:
         """Each `subject` with its `leading_words` in `passages`, heaviest first, between spaces.
@@ -40,16 +51,15 @@ class SubjectModel:
         A feature weighs by how far the subject favors it over the other subjects. It is named by
         its most frequent term, which gets its own share of that weight.
         """
-        hashing, _, allocation = self.steps.stages
-        size = hashing.getNumFeatures()
+        size = len(self.weights)
         usage = passages.select(F.explode("terms").alias("word")).groupBy("word").count()
         # `HashingTF` places a number by the same hash as `hash` does.
         names = usage.groupBy(F.pmod(F.hash(F.xxhash64("word")), F.lit(size)).alias("feature")).agg(
             F.max(F.struct("count", "word"))["word"].alias("word"),
             (F.max("count") / F.sum("count")).alias("part"),
         )
-        entries = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("feature", "weight")
-        weights = allocation.describeTopics(size).select(F.col("topic").alias("subject"), entries)
+        shares = _by_feature(passages.sparkSession, self.weights / self.weights.sum(axis=0))
+        weights = shares.select("feature", F.posexplode("weights").alias("subject", "weight"))
         lift = F.log("weight") - F.log(F.avg("weight").over(Window.partitionBy("feature")))
         heaviest = Window.partitionBy("subject").orderBy(-F.col("weight") * F.col("part"), "word")
         in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
@@ -64,10 +74,12 @@ class SubjectModel:
 
     def feed_mixes(self, passages: DataFrame) -> DataFrame:
         """The `share` of each `subject` in the terms of each `feed` that has any of weight."""
-        mixes = self.steps.transform(_with_term_ids(passages))
-        parts = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("subject", "part")
+        documents = self.steps.transform(_with_term_ids(passages)).select(
+            "feed", F.array_size("terms").alias("length"), "features"
+        )
         weights = (
-            mixes.select("feed", F.array_size("terms").alias("length"), parts)
+            subject_mixes(documents, self.weights)
+            .select("feed", "length", F.posexplode("mix").alias("subject", "part"))
             .groupBy("feed", "subject")
             .agg(F.sum(F.col("part") * F.col("length")).alias("weight"))
         )
@@ -109,17 +121,13 @@ def fit_subjects(
     hashing = HashingTF(inputCol="term_ids", outputCol="counts", numFeatures=features)
     counts = hashing.transform(worded)
     rarity = IDF(inputCol="counts", outputCol="features").fit(counts)
-    learner = LDA(
-        k=subjects,
-        seed=seed,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        docConcentration=[0.1],
-        optimizeDocConcentration=False,
-    )
-    with cached(rarity.transform(counts).select("features")) as weighted:
-        return SubjectModel(PipelineModel([hashing, rarity, learner.fit(weighted)]))
+    weights = fit_allocation(rarity.transform(counts), features, subjects, passes, seed)
+    return SubjectModel(PipelineModel([hashing, rarity]), weights)
+
+
+def _by_feature(spark: SparkSession, weights: np.ndarray) -> DataFrame:
+    table = pa.table({"feature": np.arange(len(weights)), "weights": list(weights)})
+    return spark.createDataFrame(table)
 
 
 def _with_term_ids(passages: DataFrame) -> DataFrame:
