@@ -69,13 +69,18 @@ def screen_once(records: DataFrame, *parsed: str) -> DataFrame:
 
 
 def account_names(records: DataFrame) -> DataFrame:
-    """The `name` in each record, usable or not, at less cost than screening it."""
-    return with_payload(records).select(scalar_text(F.col("payload.name")).alias("name"))
+    """The `name` in each usable record, and in some others, at less cost than screening them."""
+    return _skim(records, "name").select("name")
+
+
+def usable_deliveries(records: DataFrame, *columns: str) -> DataFrame:
+    """`seq` and the given raw or parsed `columns` of each usable record, copies included."""
+    return accepted(screen_transactions(records)).select("seq", *columns)
 
 
 def accepted_transactions(records: DataFrame, *columns: str) -> DataFrame:
     """`seq` and the given raw or parsed `columns` of each usable transaction."""
-    return drop_copies(accepted(screen_transactions(records)).select("seq", *columns))
+    return drop_copies(usable_deliveries(records, *columns))
 
 
 def repair_transactions(quarantined: DataFrame) -> DataFrame:
@@ -120,3 +125,23 @@ def normalize_times(records: DataFrame) -> DataFrame:
         .withColumn("time_ms", parse_instant(F.col("raw_time")))
         .withColumn("time_text", format_instant(F.col("time_ms")))
     )
+
+
+def _skim(records: DataFrame, *members: str) -> DataFrame:
+    """`record_ts` and the texts of `members`, which are right wherever the record is usable.
+
+    A text without escapes that names each of them once, as a string, is cut instead of parsed.
+    """
+    text = F.col("record_value")
+    is_plain, cuts = ~text.contains("\\"), []
+    for member in members:
+        tail = F.substring_index(text, f'"{member}"', -1)
+        is_plain &= tail.startswith(':"') & (F.substring_index(text, f'"{member}"', 2) == text)
+        cuts.append(F.substring_index(F.substring_index(tail, '"', 2), '"', -1).alias(member))
+    cut = with_column_once(records, "cut", F.when(is_plain, F.struct(*cuts)))
+    rest = with_payload(cut.withColumn("record_value", F.when(F.col("cut").isNull(), text)))
+    texts = {
+        member: F.coalesce(F.col("cut")[member], scalar_text(F.col("payload")[member]))
+        for member in members
+    }
+    return rest.withColumns(texts).select("record_ts", *members)
