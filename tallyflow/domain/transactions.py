@@ -73,6 +73,12 @@ def account_names(records: DataFrame) -> DataFrame:
     return _skim(records, "name").select("name")
 
 
+def account_times(records: DataFrame) -> DataFrame:
+    """The same with each record's `time_ms`."""
+    time_ms = F.coalesce(parse_instant(F.col("time")), F.unix_millis("record_ts"))
+    return _skim(records, "name", "time").select("name", time_ms.alias("time_ms"))
+
+
 def usable_deliveries(records: DataFrame, *columns: str) -> DataFrame:
     """`seq` and the given raw or parsed `columns` of each usable record, copies included."""
     return accepted(screen_transactions(records)).select("seq", *columns)

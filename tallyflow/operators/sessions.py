@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.instants import floor_to
 
+# Sessions are filed by periods this many gaps long, so a slot holds at most as many.
+PERIOD_GAPS = 512
+
 
 def activity_spans(events: DataFrame, key: str, gap_ms: int) -> DataFrame:
     """Events with `time_ms` and `amount` as spans `start_ms, end_ms, n, total` without gaps."""
@@ -21,10 +24,22 @@ def activity_spans(events: DataFrame, key: str, gap_ms: int) -> DataFrame:
     return spans.select(key, "start_ms", "end_ms", "n", "total")
 
 
-def stretches(start_ms: Column, end_ms: Column, gap_ms: int) -> Column:
-    """One row for each gap-wide `stretch` of time that a span touches, named by its start."""
-    starts = F.sequence(floor_to(start_ms, gap_ms), end_ms, F.lit(gap_ms).cast("long"))
-    return F.explode(starts).alias("stretch")
+def slots_of(start_ms: Column, end_ms: Column, gap_ms: int) -> Column:
+    """One row for each `slot` in which a session is filed.
+
+    An odd slot holds the sessions that lie within one period. The even slot between two periods
+    holds the session that crosses from one to the other. There can be only one, so a long session
+    can be filed anew without knowing what else lies at its far end.
+    """
+    first, last = _period_slot(start_ms, gap_ms), _period_slot(end_ms, gap_ms)
+    borders = F.sequence(first + 1, last - 1, F.lit(2).cast("long"))
+    return F.explode(F.when(first == last, F.array(first)).otherwise(borders)).alias("slot")
+
+
+def slots_near(time_ms: Column, gap_ms: int) -> Column:
+    """One row for each `slot` that can hold a session within a gap of an instant."""
+    first, last = (_period_slot(time_ms + reach, gap_ms) for reach in (-gap_ms, gap_ms))
+    return F.explode(F.sequence(first - 1, last + 1)).alias("slot")
 
 
 def join_spans(spans: DataFrame, key: str, gap_ms: int) -> DataFrame:
@@ -43,3 +58,8 @@ def join_spans(spans: DataFrame, key: str, gap_ms: int) -> DataFrame:
         )
         .drop("_session")
     )
+
+
+def _period_slot(ms: Column, gap_ms: int) -> Column:
+    period_ms = PERIOD_GAPS * gap_ms
+    return 2 * F.call_function("div", floor_to(ms, period_ms), F.lit(period_ms)) + 1

@@ -190,6 +190,10 @@ class KeyedTable(_Versions):
         rows = self._scan(versions)
         return self._current(matching(rows, wanted, at_most) if versions else rows, versions)
 
+    def written_keys(self, before: int) -> DataFrame:
+        """The keys `before` a version, without a shuffle. They may repeat or have been deleted."""
+        return self._scan(list(_live_versions(before))).select(*self.keys)
+
     def has_receipt(self, version: int) -> bool:
         return (self.folder / f"{VERSION}={version}/{_RECEIPT}").exists()
 

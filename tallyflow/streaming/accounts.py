@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from tallyflow.domain import accounts, balances, preferences
 from tallyflow.domain.preferences import DEFAULT_FORMAT, LineFormat
-from tallyflow.domain.transactions import accepted_transactions, account_names, screen_transactions
+from tallyflow.domain.transactions import (
+    accepted_transactions,
+    account_names,
+    account_times,
+    screen_transactions,
+    usable_deliveries,
+)
 from tallyflow.functions.instants import HOUR_MS, MINUTE_MS, floor_to
 from tallyflow.functions.numbers import MONEY_TOTAL
 from tallyflow.operators.aggregates import updated_totals
 from tallyflow.operators.screening import accepted
-from tallyflow.operators.sessions import activity_spans, join_spans, stretches
+from tallyflow.operators.sessions import activity_spans, join_spans, slots_near, slots_of
 from tallyflow.sources.broker import Topic
 from tallyflow.sources.outputs import DELETED, KeyedTable, Log
 from tallyflow.sources.scratch import cached
@@ -32,7 +38,9 @@ from tallyflow.streaming.balances import account_state
 NO_COLOR = "none"
 _HOLDINGS = ("accounts", "n", "balance")
 _HOLDING_COLUMNS = f"accounts BIGINT, n BIGINT, balance {MONEY_TOTAL}"
-_SESSION = f"name STRING, start_ms BIGINT, end_ms BIGINT, n BIGINT, total {MONEY_TOTAL}"
+_SPAN = f"start_ms BIGINT, end_ms BIGINT, n BIGINT, total {MONEY_TOTAL}"
+_SESSION = f"name STRING, {_SPAN}"
+_SESSION_SLOT = f"name STRING, slot BIGINT, spans ARRAY<STRUCT<{_SPAN}>>"
 
 
 def hourly_table(spark: SparkSession, at: Locations) -> KeyedTable:
@@ -61,30 +69,45 @@ def session_keeper(spark: SparkSession, at: Locations, gap_ms: int = 30 * MINUTE
     """Keep each account's bursts of activity, which a late record can extend or join.
 
     Spark's `session_window` cannot do this: it needs a watermark, or else rewrites all sessions
-    in every batch. Instead a session is filed under each gap-wide stretch of time that it touches,
-    which no other session of its account can, and a transaction looks up the three around it.
+    in every batch. Instead an account's sessions are filed in slots of time, each of bounded size,
+    and a transaction looks up the slots around it.
     """
-    table = session_table(spark, at)
-    filed = at.state(spark, "sessions", f"{_SESSION}, stretch BIGINT", "name", "stretch")
-
-    def within_reach(rows: DataFrame) -> DataFrame:
-        time = F.col("time_ms")
-        return rows.select("name", stretches(time - gap_ms, time + gap_ms, gap_ms))
+    table, seen = session_table(spark, at), at.deliveries(spark)
+    filed = at.state(spark, "sessions", _SESSION_SLOT, "name", "slot")
+    # A session changes only by gaining transactions, and is gone if it was merged.
+    is_changed = ~F.col("n").eqNullSafe(F.col("old_n"))
+
+    def changed_slots(sessions: DataFrame) -> DataFrame:
+        """All that is now in the slots which a changed session has entered or left."""
+        start, span = F.col("start_ms"), F.struct("start_ms", "end_ms", "n", "total").alias("span")
+        now = sessions.dropna(subset="n").select(
+            "name", slots_of(start, F.col("end_ms"), gap_ms), is_changed.alias("is_changed"), span
+        )
+        left = sessions.where(is_changed & F.col("old_n").isNotNull()).select(
+            "name", slots_of(start, F.col("old_end_ms"), gap_ms), F.lit(True).alias("is_changed")
+        )
+        return (
+            now.unionByName(left, allowMissingColumns=True)
+            .groupBy(*filed.keys)
+            .agg(F.collect_list("span").alias("spans"), F.max("is_changed").alias("is_changed"))
+            .where("is_changed")
+        )
 
     def handle(batch: Batch) -> None:
-        before = batch.opening(filed, within_reach(batch.rows)).drop("stretch").distinct()
+        batch = batch.without_copies(seen)
+        slots = batch.opening(filed, batch.rows.select("name"))
+        before = slots.select("name", F.inline("spans")).distinct()
         spans = activity_spans(batch.rows, "name", gap_ms).unionByName(before)
-        # A session changes only by gaining transactions, and is gone if it was merged.
-        sizes = before.select(*table.keys, F.col("n").alias("old_n"))
+        sizes = before.selectExpr(*table.keys, "n AS old_n", "end_ms AS old_end_ms")
         both = join_spans(spans, "name", gap_ms).join(sizes, table.keys, "full")
-        touched = stretches(F.col("start_ms"), F.col("end_ms"), gap_ms)
-        with cached(before), cached(both.where(~F.col("n").eqNullSafe(F.col("old_n")))) as changes:
-            table.upsert(changes.withColumn(DELETED, F.col("n").isNull()), batch.number)
-            batch.update(filed, changes.dropna(subset="n").select("*", touched))
+        with cached(before), cached(both):
+            changes = both.where(is_changed).withColumn(DELETED, F.col("n").isNull())
+            table.upsert(changes, batch.number)
+            batch.update(filed, changed_slots(both))
 
     records = at.stream(spark)
-    wanted = {filed: within_reach(accepted(screen_transactions(records)))}
-    stage = each_batch(accepted_transactions(records, *balances.INPUTS), handle, wanted)
+    wanted = {filed: account_times(records).select("name", slots_near(F.col("time_ms"), gap_ms))}
+    stage = each_batch(usable_deliveries(records, *balances.INPUTS), handle, wanted)
     return Application(spark, "sessions", at, {"sessions": stage})
 
 
@@ -95,9 +118,10 @@ def alert_log(spark: SparkSession, at: Locations) -> Log:
 
 def overdraft_watch(spark: SparkSession, at: Locations) -> Application:
     """Append one alert whenever a balance falls below zero, and one when it recovers."""
-    state, log = account_state(spark, at), alert_log(spark, at)
+    state, log, seen = account_state(spark, at), alert_log(spark, at), at.deliveries(spark)
 
     def handle(batch: Batch) -> None:
+        batch = batch.without_copies(seen)
         opening = batch.opening(state)
         alerts = balances.overdraft_alerts(balances.balance_changelog(batch.rows, opening))
         together(
@@ -107,7 +131,7 @@ def overdraft_watch(spark: SparkSession, at: Locations) -> Application:
         )
 
     records = at.stream(spark)
-    usable = accepted_transactions(records, *balances.INPUTS)
+    usable = usable_deliveries(records, *balances.INPUTS)
     stage = each_batch(usable, handle, {state: account_names(records)})
     return Application(spark, "overdrafts", at, {"alerts": stage})
 
@@ -143,10 +167,13 @@ def color_totals(
     known = at.state(spark, "names", "name STRING", "name")
     user_schema = f"user STRING, {_HOLDING_COLUMNS}, choice STRUCT<seq: BIGINT, color: STRING>"
     users = at.state(spark, "users", user_schema, "user")
-    log = color_total_log(spark, at)
+    log, seen = color_total_log(spark, at), at.deliveries(spark)
     totals = at.totals(spark, "colors", f"color STRING, {_HOLDING_COLUMNS}, is_changed BOOLEAN")
 
     def handle(batch: Batch) -> None:
+        is_choice = F.col("name").isNull()
+        paid = seen.admit(batch.rows.where(~is_choice), batch.number)
+        batch = replace(batch, rows=paid.union(batch.rows.where(is_choice)).drop("seq"))
         names = batch.rows.select("name").dropna().distinct()
         opened = names.join(batch.opening(known), "name", "left_anti")
         before = batch.opening(users)
@@ -165,8 +192,8 @@ def color_totals(
             )
 
     records = at.stream(spark)
-    amounts = accepted_transactions(records, "name", "amount").select(
-        "name", _user(), F.lit(1).alias("n"), F.col("amount").alias("balance")
+    amounts = usable_deliveries(records, "name", "amount").select(
+        "seq", "name", _user(), F.lit(1).alias("n"), F.col("amount").alias("balance")
     )
     lines = replace(at, input=preference_lines).stream(spark, name="preferences")
     choices = accepted(preferences.screen_lines(lines, line_format)).select(

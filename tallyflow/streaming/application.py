@@ -7,12 +7,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ from tallyflow.sources.files import Folder
 from tallyflow.sources.outputs import Log, Table, matching
 from tallyflow.sources.records import RECORD, log_start, stream_log
 from tallyflow.sources.scratch import materialize, scratch_scope
+from tallyflow.streaming.deliveries import Deliveries
 from tallyflow.streaming.pairing import check_pair
 from tallyflow.streaming.state import KeyedState, look_up
 
@@ -78,6 +79,10 @@ class Locations:
         """One of the application's named states, of any size."""
         return KeyedState(spark, f"{self.checkpoint}/states/{name}", schema, keys)
 
+    def deliveries(self, spark: SparkSession) -> Deliveries:
+        """The ids of the records that the application has taken."""
+        return Deliveries(spark, f"{self.checkpoint}/deliveries")
+
     def totals(self, spark: SparkSession, name: str, schema: StructType | str) -> Table:
         """A named state with so few rows that each batch reads and replaces it whole."""
         return Table(spark, f"{self.checkpoint}/totals/{name}", schema)
@@ -109,6 +114,10 @@ class Batch:
     def size(self) -> int:
         return self.rows.count()
 
+    def without_copies(self, seen: Deliveries, is_variant: Column | None = None) -> "Batch":
+        """The batch with only the rows that `seen` admits."""
+        return replace(self, rows=seen.admit(self.rows, self.number, is_variant))
+
     def opening(self, state: KeyedState, keys: DataFrame | None = None) -> DataFrame:
         """What `state` held before this batch for the keys in its rows, or for those in `keys`.
 

@@ -51,5 +51,8 @@ def look_up(wanted: Mapping[KeyedState, DataFrame]) -> DataFrame:
         parts += [state.changelog.stream().select(key, row, "batch"), keys.dropna().select(key)]
     requests = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     newest = F.max_by(F.struct(*(state.name for state in wanted)), "batch").alias("_held")
-    held = requests.groupBy(*(f"{state.name}_key" for state in wanted)).agg(newest)
-    return held.select("_held").dropna()
+    groups = [f"{state.name}_key" for state in wanted]
+    if any(len(state.keys) > 1 for state in wanted):
+        # Spark sorts the requests, and a leading number spares it most comparisons of wide keys.
+        groups.insert(0, F.xxhash64(*groups).alias("_hash"))
+    return requests.groupBy(*groups).agg(newest).select("_held").dropna()
