@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.domain import accounts, balances
-from tallyflow.domain.transactions import accepted_transactions, screen_transactions
+from tallyflow.domain.transactions import account_names, screen_transactions, usable_deliveries
 from tallyflow.jobs import backfills, training
 from tallyflow.operators.screening import accepted
 from tallyflow.plans.common import (
@@ -110,8 +110,10 @@ def fold_by_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live balances that decline every transaction that would overdraw them."""
     fold, replay = balances.no_overdraft_fold(), in_log_order(spark, data_dir, "bank_transactions")
     at = new_locations(spark, replay.inbox)
-    rows = accepted_transactions(at.stream(spark), "name", *fold.inputs)
-    run_through(folds.key_folder(spark, at, rows, "name", fold), replay)
+    records = at.stream(spark)
+    rows, names = usable_deliveries(records, "name", *fold.inputs), account_names(records)
+    application = folds.key_folder(spark, at, rows, "name", fold, has_copies=True, keys=names)
+    run_through(application, replay)
     return as_doubles(folds.fold_log(spark, at, rows, "name", fold).read_latest("name"))
 
 

@@ -14,20 +14,32 @@ def fold_log(spark: SparkSession, at: Locations, rows: DataFrame, key: str, fold
 
 
 def key_folder(
-    spark: SparkSession, at: Locations, rows: DataFrame, key: str, fold: Fold
+    spark: SparkSession,
+    at: Locations,
+    rows: DataFrame,
+    key: str,
+    fold: Fold,
+    has_copies: bool = False,
+    keys: DataFrame | None = None,
 ) -> Application:
     """Fold a stream of `rows` per `key`, and append the states that each batch has changed.
 
     The rows need `seq`, the key and the fold's inputs. They are applied batch by batch, and in
-    `seq` order within a batch. Those with a null key are skipped.
+    `seq` order within a batch. Those with a null key are skipped. With `has_copies`, each `seq`
+    counts once, however often it comes.
+
+    `rows` is computed a second time to look up states, unless a cheaper stream of `keys` is given.
+    That must come from the same source and bring at least the keys of `rows`.
     """
     log = fold_log(spark, at, rows, key, fold)
-    states = at.state(spark, "states", log.schema, key)
+    states, seen = at.state(spark, "states", log.schema, key), at.deliveries(spark)
 
     def handle(batch: Batch) -> None:
+        if has_copies:
+            batch = batch.without_copies(seen)
         log.append(fold_by_key(batch.rows, key, fold, batch.opening(states)), batch.number)
         batch.update(states, log.read_version(batch.number))
 
     needed = rows.select(key, "seq", *fold.inputs)
-    stage = each_batch(needed, handle, {states: rows.select(key)})
+    stage = each_batch(needed, handle, {states: (rows if keys is None else keys).select(key)})
     return Application(spark, "fold", at, {"states": stage})
