@@ -122,8 +122,21 @@ def encode_balances(changelog: DataFrame) -> DataFrame:
 
 def decode_balances(records: DataFrame) -> DataFrame:
     """Add a balance's columns, and `time_text`, to records that `encode_balances` wrote."""
-    balance = F.col("balance_text").cast(MONEY_TOTAL)
-    return _with_members(records).withColumns({"name": F.col("record_key"), "balance": balance})
+
+    def between(start: str, end: str) -> Column:
+        return F.substring_index(F.substring_index("record_value", start, -1), end, 1)
+
+    balance_text, time_text = between('"balance":', ","), between('"time":"', '"')
+    return records.withColumns(
+        {
+            "n": between('"count":', ",").try_cast("long"),
+            "balance_text": balance_text,
+            "time_text": time_text,
+            "time_ms": parse_instant(time_text),
+            "name": F.col("record_key"),
+            "balance": balance_text.cast(MONEY_TOTAL),
+        }
+    )
 
 
 def last_published(records: DataFrame) -> DataFrame:
